@@ -18,7 +18,8 @@ from routepulse.operators import gps as gps_ops
 from routepulse.operators import kpis as kpi_ops
 from routepulse.operators import orders as order_ops
 from routepulse.operators import routes as route_ops
-from routepulse.plans import reports
+from routepulse import streaming
+from routepulse.plans import incremental, reports
 from routepulse.runtime import new_work_dir
 from routepulse.sources import writers
 from routepulse.sources import (
@@ -348,3 +349,56 @@ def supplier_alert_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = new_work_dir(spark, "supplier-report")
     reports.supplier_alert_report(spark, table_path(tables_dir, "supplier_kpis"), f"{work}/alerts")
     return reports.read_supplier_alerts(spark, f"{work}/alerts")
+
+
+# ---------------------------------------------------------------- streaming and incremental
+
+
+def gps_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the ping table into a typed ping table and return what was ingested."""
+    work = new_work_dir(spark, "gps-ingest")
+    streaming.ingest_gps_stream(spark, table_path(tables_dir, "gps_logs"), f"{work}/pings", f"{work}/checkpoint")
+    return streaming.read_ingested_pings(spark, f"{work}/pings")
+
+
+def streaming_route_actuals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Maintain route actuals from the ping stream; returns them once the stream is consumed."""
+    work = new_work_dir(spark, "route-actuals-stream")
+    store = streaming.run_scoreboard_stream(
+        spark, f"{work}/store", f"{work}/checkpoint", gps_source=table_path(tables_dir, "gps_logs"), maintain=("route_actuals",)
+    )
+    return store.actuals()
+
+
+def _scoreboard_stream(spark: SparkSession, tables_dir: str, name: str, maintain: tuple[str, ...]):
+    work = new_work_dir(spark, name)
+    return streaming.run_scoreboard_stream(
+        spark,
+        f"{work}/store",
+        f"{work}/checkpoint",
+        gps_source=table_path(tables_dir, "gps_logs"),
+        orders_source=table_path(tables_dir, "delivery_orders"),
+        defects_source=table_path(tables_dir, "defects"),
+        routes_path=table_path(tables_dir, "routes"),
+        maintain=maintain,
+    )
+
+
+def streaming_daily_route_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Maintain the scoreboard from streaming orders, pings and defects."""
+    store = _scoreboard_stream(spark, tables_dir, "scoreboard-stream", ("route_actuals", "daily_route_kpis"))
+    return store.scoreboard()
+
+
+def live_route_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Maintain the alert log alongside the streaming scoreboard."""
+    store = _scoreboard_stream(spark, tables_dir, "alerts-stream", ("route_actuals", "daily_route_kpis", "route_alerts"))
+    return store.alerts()
+
+
+def incremental_kpi_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replay the tables into an incremental store in arrival batches; returns the stored scoreboard."""
+    work = new_work_dir(spark, "incremental-scoreboard")
+    o, r, g, d = reports.load_route_inputs(spark, _inputs(tables_dir))
+    store = incremental.replay_in_arrival_batches(spark, o, r, g, d, f"{work}/store")
+    return store.scoreboard()

@@ -116,9 +116,9 @@ measures AS (
            CAST(sum(defect_flag) AS DOUBLE) / greatest(1, count(*)) AS defect_rate,
            CAST(sum(first_attempt_flag) AS DOUBLE) / greatest(1, sum(delivered_flag)) AS first_attempt,
            CAST(sum(delivered_flag) AS DOUBLE) / greatest(0.1::DOUBLE, max(active_hours)) AS stops_per_hour,
-           avg(duration_vs_sla) AS duration_vs_sla_hr,
-           avg(dist_var_km) AS dist_variance_km,
-           avg(idle_ratio) AS idle_ratio
+           CASE WHEN min(duration_vs_sla) = max(duration_vs_sla) THEN min(duration_vs_sla) ELSE avg(duration_vs_sla) END AS duration_vs_sla_hr,
+           CASE WHEN min(dist_var_km) = max(dist_var_km) THEN min(dist_var_km) ELSE avg(dist_var_km) END AS dist_variance_km,
+           CASE WHEN min(idle_ratio) = max(idle_ratio) THEN min(idle_ratio) ELSE avg(idle_ratio) END AS idle_ratio
     FROM order_rows
     GROUP BY route_date, station_id, region, carrier_id, route_id, route_type
 ),

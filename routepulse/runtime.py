@@ -52,10 +52,8 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
 
 
 def hadoop_path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    conf = spark._jsparkSession.sessionState().newHadoopConf()
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(conf).exists(hpath)
+    fs, hpath = _hadoop_fs(spark, path)
+    return fs.exists(hpath)
 
 
 def with_global_position(df: DataFrame, order: Sequence[Column | str], name: str = "position") -> DataFrame:
@@ -86,3 +84,29 @@ def with_global_position(df: DataFrame, order: Sequence[Column | str], name: str
     return positioned.withColumn(name, position.cast("bigint")).drop(
         "_rp_part", "_rp_row", "_rp_n", "_rp_first", "_rp_offset"
     )
+
+
+def _hadoop_fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    conf = spark._jsparkSession.sessionState().newHadoopConf()
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(conf), hpath
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the entries directly inside ``folder`` (empty if it does not exist)."""
+    fs, hpath = _hadoop_fs(spark, folder)
+    if not fs.exists(hpath):
+        return []
+    return [status.getPath().getName() for status in fs.listStatus(hpath)]
+
+
+def write_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file (used to commit a finished step)."""
+    fs, hpath = _hadoop_fs(spark, path)
+    fs.create(hpath, True).close()
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _hadoop_fs(spark, path)
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
