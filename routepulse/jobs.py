@@ -392,7 +392,7 @@ def streaming_daily_route_kpis(spark: SparkSession, tables_dir: str) -> DataFram
 
 def live_route_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Maintain the alert log alongside the streaming scoreboard."""
-    store = _scoreboard_stream(spark, tables_dir, "alerts-stream", ("route_actuals", "daily_route_kpis", "route_alerts"))
+    store = _scoreboard_stream(spark, tables_dir, "alerts-stream", ("route_actuals", "daily_route_kpis"))
     return store.alerts()
 
 

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from routepulse import config, schemas
 from routepulse.functions import haversine_km, hours_between
-from routepulse.runtime import DEFAULT_BROADCAST_ROWS
+from routepulse.runtime import DEFAULT_BROADCAST_ROWS, input_bytes, max_partition_bytes
 
 _CHUNK_KEYS = ("route_id", "_chunk_hi", "_chunk_lo")
 
@@ -45,6 +45,10 @@ class TraceChunking:
     target_chunk_rows: int = 200_000
     untimed_seq_span: int = 200_000
     max_broadcast_routes: int = DEFAULT_BROADCAST_ROWS
+    # Skip hot-route detection when the whole input is at most one task's
+    # worth of file bytes: no group can then outgrow a task. None uses
+    # spark.sql.files.maxPartitionBytes; 0 always detects.
+    single_task_input_bytes: int | None = None
 
 
 DEFAULT_CHUNKING = TraceChunking()
@@ -66,6 +70,13 @@ def _routed(gps: DataFrame) -> DataFrame:
 
 def _hot_route_widths(pings: DataFrame, chunking: TraceChunking) -> DataFrame | None:
     """Chunk widths (microseconds) for routes with more pings than the hot threshold, or None."""
+    limit = chunking.single_task_input_bytes
+    if limit is None:
+        limit = max_partition_bytes(pings.sparkSession)
+    if limit > 0:
+        size = input_bytes(pings)
+        if size is not None and size <= limit:
+            return None
     stats = pings.groupBy("route_id").agg(
         F.count(F.lit(1)).alias("_n"),
         F.timestamp_diff("MICROSECOND", F.min("ts"), F.max("ts")).alias("_span"),
@@ -110,35 +121,90 @@ def with_trace_chunks(pings: DataFrame, chunking: TraceChunking = DEFAULT_CHUNKI
     )
 
 
-def _fix(prefix: str):
-    return F.struct(F.col("lat").alias("lat"), F.col("lon").alias("lon")).alias(prefix)
-
-
-def _dist(a: str, b: str):
-    return haversine_km(F.col(f"{a}.lat"), F.col(f"{a}.lon"), F.col(f"{b}.lat"), F.col(f"{b}.lon"))
-
-
 def _chunked_fixes(gps: DataFrame, chunking: TraceChunking) -> DataFrame:
-    """Valid routed fixes with their in-chunk predecessor and in-chunk segment."""
+    """Valid routed fixes with their in-chunk predecessor, in-chunk segment and
+    markers for the chunk's first and last fix."""
     fixes = with_trace_chunks(valid_gps_fixes(_routed(gps)), chunking)
     w = Window.partitionBy(*_CHUNK_KEYS).orderBy(*trace_order())
     return (
-        fixes.withColumn("_here", _fix("_here"))
-        .withColumn("_prev", F.lag("_here").over(w))
-        .withColumn("_inner_km", _dist("_prev", "_here"))
+        fixes.withColumn("_prev_lat", F.lag("lat").over(w))
+        .withColumn("_prev_lon", F.lag("lon").over(w))
+        .withColumn("_is_first", F.row_number().over(w) == 1)
+        .withColumn("_is_last", F.lead(F.lit(1)).over(w).isNull())
+        .withColumn("_inner_km", haversine_km(F.col("_prev_lat"), F.col("_prev_lon"), F.col("lat"), F.col("lon")))
     )
 
 
 def _chunk_links(fixes: DataFrame) -> DataFrame:
-    """Per chunk: its inner length and the bridge from the previous chunk's last fix."""
-    order_key = F.struct("ts", "seq")
+    """Per chunk of valid fixes: inner length and the bridge from the previous chunk's last fix.
+
+    First and last fixes are picked by the window markers, so the aggregate
+    keeps only numeric buffers and runs as a hash aggregate.
+    """
     summary = fixes.groupBy(*_CHUNK_KEYS).agg(
         F.sum("_inner_km").alias("_inner_km"),
-        F.min_by("_here", order_key).alias("_first"),
-        F.max_by("_here", order_key).alias("_last"),
+        F.max(F.when(F.col("_is_first"), F.col("lat"))).alias("_first_lat"),
+        F.max(F.when(F.col("_is_first"), F.col("lon"))).alias("_first_lon"),
+        F.max(F.when(F.col("_is_last"), F.col("lat"))).alias("_last_lat"),
+        F.max(F.when(F.col("_is_last"), F.col("lon"))).alias("_last_lon"),
     )
     w = Window.partitionBy("route_id").orderBy("_chunk_hi", "_chunk_lo")
-    return summary.withColumn("_entry", F.lag("_last").over(w)).withColumn("_bridge_km", _dist("_entry", "_first"))
+    return (
+        summary.withColumn("_entry_lat", F.lag("_last_lat").over(w))
+        .withColumn("_entry_lon", F.lag("_last_lon").over(w))
+        .withColumn(
+            "_bridge_km",
+            haversine_km(F.col("_entry_lat"), F.col("_entry_lon"), F.col("_first_lat"), F.col("_first_lon")),
+        )
+    )
+
+
+def _route_trace_summary(gps: DataFrame, chunking: TraceChunking, seconds_per_ping: int) -> DataFrame:
+    """Route actuals in one pass over the routed pings.
+
+    Every routed ping goes through the chunk window, valid or not: times and
+    flag sums need them all, distance only the valid fixes. Inside a chunk
+    the previous valid fix comes from a growing frame that skips invalid
+    pings; each chunk then reduces to counts, times, flag sums, inner length
+    and its first and last valid fix (picked by row number, numeric buffers
+    only), and a per-route window over these few rows adds the bridges
+    between consecutive chunks that hold valid fixes.
+    """
+    pings = with_trace_chunks(_routed(gps).select("route_id", "ts", "seq", "lat", "lon", "idle_flag", "engine_on"), chunking)
+    valid = F.col("lat").isNotNull() & F.col("lon").isNotNull() & ~F.isnan("lat") & ~F.isnan("lon")
+    w = Window.partitionBy(*_CHUNK_KEYS).orderBy(*trace_order())
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    scanned = (
+        pings.withColumn("_valid", valid)
+        .withColumn("_rn", F.row_number().over(w))
+        .withColumn("_prev_lat", F.last(F.when(F.col("_valid"), F.col("lat")), ignorenulls=True).over(before))
+        .withColumn("_prev_lon", F.last(F.when(F.col("_valid"), F.col("lon")), ignorenulls=True).over(before))
+    )
+    inner = F.when(F.col("_valid"), haversine_km(F.col("_prev_lat"), F.col("_prev_lon"), F.col("lat"), F.col("lon")))
+    valid_rank = F.when(F.col("_valid"), F.col("_rn"))
+    chunks = scanned.groupBy(*_CHUNK_KEYS).agg(
+        F.min("ts").alias("_start"),
+        F.max("ts").alias("_end"),
+        F.sum("idle_flag").cast("bigint").alias("_idle"),
+        F.sum("engine_on").cast("bigint").alias("_engine"),
+        F.sum(inner).alias("_inner_km"),
+        F.min_by("lat", valid_rank).alias("_first_lat"),
+        F.min_by("lon", valid_rank).alias("_first_lon"),
+        F.max_by("lat", valid_rank).alias("_last_lat"),
+        F.max_by("lon", valid_rank).alias("_last_lon"),
+    )
+    w2 = Window.partitionBy("route_id").orderBy("_chunk_hi", "_chunk_lo").rowsBetween(Window.unboundedPreceding, -1)
+    linked = chunks.withColumn("_entry_lat", F.last("_last_lat", ignorenulls=True).over(w2)).withColumn(
+        "_entry_lon", F.last("_last_lon", ignorenulls=True).over(w2)
+    )
+    bridge = haversine_km(F.col("_entry_lat"), F.col("_entry_lon"), F.col("_first_lat"), F.col("_first_lon"))
+    return linked.groupBy("route_id").agg(
+        F.min("_start").alias("actual_start"),
+        F.max("_end").alias("actual_end"),
+        (F.coalesce(F.sum("_idle"), F.lit(0)) * seconds_per_ping).cast("bigint").alias("idle_seconds"),
+        (F.coalesce(F.sum("_engine"), F.lit(0)) * seconds_per_ping).cast("bigint").alias("active_seconds"),
+        (F.coalesce(F.sum("_inner_km"), F.lit(0.0)) + F.coalesce(F.sum(bridge), F.lit(0.0))).alias("actual_km"),
+    )
 
 
 def gps_segments(gps: DataFrame, chunking: TraceChunking = DEFAULT_CHUNKING) -> DataFrame:
@@ -148,20 +214,18 @@ def gps_segments(gps: DataFrame, chunking: TraceChunking = DEFAULT_CHUNKING) ->
     are bridged; an exact repeat of a fix gets 0.0.
     """
     fixes = _chunked_fixes(gps, chunking)
-    entries = _chunk_links(fixes).select(*_CHUNK_KEYS, "_entry")
+    entries = _chunk_links(fixes).select(*_CHUNK_KEYS, "_entry_lat", "_entry_lon")
     joined = fixes.join(entries, list(_CHUNK_KEYS), "left")
+    first_in_chunk = F.col("_is_first")
+    prev_lat = F.when(first_in_chunk, F.col("_entry_lat")).otherwise(F.col("_prev_lat"))
+    prev_lon = F.when(first_in_chunk, F.col("_entry_lon")).otherwise(F.col("_prev_lon"))
     return joined.select(
         "route_id",
         "seq",
         "ts",
         "lat",
         "lon",
-        haversine_km(
-            F.coalesce(F.col("_prev.lat"), F.col("_entry.lat")),
-            F.coalesce(F.col("_prev.lon"), F.col("_entry.lon")),
-            F.col("lat"),
-            F.col("lon"),
-        ).alias("segment_km"),
+        haversine_km(prev_lat, prev_lon, F.col("lat"), F.col("lon")).alias("segment_km"),
     )
 
 
@@ -170,14 +234,7 @@ def route_path_km(gps: DataFrame, chunking: TraceChunking = DEFAULT_CHUNKING) ->
 
     Routes with pings but fewer than two valid fixes get 0.0.
     """
-    links = _chunk_links(_chunked_fixes(gps, chunking))
-    path = links.groupBy("route_id").agg(
-        (F.coalesce(F.sum("_inner_km"), F.lit(0.0)) + F.coalesce(F.sum("_bridge_km"), F.lit(0.0))).alias("actual_km")
-    )
-    routes = _routed(gps).select("route_id").distinct()
-    return routes.join(path, "route_id", "left").select(
-        "route_id", F.coalesce("actual_km", F.lit(0.0)).alias("actual_km")
-    )
+    return _route_trace_summary(gps, chunking, config.SECONDS_PER_PING).select("route_id", "actual_km")
 
 
 def route_time_summary(gps: DataFrame, seconds_per_ping: int = config.SECONDS_PER_PING) -> DataFrame:
@@ -204,19 +261,7 @@ def route_actuals(
     seconds_per_ping: int = config.SECONDS_PER_PING,
 ) -> DataFrame:
     """One row per routed trace: start, end, idle and engine-on seconds, driven km."""
-    times = route_time_summary(gps, seconds_per_ping)
-    links = _chunk_links(_chunked_fixes(gps, chunking))
-    path = links.groupBy("route_id").agg(
-        (F.coalesce(F.sum("_inner_km"), F.lit(0.0)) + F.coalesce(F.sum("_bridge_km"), F.lit(0.0))).alias("_km")
-    )
-    return times.join(path, "route_id", "left").select(
-        "route_id",
-        "actual_start",
-        "actual_end",
-        "idle_seconds",
-        "active_seconds",
-        F.coalesce("_km", F.lit(0.0)).alias("actual_km"),
-    )
+    return _route_trace_summary(gps, chunking, seconds_per_ping)
 
 
 def ordered_gps_trace(gps: DataFrame, chunking: TraceChunking = DEFAULT_CHUNKING) -> DataFrame:

@@ -10,17 +10,18 @@ only the routes the batch touches are recomputed:
   that route. Every scoreboard row, and every GPS actual, belongs to exactly
   one route_id, so replacing all rows of the touched route_ids is exact:
   keys whose rows disappeared vanish and untouched keys keep their values.
-* **Input store.** Received rows are appended under ``inputs/<table>``,
-  partitioned by ``bucket`` (a hash of the route id, or of the order id for
-  defects) and ``batch``. Recomputation reads only the touched buckets
-  (partition pruning), then narrows to the touched routes with a null-safe
-  semi-join.
+* **Input store.** Received rows are written to ``inputs/<table>/batch=<n>``,
+  sorted by ``bucket`` (a hash of the route id, or of the order id for
+  defects) so that parquet row-group statistics let a read of a few buckets
+  skip the rest. Recomputation reads only the touched buckets, then narrows
+  to the touched routes with a null-safe semi-join.
 * **Snapshots.** Each batch writes complete new versions of the stored
   tables under ``<table>/v=<batch>`` and then commits by writing the marker
   ``_commits/<batch>``. Readers use the newest committed version, so a run
   stopped at any point leaves the last committed state readable; rerunning
-  an uncommitted batch rewrites the same partitions and versions, and
-  rerunning a committed batch is a no-op.
+  an uncommitted batch rewrites the same folders, and rerunning a committed
+  batch is a no-op. Alerts are a pure function of the scoreboard and are
+  derived from the committed version when read.
 """
 
 from __future__ import annotations
@@ -45,7 +46,7 @@ INPUT_SCHEMAS = {
     "defects": schemas.DEFECTS,
 }
 _BUCKET_COLUMN = {"delivery_orders": "route_id", "routes": "route_id", "gps_logs": "route_id", "defects": "order_id"}
-MAINTAINED = ("route_actuals", "daily_route_kpis", "route_alerts")
+MAINTAINED = ("route_actuals", "daily_route_kpis")
 
 
 def route_bucket(c: Column, buckets: int) -> Column:
@@ -75,11 +76,7 @@ class ScoreboardStore:
 
     def read(self, table: str, version: int | None = None) -> DataFrame:
         """The committed version of a maintained table (the newest by default)."""
-        schema = {
-            "route_actuals": schemas.ROUTE_ACTUALS,
-            "daily_route_kpis": schemas.DAILY_ROUTE_KPIS,
-            "route_alerts": _ALERTS_WITH_POSITION,
-        }[table]
+        schema = {"route_actuals": schemas.ROUTE_ACTUALS, "daily_route_kpis": schemas.DAILY_ROUTE_KPIS}[table]
         if version is None:
             done = self.committed_batches()
             version = done[-1] if done else None
@@ -91,7 +88,9 @@ class ScoreboardStore:
         return self.read("daily_route_kpis")
 
     def alerts(self) -> DataFrame:
-        return self.read("route_alerts").drop("rule_position")
+        """Route alerts of the committed scoreboard: breaches that no longer
+        hold are gone as soon as the scoreboard row changes."""
+        return route_alerts(self.scoreboard())
 
     def actuals(self) -> DataFrame:
         return self.read("route_actuals")
@@ -103,7 +102,7 @@ class ScoreboardStore:
         if not list_names(self.spark, path):
             return self.spark.createDataFrame([], schema)
         full = T.StructType([*schema.fields, T.StructField("bucket", T.IntegerType()), T.StructField("batch", T.LongType())])
-        rows = self.spark.read.schema(full).parquet(path).where(F.col("batch") <= up_to_batch)
+        rows = self.spark.read.schema(full).parquet(path).where(F.col("batch") <= F.lit(up_to_batch))
         if buckets is not None:
             rows = rows.where(F.col("bucket").isin(buckets))
         return rows.select(*schema.fieldNames())
@@ -113,16 +112,12 @@ class ScoreboardStore:
     def _append_inputs(self, table: str, rows: DataFrame, batch_id: int) -> None:
         schema = INPUT_SCHEMAS[table]
         tagged = rows.select(
-            *schema.fieldNames(),
-            route_bucket(F.col(_BUCKET_COLUMN[table]), self.buckets).alias("bucket"),
-            F.lit(batch_id).cast("bigint").alias("batch"),
-        )
-        (
-            tagged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket", "batch")
-            .parquet(f"{self.root}/inputs/{table}")
-        )
+            *schema.fieldNames(), route_bucket(F.col(_BUCKET_COLUMN[table]), self.buckets).alias("bucket")
+        ).sortWithinPartitions("bucket")
+        tagged.write.mode("overwrite").parquet(f"{self.root}/inputs/{table}/batch={batch_id}")
+
+    def _batch_inputs(self, table: str, batch_id: int) -> DataFrame:
+        return self.spark.read.schema(INPUT_SCHEMAS[table]).parquet(f"{self.root}/inputs/{table}/batch={batch_id}")
 
     def _touched_routes(self, batch_id: int, new: dict[str, DataFrame]) -> DataFrame:
         parts = [new[t].select("route_id") for t in ("delivery_orders", "routes", "gps_logs") if t in new]
@@ -181,21 +176,25 @@ class ScoreboardStore:
         }
         for name, rows in new.items():
             self._append_inputs(name, rows, batch_id)
+        # From here on the batch's rows are read back from the input store.
+        new = {name: self._batch_inputs(name, batch_id) for name in new}
 
         # Checkpointed so the recomputation and the bucket list read one fixed copy.
         touched = self._touched_routes(batch_id, new).checkpoint(eager=True)
         bucket_rows = touched.select(route_bucket(F.col("route_id"), self.buckets).alias("b")).distinct().collect()
         buckets = sorted(r["b"] for r in bucket_rows)
-
         previous = self._version_before(batch_id)
+
         gps_t = self._only(self.stored_inputs("gps_logs", batch_id, buckets), touched)
-        actuals_t = route_actuals(gps_t, self.chunking)
-        if "route_actuals" in self.maintain:
-            merged_actuals = self._except(self.read("route_actuals", previous), touched).unionByName(actuals_t)
-            merged_actuals.write.mode("overwrite").parquet(f"{self.root}/route_actuals/v={batch_id}")
+        actuals_path = f"{self.root}/route_actuals/v={batch_id}"
+        merged_actuals = self._except(self.read("route_actuals", previous), touched).unionByName(
+            route_actuals(gps_t, self.chunking)
+        )
+        merged_actuals.write.mode("overwrite").parquet(actuals_path)
 
         changed = None
         if "daily_route_kpis" in self.maintain:
+            actuals_t = self._only(self.spark.read.schema(schemas.ROUTE_ACTUALS).parquet(actuals_path), touched)
             orders_t = self._only(self.stored_inputs("delivery_orders", batch_id, buckets), touched)
             if static_routes is not None:
                 routes_t = self._only(static_routes, touched)
@@ -204,22 +203,18 @@ class ScoreboardStore:
             order_ids = orders_t.select(F.col("order_id").alias("_o_order_id")).distinct()
             all_defects = self.stored_inputs("defects", batch_id)
             defects_t = all_defects.join(order_ids, all_defects["order_id"].eqNullSafe(order_ids["_o_order_id"]), "left_semi")
-            changed = daily_route_kpis(orders_t, routes_t, actuals_t, defects_t, self.settings).checkpoint(eager=True)
+            updates_path = f"{self.root}/updates/batch={batch_id}"
+            daily_route_kpis(orders_t, routes_t, actuals_t, defects_t, self.settings).write.mode("overwrite").parquet(
+                updates_path
+            )
+            changed = self.spark.read.schema(schemas.DAILY_ROUTE_KPIS).parquet(updates_path)
             board = self._except(self.read("daily_route_kpis", previous), touched).unionByName(changed)
             board.write.mode("overwrite").parquet(f"{self.root}/daily_route_kpis/v={batch_id}")
-            changed.write.mode("overwrite").parquet(f"{self.root}/updates/batch={batch_id}")
-            if "route_alerts" in self.maintain:
-                written = self.spark.read.schema(schemas.DAILY_ROUTE_KPIS).parquet(f"{self.root}/daily_route_kpis/v={batch_id}")
-                alerts = route_alerts(written, keep=["route_date", "route_id"]).drop("route_date", "route_id")
-                alerts.write.mode("overwrite").parquet(f"{self.root}/route_alerts/v={batch_id}")
 
         write_marker(self.spark, f"{self.root}/_commits/{batch_id}")
         return changed
 
 
-_ALERTS_WITH_POSITION = T.StructType([*schemas.ROUTE_ALERTS.fields, T.StructField("rule_position", T.IntegerType())])
-
-
 def _arrival_batches(df: DataFrame, arrival: Column, n_batches: int) -> Column:
     """Batch number 0..n-1 from an arrival time cut into equal ranges; missing times go to 0."""
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")

@@ -91,7 +91,7 @@ def run_scoreboard_stream(
     orders_source: str | None = None,
     defects_source: str | None = None,
     routes_path: str | None = None,
-    maintain: Sequence[str] = ("route_actuals", "daily_route_kpis", "route_alerts"),
+    maintain: Sequence[str] = ("route_actuals", "daily_route_kpis"),
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     buckets: int = 64,
