@@ -249,6 +249,11 @@ def daily_route_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.compute_scoreboard(o, r, g, d)
 
 
+def station_day_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Station managers' daily view: the scoreboard's counts and shares per station and day."""
+    return kpi_ops.station_day_rollup(_measures(spark, tables_dir, gps=False, defects=True))
+
+
 def ordered_scoreboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kpi_ops.ordered_scoreboard(daily_route_kpis(spark, tables_dir))
 
@@ -285,7 +290,7 @@ def alert_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ordered_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return alert_ops.ordered_route_alerts(ordered_scoreboard(spark, tables_dir))
+    return alert_ops.ordered_route_alerts(daily_route_kpis(spark, tables_dir))
 
 
 def _supplier_kpis(spark: SparkSession, d: str) -> DataFrame:

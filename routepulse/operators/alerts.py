@@ -232,11 +232,16 @@ def route_alerts(
     return out.select(*ROUTE_ALERT_COLUMNS)
 
 
-def ordered_route_alerts(positioned_scoreboard: DataFrame, thresholds: RouteAlertThresholds = DEFAULT_ROUTE_THRESHOLDS) -> DataFrame:
+def ordered_route_alerts(scoreboard: DataFrame, thresholds: RouteAlertThresholds = DEFAULT_ROUTE_THRESHOLDS) -> DataFrame:
     """Route alerts with their 1-based position in published order: scoreboard
-    position, then rule order. Takes the scoreboard with its ``position``."""
-    alerts = route_alerts(positioned_scoreboard.withColumnRenamed("position", "_sb_position"), thresholds, keep=["_sb_position"])
-    positioned = with_global_position(alerts, [F.col("_sb_position"), F.col(RULE_POSITION)], "position")
+    order (its six keys ascending, nulls last), then rule order.
+
+    Scoreboard keys are unique, so the keys plus the rule position are a total
+    order and one distributed positioning pass over the alerts suffices.
+    """
+    alerts = route_alerts(scoreboard, thresholds, keep=KEY)
+    order = [F.col(c).asc_nulls_last() for c in KEY] + [F.col(RULE_POSITION)]
+    positioned = with_global_position(alerts, order, "position")
     return positioned.select(*ROUTE_ALERT_COLUMNS, "position")
 
 

@@ -131,6 +131,9 @@ def route_day_measures(
         "duration_vs_sla_hr",
         "dist_variance_km",
         "idle_ratio",
+        F.col("_ot").cast("bigint").alias("on_time_orders"),
+        F.col("_fa").cast("bigint").alias("first_attempt_orders"),
+        F.col("_def").cast("bigint").alias("defective_orders"),
     )
 
 
@@ -178,3 +181,30 @@ def scoreboard_order() -> list[Column]:
 def ordered_scoreboard(scoreboard: DataFrame) -> DataFrame:
     """The scoreboard with its 1-based position in published order."""
     return with_global_position(scoreboard, scoreboard_order(), "position")
+
+
+def station_day_rollup(measures: DataFrame, settings: KpiSettings = DEFAULT_KPI_SETTINGS) -> DataFrame:
+    """Per station and route date: scoreboard rows, order counts and the on-time,
+    defect and first-attempt percentages recomputed from the summed counts
+    (not averaged over routes). Unmatched orders form the rows with a null date.
+    """
+    grouped = measures.groupBy("route_date", "station_id").agg(
+        F.count(F.lit(1)).cast("bigint").alias("routes"),
+        F.sum("orders").cast("bigint").alias("orders"),
+        F.sum("delivered").cast("bigint").alias("delivered"),
+        F.sum("on_time_orders").alias("_ot"),
+        F.sum("first_attempt_orders").alias("_fa"),
+        F.sum("defective_orders").alias("_def"),
+    )
+    base_orders = F.greatest(F.lit(settings.min_order_base), F.col("orders")).cast("double")
+    base_delivered = F.greatest(F.lit(settings.min_order_base), F.col("delivered")).cast("double")
+    return grouped.select(
+        "route_date",
+        "station_id",
+        "routes",
+        "orders",
+        "delivered",
+        round_half_even(F.col("_ot") / base_delivered * 100.0, 1).alias("otd_pct"),
+        round_half_even(F.col("_def") / base_orders * 100.0, 2).alias("defect_rate_pct"),
+        round_half_even(F.col("_fa") / base_delivered * 100.0, 1).alias("first_attempt_pct"),
+    )

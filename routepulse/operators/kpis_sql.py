@@ -118,7 +118,10 @@ measures AS (
            CAST(sum(delivered_flag) AS DOUBLE) / greatest(0.1::DOUBLE, max(active_hours)) AS stops_per_hour,
            CASE WHEN min(duration_vs_sla) = max(duration_vs_sla) THEN min(duration_vs_sla) ELSE avg(duration_vs_sla) END AS duration_vs_sla_hr,
            CASE WHEN min(dist_var_km) = max(dist_var_km) THEN min(dist_var_km) ELSE avg(dist_var_km) END AS dist_variance_km,
-           CASE WHEN min(idle_ratio) = max(idle_ratio) THEN min(idle_ratio) ELSE avg(idle_ratio) END AS idle_ratio
+           CASE WHEN min(idle_ratio) = max(idle_ratio) THEN min(idle_ratio) ELSE avg(idle_ratio) END AS idle_ratio,
+           CAST(sum(on_time_flag) AS BIGINT) AS on_time_orders,
+           CAST(sum(first_attempt_flag) AS BIGINT) AS first_attempt_orders,
+           CAST(sum(defect_flag) AS BIGINT) AS defective_orders
     FROM order_rows
     GROUP BY route_date, station_id, region, carrier_id, route_id, route_type
 ),
@@ -234,3 +237,20 @@ SUPPLIER_ALERT_ON_TIME_SQL = _supplier_rule("on_time_rate")
 SUPPLIER_ALERT_DEFECT_SQL = _supplier_rule("defect_rate")
 SUPPLIER_ALERT_COMPLIANCE_SQL = _supplier_rule("compliance_rate")
 SUPPLIER_ALERT_SAVINGS_SQL = _supplier_rule("avg_savings_rate")
+
+# Station-day rollup: ratios recomputed from the summed order counts.
+STATION_DAY_ROLLUP_SQL = (
+    "WITH "
+    + SCOREBOARD_CTES
+    + """
+SELECT route_date, station_id, CAST(count(*) AS BIGINT) AS routes,
+       CAST(sum(orders) AS BIGINT) AS orders, CAST(sum(delivered) AS BIGINT) AS delivered,
+       round_even(CAST(sum(on_time_orders) AS DOUBLE) / greatest(1, sum(delivered)) * 100.0::DOUBLE * 10.0::DOUBLE, 0)
+         / 10.0::DOUBLE + 0.0::DOUBLE AS otd_pct,
+       round_even(CAST(sum(defective_orders) AS DOUBLE) / greatest(1, sum(orders)) * 100.0::DOUBLE * 100.0::DOUBLE, 0)
+         / 100.0::DOUBLE + 0.0::DOUBLE AS defect_rate_pct,
+       round_even(CAST(sum(first_attempt_orders) AS DOUBLE) / greatest(1, sum(delivered)) * 100.0::DOUBLE * 10.0::DOUBLE, 0)
+         / 10.0::DOUBLE + 0.0::DOUBLE AS first_attempt_pct
+FROM measures GROUP BY route_date, station_id
+"""
+)

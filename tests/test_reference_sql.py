@@ -51,6 +51,7 @@ CASES = {
     "mean_idle_ratio": kpis_sql.MEAN_IDLE_RATIO_SQL,
     "daily_route_kpis": kpis_sql.DAILY_ROUTE_KPIS_SQL,
     "ordered_scoreboard": kpis_sql.ORDERED_SCOREBOARD_SQL,
+    "station_day_rollup": kpis_sql.STATION_DAY_ROLLUP_SQL,
     "route_alerts": kpis_sql.ROUTE_ALERTS_SQL,
     "alert_on_time": kpis_sql.ALERT_ON_TIME_SQL,
     "alert_defect_rate": kpis_sql.ALERT_DEFECT_RATE_SQL,
@@ -74,7 +75,7 @@ CASES = {
 # logic those stress on them too.
 ODD = {
     "scan_gps_logs_job", "defect_flag", "orders_with_routes", "unmatched_orders", "routes_without_orders",
-    "gps_segments", "ordered_gps_trace", "route_actuals", "daily_route_kpis", "route_alerts", "ordered_alerts",
+    "gps_segments", "ordered_gps_trace", "route_actuals", "daily_route_kpis", "station_day_rollup", "route_alerts", "ordered_alerts",
     "threshold_alerts",
 }
 
