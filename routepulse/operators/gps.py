@@ -26,12 +26,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from routepulse import config, schemas
 from routepulse.functions import haversine_km, hours_between
-from routepulse.runtime import DEFAULT_BROADCAST_ROWS, input_bytes, max_partition_bytes
+from routepulse.runtime import DEFAULT_BROADCAST_ROWS, bounded_broadcast, input_bytes, max_partition_bytes
 
 _CHUNK_KEYS = ("route_id", "_chunk_hi", "_chunk_lo")
 
@@ -45,6 +45,9 @@ class TraceChunking:
     target_chunk_rows: int = 200_000
     untimed_seq_span: int = 200_000
     max_broadcast_routes: int = DEFAULT_BROADCAST_ROWS
+    # Up to this many hot routes are passed to the plan as a literal map;
+    # more are broadcast-joined (at most max_broadcast_routes) or shuffle-joined.
+    max_literal_routes: int = 10_000
     # Skip hot-route detection when the whole input is at most one task's
     # worth of file bytes: no group can then outgrow a task. None uses
     # spark.sql.files.maxPartitionBytes; 0 always detects.
@@ -68,8 +71,13 @@ def _routed(gps: DataFrame) -> DataFrame:
     return gps.where(F.col("route_id").isNotNull())
 
 
-def _hot_route_widths(pings: DataFrame, chunking: TraceChunking) -> DataFrame | None:
-    """Chunk widths (microseconds) for routes with more pings than the hot threshold, or None."""
+def _hot_route_widths(pings: DataFrame, chunking: TraceChunking) -> Column | DataFrame | None:
+    """Chunk widths (microseconds) of routes with more pings than the hot threshold.
+
+    None when no route is hot; a map expression route_id -> width when there
+    are few; otherwise a frame of widths to join (broadcast when within
+    ``max_broadcast_routes``).
+    """
     limit = chunking.single_task_input_bytes
     if limit is None:
         limit = max_partition_bytes(pings.sparkSession)
@@ -90,13 +98,16 @@ def _hot_route_widths(pings: DataFrame, chunking: TraceChunking) -> DataFrame |
         .cast("bigint")
         .alias("_width_us"),
     )
-    rows = hot.limit(chunking.max_broadcast_routes + 1).collect()
+    rows = hot.limit(chunking.max_literal_routes + 1).collect()
     if not rows:
         return None
-    if len(rows) <= chunking.max_broadcast_routes:
-        local = pings.sparkSession.createDataFrame(rows, "_hot_route_id string, _width_us bigint")
-        return F.broadcast(local)
-    return hot
+    if len(rows) <= chunking.max_literal_routes:
+        pairs = []
+        for r in rows:
+            pairs += [F.lit(r["_hot_route_id"]), F.lit(int(r["_width_us"]))]
+        return F.create_map(*pairs)
+    fits, _ = bounded_broadcast(hot, chunking.max_broadcast_routes)
+    return fits
 
 
 def with_trace_chunks(pings: DataFrame, chunking: TraceChunking = DEFAULT_CHUNKING) -> DataFrame:
@@ -105,6 +116,8 @@ def with_trace_chunks(pings: DataFrame, chunking: TraceChunking = DEFAULT_CHUNKI
     widths = _hot_route_widths(pings, chunking)
     if widths is None:
         chunked, width = pings, default_width
+    elif isinstance(widths, Column):
+        chunked, width = pings, F.coalesce(F.try_element_at(widths, F.col("route_id")), default_width)
     else:
         chunked = pings.join(widths, pings["route_id"] == widths["_hot_route_id"], "left")
         width = F.coalesce(F.col("_width_us"), default_width)
@@ -174,13 +187,13 @@ def _route_trace_summary(gps: DataFrame, chunking: TraceChunking, seconds_per_pi
     valid = F.col("lat").isNotNull() & F.col("lon").isNotNull() & ~F.isnan("lat") & ~F.isnan("lon")
     w = Window.partitionBy(*_CHUNK_KEYS).orderBy(*trace_order())
     before = w.rowsBetween(Window.unboundedPreceding, -1)
-    scanned = (
-        pings.withColumn("_valid", valid)
-        .withColumn("_rn", F.row_number().over(w))
-        .withColumn("_prev_lat", F.last(F.when(F.col("_valid"), F.col("lat")), ignorenulls=True).over(before))
-        .withColumn("_prev_lon", F.last(F.when(F.col("_valid"), F.col("lon")), ignorenulls=True).over(before))
+    fix = F.when(valid, F.struct(F.col("lat").alias("lat"), F.col("lon").alias("lon")))
+    scanned = pings.withColumn("_valid", valid).select(
+        "*",
+        F.row_number().over(w).alias("_rn"),
+        F.last(fix, ignorenulls=True).over(before).alias("_prev"),
     )
-    inner = F.when(F.col("_valid"), haversine_km(F.col("_prev_lat"), F.col("_prev_lon"), F.col("lat"), F.col("lon")))
+    inner = F.when(F.col("_valid"), haversine_km(F.col("_prev.lat"), F.col("_prev.lon"), F.col("lat"), F.col("lon")))
     valid_rank = F.when(F.col("_valid"), F.col("_rn"))
     chunks = scanned.groupBy(*_CHUNK_KEYS).agg(
         F.min("ts").alias("_start"),

@@ -29,6 +29,9 @@ CHUNKINGS = {
     "default": TraceChunking(),
     "minute_chunks": TraceChunking(width_seconds=60, untimed_seq_span=2),
     "forced_hot": TraceChunking(hot_route_rows=5, target_chunk_rows=3, untimed_seq_span=3, single_task_input_bytes=0),
+    "forced_hot_joined": TraceChunking(
+        hot_route_rows=5, target_chunk_rows=3, untimed_seq_span=3, single_task_input_bytes=0, max_literal_routes=0
+    ),
 }
 
 
