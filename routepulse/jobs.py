@@ -391,13 +391,13 @@ def _scoreboard_stream(spark: SparkSession, tables_dir: str, name: str, maintain
 
 def streaming_daily_route_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Maintain the scoreboard from streaming orders, pings and defects."""
-    store = _scoreboard_stream(spark, tables_dir, "scoreboard-stream", ("route_actuals", "daily_route_kpis"))
+    store = _scoreboard_stream(spark, tables_dir, "scoreboard-stream", ("daily_route_kpis",))
     return store.scoreboard()
 
 
 def live_route_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Maintain the alert log alongside the streaming scoreboard."""
-    store = _scoreboard_stream(spark, tables_dir, "alerts-stream", ("route_actuals", "daily_route_kpis"))
+    store = _scoreboard_stream(spark, tables_dir, "alerts-stream", ("daily_route_kpis",))
     return store.alerts()
 
 

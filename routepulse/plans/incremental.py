@@ -93,6 +93,9 @@ class ScoreboardStore:
         return route_alerts(self.scoreboard())
 
     def actuals(self) -> DataFrame:
+        """Route actuals, when the store maintains them."""
+        if "route_actuals" not in self.maintain:
+            raise ValueError("this store does not maintain route actuals")
         return self.read("route_actuals")
 
     def stored_inputs(self, table: str, up_to_batch: int, buckets: list[int] | None = None) -> DataFrame:
@@ -186,15 +189,16 @@ class ScoreboardStore:
         previous = self._version_before(batch_id)
 
         gps_t = self._only(self.stored_inputs("gps_logs", batch_id, buckets), touched)
-        actuals_path = f"{self.root}/route_actuals/v={batch_id}"
-        merged_actuals = self._except(self.read("route_actuals", previous), touched).unionByName(
-            route_actuals(gps_t, self.chunking)
-        )
-        merged_actuals.write.mode("overwrite").parquet(actuals_path)
+        actuals_t = route_actuals(gps_t, self.chunking)
+        if "route_actuals" in self.maintain:
+            actuals_path = f"{self.root}/route_actuals/v={batch_id}"
+            merged_actuals = self._except(self.read("route_actuals", previous), touched).unionByName(actuals_t)
+            merged_actuals.write.mode("overwrite").parquet(actuals_path)
+            # The scoreboard reuses the written actuals instead of recomputing them.
+            actuals_t = self._only(self.spark.read.schema(schemas.ROUTE_ACTUALS).parquet(actuals_path), touched)
 
         changed = None
         if "daily_route_kpis" in self.maintain:
-            actuals_t = self._only(self.spark.read.schema(schemas.ROUTE_ACTUALS).parquet(actuals_path), touched)
             orders_t = self._only(self.stored_inputs("delivery_orders", batch_id, buckets), touched)
             if static_routes is not None:
                 routes_t = self._only(static_routes, touched)
@@ -244,7 +248,7 @@ def replay_in_arrival_batches(
     ``created_at`` and routes by ``route_date``. Used to rebuild a store
     from history and to check the incremental path against a full refresh.
     """
-    store = ScoreboardStore(spark, store_root, buckets=buckets)
+    store = ScoreboardStore(spark, store_root, buckets=buckets, maintain=("daily_route_kpis",))
     tagged = {
         "delivery_orders": orders.withColumn("_batch", _arrival_batches(orders, F.col("updated_at"), n_batches)),
         "routes": routes.withColumn("_batch", _arrival_batches(routes, F.col("route_date").cast("timestamp_ntz"), n_batches)),
