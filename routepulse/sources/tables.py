@@ -20,6 +20,12 @@ from routepulse.functions import nan_to_null, parse_flag
 # Integer columns that hold 0/1 flags and accept '1.0' / 'true' spellings.
 _FLAG_COLUMNS = frozenset({"first_attempt", "idle_flag", "engine_on"})
 
+# Double columns where NaN means "missing" and is read as null; other doubles
+# (such as the reported speed) keep their values as sent.
+_NAN_AS_NULL = frozenset(
+    {"lat", "lon", "planned_km", "on_time_rate", "defect_rate", "compliance_rate", "avg_savings_rate"}
+)
+
 
 def _detect_format(path: str, fmt: str | None) -> str:
     if fmt:
@@ -58,7 +64,7 @@ def _coerce(c: Column, source: T.DataType, target: T.DataType, name: str) -> Col
         return parse_flag(c)
     if isinstance(target, T.DoubleType):
         value = c.cast("double") if not isinstance(source, T.StringType) else c.try_cast("double")
-        return nan_to_null(value)
+        return nan_to_null(value) if name in _NAN_AS_NULL else value
     if isinstance(target, T.LongType):
         if isinstance(source, T.StringType):
             return F.coalesce(c.try_cast("bigint"), c.try_cast("double").try_cast("bigint"))

@@ -19,7 +19,7 @@ SCAN_GPS_LOGS_SQL = """
 SELECT route_id, ts,
        CASE WHEN isnan(lat) THEN NULL ELSE lat END AS lat,
        CASE WHEN isnan(lon) THEN NULL ELSE lon END AS lon,
-       CASE WHEN isnan(speed_kmh) THEN NULL ELSE speed_kmh END AS speed_kmh,
+       speed_kmh,
        CAST(idle_flag AS INTEGER) AS idle_flag, CAST(engine_on AS INTEGER) AS engine_on,
        CAST(seq AS BIGINT) AS seq, received_at
 FROM gps_logs
