@@ -10,6 +10,8 @@ only the routes the batch touches are recomputed:
   that route. Every scoreboard row, and every GPS actual, belongs to exactly
   one route_id, so replacing all rows of the touched route_ids is exact:
   keys whose rows disappeared vanish and untouched keys keep their values.
+  Before the first commit every stored row is new, so that batch simply
+  recomputes everything it stored.
 * **Input store.** Received rows are written to ``inputs/<table>/batch=<n>``,
   sorted by ``bucket`` (a hash of the route id, or of the order id for
   defects) so that parquet row-group statistics let a read of a few buckets
@@ -140,14 +142,21 @@ class ScoreboardStore:
         return touched.distinct()
 
     @staticmethod
-    def _only(rows: DataFrame, touched: DataFrame) -> DataFrame:
+    def _only(rows: DataFrame, touched: DataFrame | None) -> DataFrame:
+        """Rows of the touched routes (all rows when everything is recomputed)."""
+        if touched is None:
+            return rows
         t = touched.select(F.col("route_id").alias("_t_route_id"))
         return rows.join(t, rows["route_id"].eqNullSafe(t["_t_route_id"]), "left_semi")
 
     @staticmethod
-    def _except(rows: DataFrame, touched: DataFrame) -> DataFrame:
+    def _merge(stored: DataFrame, touched: DataFrame | None, recomputed: DataFrame) -> DataFrame:
+        """Stored rows of untouched routes plus the recomputed rows (null-safe on route_id)."""
+        if touched is None:
+            return recomputed
         t = touched.select(F.col("route_id").alias("_t_route_id"))
-        return rows.join(t, rows["route_id"].eqNullSafe(t["_t_route_id"]), "left_anti")
+        kept = stored.join(t, stored["route_id"].eqNullSafe(t["_t_route_id"]), "left_anti")
+        return kept.unionByName(recomputed)
 
     def apply_batch(
         self,
@@ -182,17 +191,21 @@ class ScoreboardStore:
         # From here on the batch's rows are read back from the input store.
         new = {name: self._batch_inputs(name, batch_id) for name in new}
 
-        # Checkpointed so the recomputation and the bucket list read one fixed copy.
-        touched = self._touched_routes(batch_id, new).checkpoint(eager=True)
-        bucket_rows = touched.select(route_bucket(F.col("route_id"), self.buckets).alias("b")).distinct().collect()
-        buckets = sorted(r["b"] for r in bucket_rows)
         previous = self._version_before(batch_id)
+        if previous is None:
+            # Nothing committed yet: every stored row is new, so recompute everything stored.
+            touched, buckets = None, None
+        else:
+            # Checkpointed so the recomputation and the bucket list read one fixed copy.
+            touched = self._touched_routes(batch_id, new).checkpoint(eager=True)
+            bucket_rows = touched.select(route_bucket(F.col("route_id"), self.buckets).alias("b")).distinct().collect()
+            buckets = sorted(r["b"] for r in bucket_rows)
 
         gps_t = self._only(self.stored_inputs("gps_logs", batch_id, buckets), touched)
         actuals_t = route_actuals(gps_t, self.chunking)
         if "route_actuals" in self.maintain:
             actuals_path = f"{self.root}/route_actuals/v={batch_id}"
-            merged_actuals = self._except(self.read("route_actuals", previous), touched).unionByName(actuals_t)
+            merged_actuals = self._merge(self.read("route_actuals", previous), touched, actuals_t)
             merged_actuals.write.mode("overwrite").parquet(actuals_path)
             # The scoreboard reuses the written actuals instead of recomputing them.
             actuals_t = self._only(self.spark.read.schema(schemas.ROUTE_ACTUALS).parquet(actuals_path), touched)
@@ -204,15 +217,20 @@ class ScoreboardStore:
                 routes_t = self._only(static_routes, touched)
             else:
                 routes_t = self._only(self.stored_inputs("routes", batch_id, buckets), touched)
-            order_ids = orders_t.select(F.col("order_id").alias("_o_order_id")).distinct()
             all_defects = self.stored_inputs("defects", batch_id)
-            defects_t = all_defects.join(order_ids, all_defects["order_id"].eqNullSafe(order_ids["_o_order_id"]), "left_semi")
+            if touched is None:
+                defects_t = all_defects
+            else:
+                order_ids = orders_t.select(F.col("order_id").alias("_o_order_id")).distinct()
+                defects_t = all_defects.join(
+                    order_ids, all_defects["order_id"].eqNullSafe(order_ids["_o_order_id"]), "left_semi"
+                )
             updates_path = f"{self.root}/updates/batch={batch_id}"
             daily_route_kpis(orders_t, routes_t, actuals_t, defects_t, self.settings).write.mode("overwrite").parquet(
                 updates_path
             )
             changed = self.spark.read.schema(schemas.DAILY_ROUTE_KPIS).parquet(updates_path)
-            board = self._except(self.read("daily_route_kpis", previous), touched).unionByName(changed)
+            board = self._merge(self.read("daily_route_kpis", previous), touched, changed)
             board.write.mode("overwrite").parquet(f"{self.root}/daily_route_kpis/v={batch_id}")
 
         write_marker(self.spark, f"{self.root}/_commits/{batch_id}")
