@@ -12,22 +12,25 @@ only the routes the batch touches are recomputed:
   keys whose rows disappeared vanish and untouched keys keep their values.
   Before the first commit every stored row is new, so that batch simply
   recomputes everything it stored.
-* **Input store.** Received rows are written to ``inputs/<table>/batch=<n>``,
+* **Input store.** Received rows are written to
+  ``inputs/<table>/batch=<n>/attempt=<id>``,
   sorted by ``bucket`` (a hash of the route id, or of the order id for
   defects) so that parquet row-group statistics let a read of a few buckets
   skip the rest. Recomputation reads only the touched buckets, then narrows
   to the touched routes with a null-safe semi-join.
-* **Snapshots.** Each batch writes complete new versions of the stored
-  tables under ``<table>/v=<batch>`` and then commits by writing the marker
-  ``_commits/<batch>``. Readers use the newest committed version, so a run
-  stopped at any point leaves the last committed state readable; rerunning
-  an uncommitted batch rewrites the same folders, and rerunning a committed
-  batch is a no-op. Alerts are a pure function of the scoreboard and are
+* **Snapshots.** Each attempt at a batch writes complete new versions of the
+  stored tables under ``<table>/v=<batch>.<attempt>`` and then commits by
+  creating the marker ``_commits/<batch>.<attempt>``. Readers use the newest
+  committed version and only committed attempts' input rows, so a run stopped
+  at any point leaves the last committed state readable and its partial
+  writes are ignored; rerunning an uncommitted batch starts a new attempt, and
+  rerunning a committed batch is a no-op. Nothing is overwritten or deleted. Alerts are a pure function of the scoreboard and are
   derived from the committed version when read.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -69,22 +72,31 @@ class ScoreboardStore:
 
     # ------------------------------------------------------------ reading
 
+    def commits(self) -> dict[int, str]:
+        """Committed batches and the attempt that committed each."""
+        out: dict[int, str] = {}
+        for name in sorted(list_names(self.spark, f"{self.root}/_commits")):
+            batch, _, attempt = name.partition(".")
+            if batch.isdigit() and attempt and int(batch) not in out:
+                out[int(batch)] = attempt
+        return out
+
     def committed_batches(self) -> list[int]:
-        return sorted(int(n) for n in list_names(self.spark, f"{self.root}/_commits") if n.isdigit())
+        return sorted(self.commits())
 
-    def _version_before(self, batch_id: int) -> int | None:
-        done = [b for b in self.committed_batches() if b < batch_id]
-        return done[-1] if done else None
+    def _version_before(self, batch_id: int) -> tuple[int, str] | None:
+        done = [(b, a) for b, a in self.commits().items() if b < batch_id]
+        return max(done) if done else None
 
-    def read(self, table: str, version: int | None = None) -> DataFrame:
-        """The committed version of a maintained table (the newest by default)."""
+    def read(self, table: str, version: tuple[int, str] | None = None) -> DataFrame:
+        """A committed version of a maintained table (the newest by default)."""
         schema = {"route_actuals": schemas.ROUTE_ACTUALS, "daily_route_kpis": schemas.DAILY_ROUTE_KPIS}[table]
         if version is None:
-            done = self.committed_batches()
-            version = done[-1] if done else None
+            commits = self.commits()
+            version = (max(commits), commits[max(commits)]) if commits else None
         if version is None:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(f"{self.root}/{table}/v={version}")
+        return self.spark.read.schema(schema).parquet(f"{self.root}/{table}/v={version[0]}.{version[1]}")
 
     def scoreboard(self) -> DataFrame:
         return self.read("daily_route_kpis")
@@ -100,35 +112,53 @@ class ScoreboardStore:
             raise ValueError("this store does not maintain route actuals")
         return self.read("route_actuals")
 
-    def stored_inputs(self, table: str, up_to_batch: int, buckets: list[int] | None = None) -> DataFrame:
-        """Received rows of an input table for batches up to ``up_to_batch``."""
+    def stored_inputs(
+        self, table: str, batch_id: int, attempt: str | None = None, buckets: list[int] | None = None
+    ) -> DataFrame:
+        """Received rows of an input table: every committed batch before
+        ``batch_id``, plus batch ``batch_id`` as written by ``attempt``.
+        Rows of attempts that never committed are not read."""
         schema = INPUT_SCHEMAS[table]
         path = f"{self.root}/inputs/{table}"
-        if not list_names(self.spark, path):
+        valid = [f"{b}.{a}" for b, a in self.commits().items() if b < batch_id]
+        if attempt is not None:
+            valid.append(f"{batch_id}.{attempt}")
+        if not valid or not list_names(self.spark, path):
             return self.spark.createDataFrame([], schema)
-        full = T.StructType([*schema.fields, T.StructField("bucket", T.IntegerType()), T.StructField("batch", T.LongType())])
-        rows = self.spark.read.schema(full).parquet(path).where(F.col("batch") <= F.lit(up_to_batch))
+        full = T.StructType(
+            [
+                *schema.fields,
+                T.StructField("bucket", T.IntegerType()),
+                T.StructField("batch", T.LongType()),
+                T.StructField("attempt", T.StringType()),
+            ]
+        )
+        rows = self.spark.read.schema(full).parquet(path)
+        rows = rows.where(F.concat_ws(".", F.col("batch").cast("string"), F.col("attempt")).isin(valid))
         if buckets is not None:
             rows = rows.where(F.col("bucket").isin(buckets))
         return rows.select(*schema.fieldNames())
 
     # ------------------------------------------------------------ writing
 
-    def _append_inputs(self, table: str, rows: DataFrame, batch_id: int) -> None:
+    def _inputs_path(self, table: str, batch_id: int, attempt: str) -> str:
+        return f"{self.root}/inputs/{table}/batch={batch_id}/attempt={attempt}"
+
+    def _append_inputs(self, table: str, rows: DataFrame, batch_id: int, attempt: str) -> None:
         schema = INPUT_SCHEMAS[table]
         tagged = rows.select(
             *schema.fieldNames(), route_bucket(F.col(_BUCKET_COLUMN[table]), self.buckets).alias("bucket")
         ).sortWithinPartitions("bucket")
-        tagged.write.mode("overwrite").parquet(f"{self.root}/inputs/{table}/batch={batch_id}")
+        tagged.write.mode("errorifexists").parquet(self._inputs_path(table, batch_id, attempt))
 
-    def _batch_inputs(self, table: str, batch_id: int) -> DataFrame:
-        return self.spark.read.schema(INPUT_SCHEMAS[table]).parquet(f"{self.root}/inputs/{table}/batch={batch_id}")
+    def _batch_inputs(self, table: str, batch_id: int, attempt: str) -> DataFrame:
+        return self.spark.read.schema(INPUT_SCHEMAS[table]).parquet(self._inputs_path(table, batch_id, attempt))
 
-    def _touched_routes(self, batch_id: int, new: dict[str, DataFrame]) -> DataFrame:
+    def _touched_routes(self, batch_id: int, attempt: str, new: dict[str, DataFrame]) -> DataFrame:
         parts = [new[t].select("route_id") for t in ("delivery_orders", "routes", "gps_logs") if t in new]
         if "defects" in new:
             defect_ids = new["defects"].select(F.col("order_id").alias("_d_order_id")).distinct()
-            orders = self.stored_inputs("delivery_orders", batch_id).select("order_id", "route_id")
+            orders = self.stored_inputs("delivery_orders", batch_id, attempt).select("order_id", "route_id")
             parts.append(
                 orders.join(defect_ids, orders["order_id"].eqNullSafe(defect_ids["_d_order_id"]), "left_semi").select(
                     "route_id"
@@ -174,8 +204,11 @@ class ScoreboardStore:
         scoreboard rows (the changed keys), or None when the batch was
         already committed.
         """
-        if batch_id in self.committed_batches():
+        if batch_id in self.commits():
             return None
+        # Every write of this attempt goes to its own folders; only the commit
+        # marker, written last, makes them part of the store.
+        attempt = uuid.uuid4().hex[:12]
         new = {
             name: df
             for name, df in (
@@ -187,9 +220,9 @@ class ScoreboardStore:
             if df is not None
         }
         for name, rows in new.items():
-            self._append_inputs(name, rows, batch_id)
+            self._append_inputs(name, rows, batch_id, attempt)
         # From here on the batch's rows are read back from the input store.
-        new = {name: self._batch_inputs(name, batch_id) for name in new}
+        new = {name: self._batch_inputs(name, batch_id, attempt) for name in new}
 
         previous = self._version_before(batch_id)
         if previous is None:
@@ -197,27 +230,27 @@ class ScoreboardStore:
             touched, buckets = None, None
         else:
             # Checkpointed so the recomputation and the bucket list read one fixed copy.
-            touched = self._touched_routes(batch_id, new).checkpoint(eager=True)
+            touched = self._touched_routes(batch_id, attempt, new).checkpoint(eager=True)
             bucket_rows = touched.select(route_bucket(F.col("route_id"), self.buckets).alias("b")).distinct().collect()
             buckets = sorted(r["b"] for r in bucket_rows)
 
-        gps_t = self._only(self.stored_inputs("gps_logs", batch_id, buckets), touched)
+        gps_t = self._only(self.stored_inputs("gps_logs", batch_id, attempt, buckets), touched)
         actuals_t = route_actuals(gps_t, self.chunking)
         if "route_actuals" in self.maintain:
-            actuals_path = f"{self.root}/route_actuals/v={batch_id}"
+            actuals_path = f"{self.root}/route_actuals/v={batch_id}.{attempt}"
             merged_actuals = self._merge(self.read("route_actuals", previous), touched, actuals_t)
-            merged_actuals.write.mode("overwrite").parquet(actuals_path)
+            merged_actuals.write.mode("errorifexists").parquet(actuals_path)
             # The scoreboard reuses the written actuals instead of recomputing them.
             actuals_t = self._only(self.spark.read.schema(schemas.ROUTE_ACTUALS).parquet(actuals_path), touched)
 
         changed = None
         if "daily_route_kpis" in self.maintain:
-            orders_t = self._only(self.stored_inputs("delivery_orders", batch_id, buckets), touched)
+            orders_t = self._only(self.stored_inputs("delivery_orders", batch_id, attempt, buckets), touched)
             if static_routes is not None:
                 routes_t = self._only(static_routes, touched)
             else:
-                routes_t = self._only(self.stored_inputs("routes", batch_id, buckets), touched)
-            all_defects = self.stored_inputs("defects", batch_id)
+                routes_t = self._only(self.stored_inputs("routes", batch_id, attempt, buckets), touched)
+            all_defects = self.stored_inputs("defects", batch_id, attempt)
             if touched is None:
                 defects_t = all_defects
             else:
@@ -225,15 +258,15 @@ class ScoreboardStore:
                 defects_t = all_defects.join(
                     order_ids, all_defects["order_id"].eqNullSafe(order_ids["_o_order_id"]), "left_semi"
                 )
-            updates_path = f"{self.root}/updates/batch={batch_id}"
-            daily_route_kpis(orders_t, routes_t, actuals_t, defects_t, self.settings).write.mode("overwrite").parquet(
-                updates_path
-            )
+            updates_path = f"{self.root}/updates/{batch_id}.{attempt}"
+            daily_route_kpis(orders_t, routes_t, actuals_t, defects_t, self.settings).write.mode(
+                "errorifexists"
+            ).parquet(updates_path)
             changed = self.spark.read.schema(schemas.DAILY_ROUTE_KPIS).parquet(updates_path)
             board = self._merge(self.read("daily_route_kpis", previous), touched, changed)
-            board.write.mode("overwrite").parquet(f"{self.root}/daily_route_kpis/v={batch_id}")
+            board.write.mode("errorifexists").parquet(f"{self.root}/daily_route_kpis/v={batch_id}.{attempt}")
 
-        write_marker(self.spark, f"{self.root}/_commits/{batch_id}")
+        write_marker(self.spark, f"{self.root}/_commits/{batch_id}.{attempt}")
         return changed
 
 

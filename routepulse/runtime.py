@@ -108,9 +108,9 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def write_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file (used to commit a finished step)."""
+    """Create a new empty marker file (used to commit a finished step); never replaces one."""
     fs, hpath = _hadoop_fs(spark, path)
-    fs.create(hpath, True).close()
+    fs.create(hpath, False).close()
 
 
 def is_directory(spark: SparkSession, path: str) -> bool:

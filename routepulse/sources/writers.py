@@ -1,9 +1,17 @@
 """Header-first delimited report writers.
 
-Reports replace earlier output at their location. Nulls are written as empty
-fields, dates as yyyy-MM-dd, doubles with a round-trip exact representation,
-and fields holding the delimiter, a quote or a line break are quoted with
-quotes doubled. Leading and trailing white space is kept.
+A report location holds published runs. Each write goes to a new
+``run-<utc time>-<id>`` folder below the location and is then published by
+creating the marker ``_published/<run>``; readers (``read_delimited``) take
+the newest published run. A new write therefore replaces earlier output for
+every reader, atomically: a write that stops half way is never published and
+the previous report stays current. Nothing is ever deleted; earlier runs stay
+on disk until the owner of the location prunes them.
+
+Nulls are written as empty fields, dates as yyyy-MM-dd, doubles with a
+round-trip exact representation, and fields holding the delimiter, a quote
+or a line break are quoted with quotes doubled. Leading and trailing white
+space is kept.
 
 By default a report is written by all tasks in parallel, range-partitioned on
 the sort columns so that the part files follow the report order.
@@ -13,12 +21,17 @@ reports only.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from routepulse import schemas
+from routepulse.runtime import list_names, write_marker
+
+_PUBLISHED = "_published"
 
 _CSV_OPTIONS = {
     "header": "true",
@@ -40,11 +53,12 @@ def write_delimited(
     header: Sequence[str] | None = None,
     order_by: Sequence[Column | str] = (),
     single_file: bool = False,
-) -> None:
-    """Overwrite ``path`` with ``columns`` of ``df`` as CSV.
+) -> str:
+    """Publish ``columns`` of ``df`` as a new CSV run of the report at ``path``.
 
     ``order_by`` may use columns that are not written (such as a position);
     they are dropped after sorting. ``header`` renames the written columns.
+    Returns the folder of the published run.
     """
     out = df
     if single_file:
@@ -56,10 +70,21 @@ def write_delimited(
     out = out.select(*columns)
     if header is not None:
         out = out.toDF(*header)
-    writer = out.write.mode("overwrite")
+    run = f"run-{datetime.now(timezone.utc).strftime('%Y%m%dT%H%M%S%f')}-{uuid.uuid4().hex[:8]}"
+    target = f"{path.rstrip('/')}/{run}"
+    writer = out.write.mode("errorifexists")
     for key, value in _CSV_OPTIONS.items():
         writer = writer.option(key, value)
-    writer.csv(path)
+    writer.csv(target)
+    write_marker(df.sparkSession, f"{path.rstrip('/')}/{_PUBLISHED}/{run}")
+    return target
+
+
+def published_run(spark: SparkSession, path: str) -> str:
+    """Folder of the newest published run of the report at ``path`` (``path``
+    itself when it holds a plain folder of part files)."""
+    runs = sorted(n for n in list_names(spark, f"{path.rstrip('/')}/{_PUBLISHED}") if n.startswith("run-"))
+    return f"{path.rstrip('/')}/{runs[-1]}" if runs else path
 
 
 def read_delimited(
@@ -75,7 +100,9 @@ def read_delimited(
     for key, value in _CSV_OPTIONS.items():
         reader = reader.option(key, value)
     text_schema = T.StructType([T.StructField(n, T.StringType(), True) for n in names])
-    raw = reader.option("enforceSchema", "false").option("multiLine", "true").schema(text_schema).csv(path)
+    raw = reader.option("enforceSchema", "false").option("multiLine", "true").schema(text_schema).csv(
+        published_run(spark, path)
+    )
     typed = raw.toDF(*schema.fieldNames())
     return typed.select(
         *[
@@ -85,17 +112,17 @@ def read_delimited(
     )
 
 
-def write_route_kpis(scoreboard: DataFrame, path: str, single_file: bool = False) -> None:
-    """Write the 15-column route KPI scoreboard, ascending by its six keys, nulls last."""
+def write_route_kpis(scoreboard: DataFrame, path: str, single_file: bool = False) -> str:
+    """Publish the 15-column route KPI scoreboard, ascending by its six keys, nulls last."""
     order = [scoreboard[c].asc_nulls_last() for c in schemas.SCOREBOARD_KEY]
-    write_delimited(scoreboard, path, schemas.DAILY_ROUTE_KPIS.fieldNames(), order_by=order, single_file=single_file)
+    return write_delimited(scoreboard, path, schemas.DAILY_ROUTE_KPIS.fieldNames(), order_by=order, single_file=single_file)
 
 
 def write_route_alerts(
     alerts: DataFrame, path: str, order_by: Sequence[Column | str] = (), single_file: bool = False
-) -> None:
-    """Write the route alert log under its report header; only the header when empty."""
-    write_delimited(
+) -> str:
+    """Publish the route alert log under its report header; only the header when empty."""
+    return write_delimited(
         alerts,
         path,
         schemas.ROUTE_ALERTS.fieldNames(),
@@ -107,6 +134,6 @@ def write_route_alerts(
 
 def write_supplier_alerts(
     alerts: DataFrame, path: str, order_by: Sequence[Column | str] = (), single_file: bool = False
-) -> None:
-    """Write the six-column supplier alert table; only the header when empty."""
-    write_delimited(alerts, path, schemas.SUPPLIER_ALERTS.fieldNames(), order_by=order_by, single_file=single_file)
+) -> str:
+    """Publish the six-column supplier alert table; only the header when empty."""
+    return write_delimited(alerts, path, schemas.SUPPLIER_ALERTS.fieldNames(), order_by=order_by, single_file=single_file)

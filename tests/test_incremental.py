@@ -91,7 +91,7 @@ def test_batch_interrupted_before_commit_is_redone_cleanly(spark, scratch):
     store = ScoreboardStore(spark, root, buckets=4)
     batch = BATCHES[0]
     # A run that stopped after receiving the rows but before committing.
-    store._append_inputs("delivery_orders", orders_df(spark, batch["orders"]), 0)
+    store._append_inputs("delivery_orders", orders_df(spark, batch["orders"]), 0, "stopped")
     assert store.committed_batches() == []
     store.apply_batch(
         0,

@@ -12,6 +12,7 @@ from routepulse import schemas
 from routepulse.operators.alerts import supplier_alerts
 from routepulse.plans import reports
 from routepulse.sources import (
+    published_run,
     read_delimited,
     scan_defects_optional,
     scan_delivery_orders,
@@ -117,10 +118,12 @@ def test_scoreboard_round_trips_through_csv(spark, scratch):
     )
     out = os.path.join(scratch, "kpis")
     write_route_kpis(board, out)
-    write_route_kpis(board, out)  # replaces, never appends
+    write_route_kpis(board, out)  # replaces for readers, never appends
     back = read_delimited(spark, out, schemas.DAILY_ROUTE_KPIS)
     assert sorted(back.collect()) == sorted(board.collect())
-    text = "".join(open(os.path.join(out, f), encoding="utf-8").read() for f in sorted(os.listdir(out)) if f.endswith(".csv"))
+    run = published_run(spark, out)
+    text = "".join(open(os.path.join(run, f), encoding="utf-8").read() for f in sorted(os.listdir(run)) if f.endswith(".csv"))
+    assert len([d for d in os.listdir(out) if d.startswith("run-")]) == 2  # the earlier run is kept, not deleted
     assert text.startswith(",".join(schemas.DAILY_ROUTE_KPIS.fieldNames()))
     assert '"C,""2"""' in text
     assert "-0.0" not in text
@@ -129,14 +132,14 @@ def test_scoreboard_round_trips_through_csv(spark, scratch):
 def test_empty_alert_reports_keep_their_header(spark, scratch):
     empty = spark.createDataFrame([], schemas.ROUTE_ALERTS)
     out = os.path.join(scratch, "alerts")
-    write_route_alerts(empty, out)
-    lines = [ln for f in sorted(os.listdir(out)) if f.endswith(".csv") for ln in open(os.path.join(out, f))]
+    run = write_route_alerts(empty, out)
+    lines = [ln for f in sorted(os.listdir(run)) if f.endswith(".csv") for ln in open(os.path.join(run, f))]
     assert lines == ["Date,Station,Route,KPI Alert,Details,Severity\n"]
     assert reports.read_route_alerts(spark, out).count() == 0
 
     supplier_out = os.path.join(scratch, "supplier")
-    write_supplier_alerts(spark.createDataFrame([], schemas.SUPPLIER_ALERTS), supplier_out)
-    lines = [ln for f in sorted(os.listdir(supplier_out)) if f.endswith(".csv") for ln in open(os.path.join(supplier_out, f))]
+    run = write_supplier_alerts(spark.createDataFrame([], schemas.SUPPLIER_ALERTS), supplier_out)
+    lines = [ln for f in sorted(os.listdir(run)) if f.endswith(".csv") for ln in open(os.path.join(run, f))]
     assert lines == ["supplier,month,kpi,value,threshold,severity\n"]
 
 

@@ -6,6 +6,7 @@ import os
 from collections import Counter
 
 import pytest
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from routepulse import jobs
@@ -13,7 +14,14 @@ from routepulse.operators.alerts import threshold_alerts
 from routepulse.operators.gps import route_actuals
 from routepulse.operators.kpis import daily_route_kpis
 from routepulse.plans import reports
-from routepulse.sources import scan_defects_optional, scan_delivery_orders, scan_gps_logs, scan_routes, table_path
+from routepulse.sources import (
+    published_run,
+    scan_defects_optional,
+    scan_delivery_orders,
+    scan_gps_logs,
+    scan_routes,
+    table_path,
+)
 
 
 def _bag(df, digits=9):
@@ -99,5 +107,6 @@ def test_refresh_rerun_gives_the_same_reports(spark, data_root, scratch):
     assert len(keys) == len({tuple(k) for k in keys})
 
 
-def _read_text(folder: str) -> str:
+def _read_text(location: str) -> str:
+    folder = published_run(SparkSession.getActiveSession(), location)
     return "".join(open(os.path.join(folder, f), encoding="utf-8").read() for f in sorted(os.listdir(folder)) if f.endswith(".csv"))
