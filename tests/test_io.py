@@ -1,4 +1,7 @@
-"""Readers and report writers: declared schemas, CSV round trips, missing inputs."""
+"""Readers and report writers: declared schemas, CSV round trips, missing inputs.
+
+Every input written here (orders, routes, suppliers, notes) is made up for the tests.
+"""
 
 from __future__ import annotations
 
