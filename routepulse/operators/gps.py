@@ -17,9 +17,11 @@ done in two levels:
 
 Chunk width is one hour by default. Routes with more than
 ``hot_route_rows`` pings get a width sized to hold about
-``target_chunk_rows`` pings; only those routes are broadcast, and their
-number is at most ``total pings / hot_route_rows``. The result is exact for
-any width: chunking only decides where work is split.
+``target_chunk_rows`` pings. Their widths reach the plan as a literal map
+(or, beyond ``max_literal_routes``, a size-checked broadcast); their number
+is at most ``total pings / hot_route_rows``. Detection is skipped when the
+whole input fits one task's input split. The result is exact for any width:
+chunking only decides where work is split.
 """
 
 from __future__ import annotations

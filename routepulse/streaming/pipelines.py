@@ -101,7 +101,9 @@ def run_scoreboard_stream(
     The streams are unioned into one query so that one checkpoint tracks all
     of them. ``routes_path`` is read as a table at every micro-batch. Every
     order row counts, corrections and repeats included; nothing is dropped
-    for lateness.
+    for lateness. Without ``routes_path`` no order matches a route. With
+    ``available_now=False`` the query keeps running after this returns; it is
+    listed in ``spark.streams.active`` and stops with ``stop()``.
     """
     store = ScoreboardStore(spark, store_root, buckets=buckets, maintain=tuple(maintain))
     streams = [_tagged(read_stream(spark, gps_source, schemas.GPS_LOGS, max_files_per_trigger=max_files_per_trigger), "gps_logs")]
@@ -122,6 +124,7 @@ def run_scoreboard_stream(
         "delivery_orders": schemas.DELIVERY_ORDERS,
         "defects": schemas.DEFECTS,
     }
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
