@@ -185,3 +185,19 @@ def test_supplier_report_skips_absent_columns(spark, scratch):
     with pytest.raises(FileNotFoundError):
         reports.supplier_alert_report(spark, os.path.join(scratch, "absent.csv"), os.path.join(scratch, "alerts2"))
     assert not os.path.exists(os.path.join(scratch, "alerts2"))
+
+
+def test_unpublished_report_run_is_never_read(spark, scratch):
+    kpis = spark.createDataFrame(
+        [("S1", date(2024, 1, 1), 0.5, 0.5, 0.5, 0.5)], schemas.SUPPLIER_KPIS
+    )
+    out = os.path.join(scratch, "supplier")
+    write_supplier_alerts(supplier_alerts(kpis), out)
+    # A later write that stopped before publishing: its run folder exists without a marker.
+    stopped = os.path.join(out, "run-99991231T235959999999-stopped0")
+    spark.createDataFrame([("X", None, "kpi", 1.0, 1.0, "WARN")], schemas.SUPPLIER_ALERTS).write.option(
+        "header", True
+    ).csv(stopped)
+    back = reports.read_supplier_alerts(spark, out).collect()
+    assert {r.supplier for r in back} == {"S1"}
+    assert published_run(spark, out) != stopped
