@@ -103,9 +103,9 @@ def without_repeated_passages(documents: DataFrame, window: int = 35, phrase: in
                 known = _Phrases(words, window, phrase)
                 at = known.chosen()
                 owner = np.asarray(piece["bucket"])[np.searchsorted(words.first, at, side="right") - 1]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(owner), pa.array(known.phrase_hashes[at].view(np.int64)), pa.array(np.ones(len(at), dtype=np.int64))], names=["bucket", "hash", "n"]
-                )
+                # Summed here, so that a phrase found everywhere sends few rows.
+                rows = pa.table({"bucket": owner, "hash": known.phrase_hashes[at].view(np.int64), "n": np.ones(len(at), dtype=np.int64)})
+                yield from rows.group_by(["bucket", "hash"]).aggregate([("n", "sum")]).rename_columns(["bucket", "hash", "n"]).to_batches()
 
     def locate(key: tuple, documents: pa.Table, recurring: pa.Table) -> pa.Table:
         bucket, wanted = key[0].as_py(), _hashes_of(recurring)
