@@ -32,10 +32,12 @@ def benchmark_signatures(items: DataFrame, shingle_words: int, hashes: int) -> D
         .groupBy("item_id")
         .agg(F.sort_array(F.collect_set("shingle")).alias("shingles"))
     )
-    smallest = [
-        F.array_min(F.transform("shingles", lambda s, k=k: F.struct(F.xxhash64(s, F.lit(k)).alias("value"), s.alias("shingle"))))["shingle"] for k in range(hashes)
-    ]
-    return found.select("item_id", F.size("shingles").alias("n_shingles"), "shingles", F.array_distinct(F.array(*smallest)).alias("sample"))
+
+    def smallest(function: int) -> Column:
+        values = F.transform("shingles", lambda s: F.struct(F.xxhash64(s, F.lit(function)).alias("value"), s.alias("shingle")))
+        return F.array_min(values)["shingle"]
+
+    return found.select("item_id", F.size("shingles").alias("n_shingles"), "shingles", F.array_distinct(F.array(*map(smallest, range(hashes)))).alias("sample"))
 
 
 def contaminated(documents: DataFrame, items: DataFrame, shingle_words: int = 5, containment: float = 0.8, hashes: int = 16) -> DataFrame:

@@ -62,8 +62,11 @@ def document_secrets(spark: SparkSession, tables: str) -> DataFrame:
     scan_new_content(documents).write.parquet(ledger)
     found = findings(documents, spark.read.parquet(ledger))
     base = F.filter("found", lambda x: x["kind"].isin("assign", "access", "hex"))
-    counts = [F.size(F.filter("found", lambda x, k=kind: x["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in ("assign", "access", "hex")]
-    return found.select("doc_id", *counts, F.sha2(spelled(base), 256).alias("base_sha256"), spelled(F.col("found")).alias("spans"))
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter("found", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", number("assign"), number("access"), number("hex"), F.sha2(spelled(base), 256).alias("base_sha256"), spelled(F.col("found")).alias("spans"))
 
 
 def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
