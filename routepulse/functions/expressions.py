@@ -29,15 +29,15 @@ def haversine_km(
 ) -> Column:
     """Great-circle distance in kilometres between two points given in degrees.
 
-    ``a`` is clamped to 1 (it can exceed 1 by rounding near antipodes). The
-    clamp is a ``when`` rather than ``least`` so that a null ``a`` stays null.
+    The share of the half great circle is at most 1; rounding can lift it above near antipodes, so it is
+    cut there. The cut is a ``when`` because ``least`` would turn a missing distance into a full one.
     """
-    phi1, phi2 = F.radians(lat1), F.radians(lat2)
-    dphi = F.radians(lat2 - lat1)
-    dlmb = F.radians(lon2 - lon1)
-    a = F.pow(F.sin(dphi / 2), 2) + F.cos(phi1) * F.cos(phi2) * F.pow(F.sin(dlmb / 2), 2)
-    a = F.when(a > 1.0, F.lit(1.0)).otherwise(a)
-    return F.lit(2.0 * radius_km) * F.atan2(F.sqrt(a), F.sqrt(F.lit(1.0) - a))
+
+    def half_chord_squared(degrees: Column) -> Column:
+        return F.pow(F.sin(F.radians(degrees / 2)), 2)
+
+    share = half_chord_squared(lat2 - lat1) + half_chord_squared(lon2 - lon1) * F.cos(F.radians(lat1)) * F.cos(F.radians(lat2))
+    return 2.0 * radius_km * F.asin(F.sqrt(F.when(share > 1.0, 1.0).otherwise(share)))
 
 
 def round_half_even(c: Column | str, decimals: int) -> Column:

@@ -48,14 +48,6 @@ def _defects(spark: SparkSession, d: str) -> DataFrame:
     return scan_defects_optional(spark, table_path(d, "defects"))
 
 
-def _no_defects(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], schemas.DEFECTS)
-
-
-def _no_actuals(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], schemas.ROUTE_ACTUALS)
-
-
 def _inputs(d: str) -> reports.RouteReportInputs:
     return reports.RouteReportInputs(
         orders=table_path(d, "delivery_orders"),
@@ -207,8 +199,8 @@ def distance_variance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _measures(spark: SparkSession, d: str, gps: bool, defects: bool) -> DataFrame:
-    actuals = gps_ops.route_actuals(_gps(spark, d)) if gps else _no_actuals(spark)
-    defect_rows = _defects(spark, d) if defects else _no_defects(spark)
+    actuals = gps_ops.route_actuals(_gps(spark, d)) if gps else None
+    defect_rows = _defects(spark, d) if defects else None
     return kpi_ops.route_day_measures(_orders(spark, d), _routes(spark, d), actuals, defect_rows)
 
 

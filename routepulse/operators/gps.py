@@ -15,13 +15,11 @@ done in two levels:
 2. A window over the chunk summaries of each route (a few rows per route)
    supplies the bridge from one chunk's last fix to the next chunk's first.
 
-Chunk width is one hour by default. Routes with more than
-``hot_route_rows`` pings get a width sized to hold about
-``target_chunk_rows`` pings. Their widths reach the plan as a literal map
-(or, beyond ``max_literal_routes``, a size-checked broadcast); their number
-is at most ``total pings / hot_route_rows``. Detection is skipped when the
-whole input fits one task's input split. The result is exact for any width:
-chunking only decides where work is split.
+Chunk width is one hour. Pings are counted per route and hour, and an hour with
+more than ``target_chunk_rows`` of them is cut at quantiles of ``ts``; pings that
+crowd on one timestamp are cut at quantiles of ``seq``. One wrong clock or one
+stuck timestamp therefore never gathers a whole route in one chunk. The result is
+exact for any cuts: chunking only decides where work is split.
 """
 
 from __future__ import annotations
@@ -33,7 +31,7 @@ from pyspark.sql import functions as F
 
 from routepulse import config
 from routepulse.functions import haversine_km, hours_between
-from routepulse.runtime import DEFAULT_BROADCAST_ROWS, bounded_broadcast, input_bytes, max_partition_bytes
+from routepulse.runtime import checkpoint_root
 
 _CHUNK_KEYS = ("route_id", "_chunk_hi", "_chunk_lo")
 
@@ -43,17 +41,8 @@ class TraceChunking:
     """How route traces are split for the ordered scan."""
 
     width_seconds: int = 3600
-    hot_route_rows: int = 1_000_000
     target_chunk_rows: int = 200_000
     untimed_seq_span: int = 200_000
-    max_broadcast_routes: int = DEFAULT_BROADCAST_ROWS
-    # Up to this many hot routes are passed to the plan as a literal map;
-    # more are broadcast-joined (at most max_broadcast_routes) or shuffle-joined.
-    max_literal_routes: int = 10_000
-    # Skip hot-route detection when the whole input is at most one task's
-    # worth of file bytes: no group can then outgrow a task. None uses
-    # spark.sql.files.maxPartitionBytes; 0 always detects.
-    single_task_input_bytes: int | None = None
 
 
 DEFAULT_CHUNKING = TraceChunking()
@@ -73,67 +62,56 @@ def _routed(gps: DataFrame) -> DataFrame:
     return gps.where(F.col("route_id").isNotNull())
 
 
-def _hot_route_widths(pings: DataFrame, chunking: TraceChunking) -> Column | DataFrame | None:
-    """Chunk widths (microseconds) of routes with more pings than the hot threshold.
+_QUANTILES = 1000
 
-    None when no route is hot; a map expression route_id -> width when there
-    are few; otherwise a frame of widths to join (broadcast when within
-    ``max_broadcast_routes``).
+
+def _crowded_hours(pings: DataFrame, target: int) -> DataFrame | None:
+    """Where to cut each (route, hour) with more than ``target`` timed pings; None if there is none.
+
+    Checkpointed, so that every use of the cuts sees the same ones.
     """
-    limit = chunking.single_task_input_bytes
-    if limit is None:
-        limit = max_partition_bytes(pings.sparkSession)
-    if limit > 0:
-        size = input_bytes(pings)
-        if size is not None and size <= limit:
-            return None
-    stats = pings.groupBy("route_id").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.timestamp_diff("MICROSECOND", F.min("ts"), F.max("ts")).alias("_span"),
-    )
-    hot = stats.where(F.col("_n") > chunking.hot_route_rows).select(
-        F.col("route_id").alias("_hot_route_id"),
-        F.greatest(
-            F.lit(1.0),
-            F.floor(F.coalesce(F.col("_span"), F.lit(0)).cast("double") * chunking.target_chunk_rows / F.col("_n")),
+    checkpoint_root(pings.sparkSession)
+    hour = ["route_id", "_hour"]
+    timed = pings.where("_chunk_hi = 0")
+    counts = timed.groupBy(*hour).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > target)
+    shares = [k / _QUANTILES for k in range(1, _QUANTILES)]
+    cuts = (
+        timed.join(counts, hour)
+        .groupBy(*hour)
+        .agg(
+            F.first("_n").alias("_n"),
+            F.percentile_approx("_us", shares).alias("_ts"),
+            F.percentile_approx("seq", shares).alias("_seq"),
         )
-        .cast("bigint")
-        .alias("_width_us"),
+        .withColumn("_step", F.greatest(F.lit(1), F.floor(F.lit(_QUANTILES * target) / F.col("_n"))))
     )
-    rows = hot.limit(chunking.max_literal_routes + 1).collect()
-    if not rows:
-        return None
-    if len(rows) <= chunking.max_literal_routes:
-        pairs = []
-        for r in rows:
-            pairs += [F.lit(r["_hot_route_id"]), F.lit(int(r["_width_us"]))]
-        return F.create_map(*pairs)
-    fits, _ = bounded_broadcast(hot, chunking.max_broadcast_routes)
-    return fits
+
+    def every_step(name: str) -> Column:
+        return F.filter(name, lambda cut, k: (k + 1) % F.col("_step") == 0)
+
+    cuts = cuts.select(*hour, every_step("_ts").alias("_ts_cuts"), every_step("_seq").alias("_seq_cuts")).checkpoint()
+    return None if cuts.isEmpty() else cuts
 
 
 def with_trace_chunks(pings: DataFrame, chunking: TraceChunking = DEFAULT_CHUNKING) -> DataFrame:
     """Add ``_chunk_hi``/``_chunk_lo``: a per-route chunk key that never decreases along the trace."""
-    default_width = F.lit(int(chunking.width_seconds) * 1_000_000)
-    widths = _hot_route_widths(pings, chunking)
-    if widths is None:
-        chunked, width = pings, default_width
-    elif isinstance(widths, Column):
-        chunked, width = pings, F.coalesce(F.try_element_at(widths, F.col("route_id")), default_width)
-    else:
-        chunked = pings.join(widths, pings["route_id"] == widths["_hot_route_id"], "left")
-        width = F.coalesce(F.col("_width_us"), default_width)
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    ts_us = F.timestamp_diff("MICROSECOND", epoch, F.col("ts"))
     timed = F.col("ts").isNotNull()
-    return chunked.select(
-        *pings.columns,
-        F.when(timed, F.lit(0)).otherwise(F.lit(1)).alias("_chunk_hi"),
-        F.when(timed, F.floor(ts_us / width))
-        .otherwise(F.floor(F.col("seq") / F.lit(chunking.untimed_seq_span)))
-        .cast("bigint")
-        .alias("_chunk_lo"),
-    )
+    us = F.timestamp_diff("MICROSECOND", epoch, F.col("ts"))
+    hour = F.when(timed, F.floor(us / (chunking.width_seconds * 1_000_000))).otherwise(F.floor(F.col("seq") / chunking.untimed_seq_span))
+    keyed = pings.select(*pings.columns, F.when(timed, 0).otherwise(1).alias("_chunk_hi"), hour.cast("bigint").alias("_hour"), us.alias("_us"))
+    cuts = _crowded_hours(keyed, chunking.target_chunk_rows)
+    part, place = F.lit(0), F.lit(0)
+    if cuts is not None:
+        keyed = keyed.join(cuts.withColumn("_chunk_hi", F.lit(0)), ["route_id", "_chunk_hi", "_hour"], "left")
+        below = F.size(F.filter("_ts_cuts", lambda cut: cut < F.col("_us")))
+        upto = F.size(F.filter("_ts_cuts", lambda cut: cut <= F.col("_us")))
+        # Two cuts at one timestamp: it alone holds more than a chunk.
+        crowded = upto - below >= 2
+        part = F.when(F.col("_ts_cuts").isNull(), 0).when(crowded, 2 * below + 1).otherwise(2 * upto)
+        place = F.when(crowded, F.size(F.filter("_seq_cuts", lambda cut: cut <= F.col("seq")))).otherwise(0)
+    chunk = F.struct(F.col("_hour").alias("hour"), part.alias("part"), F.coalesce(place, F.lit(0)).alias("place"))
+    return keyed.select(*pings.columns, "_chunk_hi", chunk.alias("_chunk_lo"))
 
 
 def _chunked_fixes(gps: DataFrame, chunking: TraceChunking) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from routepulse import config, schemas
 from routepulse.functions import hours_between, round_half_even, sla_target_hours
 from routepulse.operators.orders import order_flags, with_defect_flag
-from routepulse.runtime import DEFAULT_BROADCAST_ROWS, with_global_position
+from routepulse.runtime import with_global_position
 
 KEY = list(schemas.SCOREBOARD_KEY)
 
@@ -31,14 +31,13 @@ class KpiSettings:
     default_sla_hours: float = config.DEFAULT_SLA_HOURS
     min_order_base: int = config.MIN_ORDER_BASE
     min_active_hours: float = config.MIN_ACTIVE_HOURS
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS
 
 
 DEFAULT_KPI_SETTINGS = KpiSettings()
 
 
-def _order_summaries(orders: DataFrame, defects: DataFrame, settings: KpiSettings) -> DataFrame:
-    flagged = order_flags(with_defect_flag(orders, defects, settings.broadcast_rows))
+def _order_summaries(orders: DataFrame, defects: DataFrame | None) -> DataFrame:
+    flagged = order_flags(orders.withColumn("defect_flag", F.lit(0)) if defects is None else with_defect_flag(orders, defects))
     return flagged.groupBy(*schemas.ROUTE_JOIN_KEYS).agg(
         F.count(F.lit(1)).alias("_orders"),
         F.sum("delivered_flag").cast("bigint").alias("_delivered"),
@@ -65,20 +64,26 @@ def _weighted_mean(value: Column, weight: Column) -> Column:
 def route_day_measures(
     orders: DataFrame,
     routes: DataFrame,
-    actuals: DataFrame,
-    defects: DataFrame,
+    actuals: DataFrame | None,
+    defects: DataFrame | None,
     settings: KpiSettings = DEFAULT_KPI_SETTINGS,
 ) -> DataFrame:
-    """Unrounded scoreboard measures per six-column key (nulls kept as keys)."""
-    summaries = _order_summaries(orders, defects, settings)
+    """Unrounded scoreboard measures per six-column key (nulls kept as keys).
+
+    Without actuals or defects (None) the measures that need them are empty, and no join is made for them.
+    """
+    summaries = _order_summaries(orders, defects)
     variants = _route_variants(routes)
     cond = None
     for key in schemas.ROUTE_JOIN_KEYS:
         term = summaries[key].eqNullSafe(variants[f"_r_{key}"])
         cond = term if cond is None else cond & term
     with_routes = summaries.join(variants, cond, "left")
-    a = actuals.select(*[F.col(c).alias(f"_a_{c}") for c in actuals.columns])
-    rows = with_routes.join(a, with_routes["route_id"] == a["_a_route_id"], "left")
+    if actuals is None:
+        rows = with_routes.select("*", *[F.lit(None).cast(f.dataType).alias(f"_a_{f.name}") for f in schemas.ROUTE_ACTUALS.fields])
+    else:
+        a = actuals.select(*[F.col(c).alias(f"_a_{c}") for c in actuals.columns])
+        rows = with_routes.join(a, with_routes["route_id"] == a["_a_route_id"], "left")
 
     copies = F.coalesce(F.col("_copies"), F.lit(1))
     weight = F.col("_orders") * copies
@@ -167,10 +172,7 @@ def daily_route_kpis(
 
 def route_day_counts(orders: DataFrame, routes: DataFrame) -> DataFrame:
     """Orders and deliveries per scoreboard key (repeated orders and route rows both count)."""
-    spark = orders.sparkSession
-    no_actuals = spark.createDataFrame([], schemas.ROUTE_ACTUALS)
-    no_defects = spark.createDataFrame([], schemas.DEFECTS)
-    return route_day_measures(orders, routes, no_actuals, no_defects).select(*KEY, "orders", "delivered")
+    return route_day_measures(orders, routes, None, None).select(*KEY, "orders", "delivered")
 
 
 def scoreboard_order() -> list[Column]:

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routepulse import schemas
-from routepulse.runtime import DEFAULT_BROADCAST_ROWS, bounded_broadcast
 
 ORDER_ID_COLUMNS = ("order_id", "updated_at")
 
@@ -39,16 +38,13 @@ def defective_orders(defects: DataFrame) -> DataFrame:
     return defects.select("order_id").distinct()
 
 
-def with_defect_flag(orders: DataFrame, defects: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def with_defect_flag(orders: DataFrame, defects: DataFrame) -> DataFrame:
     """Add ``defect_flag``: 1 when some defect report names the order (null-safe), else 0.
 
-    The distinct defective ids are broadcast when their count is within
-    ``broadcast_rows``, so the orders are flagged where they lie; otherwise
-    both sides are shuffled by order id. Rows never multiply because the
+    Whether the distinct defective ids are broadcast is left to Spark. Rows never multiply because the
     defect side is distinct.
     """
     marks = defective_orders(defects).select(F.col("order_id").alias("_defect_order_id"), F.lit(1).alias("_defect"))
-    marks, _ = bounded_broadcast(marks, broadcast_rows)
     joined = orders.join(marks, orders["order_id"].eqNullSafe(marks["_defect_order_id"]), "left")
     return joined.select(*orders.columns, F.coalesce(F.col("_defect"), F.lit(0)).alias("defect_flag"))
 

@@ -202,10 +202,14 @@ class ScoreboardStore:
         ``static_routes`` replaces the stored routes when routes are read as a
         table rather than received in batches. Returns the recomputed
         scoreboard rows (the changed keys), or None when the batch was
-        already committed.
+        already committed. Batches must come in ascending order of their
+        numbers; an earlier number than the last committed one is refused.
         """
-        if batch_id in self.commits():
+        committed = self.commits()
+        if batch_id in committed:
             return None
+        if committed and batch_id < max(committed):
+            raise ValueError(f"batch {batch_id} comes after batch {max(committed)}; give a late batch a new, higher number")
         # Every write of this attempt goes to its own folders; only the commit
         # marker, written last, makes them part of the store.
         attempt = uuid.uuid4().hex[:12]

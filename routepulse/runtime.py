@@ -1,4 +1,4 @@
-"""Session-level helpers: work folders, checked broadcasts and global row positions."""
+"""Session-level helpers: work folders and global row positions."""
 
 from __future__ import annotations
 
@@ -9,10 +9,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-# Largest number of rows a side may have to be broadcast by the operators that
-# decide it themselves; larger sides are joined with a shuffle instead.
-DEFAULT_BROADCAST_ROWS = 1_000_000
-
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
@@ -38,25 +34,6 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/routepulse/{name}-{uuid.uuid4().hex}"
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
-    """Mark ``df`` for broadcast only if its size is known to be small.
-
-    When ``df`` reads files whose total size is within
-    ``spark.sql.autoBroadcastJoinThreshold`` it is broadcast without running
-    anything (the rule Spark applies to file sources). Otherwise its rows are
-    counted, stopping as soon as ``max_rows`` is exceeded; beyond the bound
-    the plain frame is returned and Spark joins with a shuffle (adaptive
-    execution may still pick a broadcast from runtime sizes).
-    """
-    size = input_bytes(df)
-    if size is not None and size <= _broadcast_threshold_bytes(df.sparkSession):
-        return F.broadcast(df), True
-    n = df.limit(max_rows + 1).count()
-    if n <= max_rows:
-        return F.broadcast(df), True
-    return df, False
-
-
 def hadoop_path_exists(spark: SparkSession, path: str) -> bool:
     fs, hpath = _hadoop_fs(spark, path)
     return fs.exists(hpath)
@@ -116,34 +93,3 @@ def write_marker(spark: SparkSession, path: str) -> None:
 def is_directory(spark: SparkSession, path: str) -> bool:
     fs, hpath = _hadoop_fs(spark, path)
     return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
-
-
-def input_bytes(df: DataFrame) -> int | None:
-    """Total size of the files ``df`` reads, or None when it does not read files."""
-    files = df.inputFiles()
-    if not files:
-        return None
-    spark = df.sparkSession
-    total = 0
-    for f in files:
-        fs, hpath = _hadoop_fs(spark, f)
-        total += fs.getFileStatus(hpath).getLen()
-    return total
-
-
-def max_partition_bytes(spark: SparkSession) -> int:
-    """Bytes of file input one task reads (``spark.sql.files.maxPartitionBytes``)."""
-    return _parse_bytes(spark.conf.get("spark.sql.files.maxPartitionBytes", "128m"))
-
-
-def _broadcast_threshold_bytes(spark: SparkSession) -> int:
-    value = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10m")
-    return _parse_bytes(value)
-
-
-def _parse_bytes(value: str) -> int:
-    text = value.strip().lower().removesuffix("b")
-    units = {"k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
-    if text and text[-1] in units:
-        return int(float(text[:-1]) * units[text[-1]])
-    return int(text)

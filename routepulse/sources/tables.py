@@ -43,11 +43,13 @@ def _load_raw(spark: SparkSession, path: str, fmt: str, multiline: bool) -> Data
                 .option("inferSchema", False)
                 .option("escape", '"')
                 .option("multiLine", multiline)
+                .option("enforceSchema", False)
                 .option("ignoreLeadingWhiteSpace", False)
                 .option("ignoreTrailingWhiteSpace", False)
                 .csv(path)
             )
-        return spark.read.format(fmt).load(path)
+        # Files of one folder may differ in their columns; every column counts.
+        return spark.read.option("mergeSchema", True).format(fmt).load(path)
     except AnalysisException as exc:
         if exc.getCondition() == "PATH_NOT_FOUND":
             raise FileNotFoundError(f"input not found: {path}") from exc
@@ -88,13 +90,19 @@ def read_table(
     schema: T.StructType,
     fmt: str | None = None,
     multiline: bool = False,
+    optional: frozenset[str] = frozenset(),
 ) -> DataFrame:
     """Read ``path`` and return exactly the columns of ``schema``, typed and in order.
 
-    Raises ``FileNotFoundError`` when the path does not exist.
+    Raises ``FileNotFoundError`` when the path does not exist and ``ValueError``
+    when a column that is not ``optional`` is in none of its files. CSV files of
+    one folder must share a header; reading one with another header fails.
     """
     raw = _load_raw(spark, path, _detect_format(path, fmt), multiline)
     source_types = {f.name: f.dataType for f in raw.schema.fields}
+    missing = [f.name for f in schema.fields if f.name not in source_types and f.name not in optional]
+    if missing:
+        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
     columns = []
     for field in schema.fields:
         if field.name in source_types:
@@ -140,7 +148,8 @@ def scan_defects_optional(spark: SparkSession, path: str | None, fmt: str | None
 def scan_supplier_kpis(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
     """Monthly supplier KPIs. Rate columns are optional (absent ones read as
     null) and NaN rates read as null; required."""
-    return read_table(spark, path, schemas.SUPPLIER_KPIS, fmt)
+    rates = frozenset(f.name for f in schemas.SUPPLIER_KPIS.fields if f.name.endswith("_rate"))
+    return read_table(spark, path, schemas.SUPPLIER_KPIS, fmt, optional=rates)
 
 
 def supplier_rate_columns(spark: SparkSession, path: str, fmt: str | None = None) -> set[str]:

@@ -26,12 +26,15 @@ from collections.abc import Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from routepulse import schemas
 from routepulse.runtime import list_names, write_marker
 
 _PUBLISHED = "_published"
+# What the reader gives for a quoted empty field, to tell it from a missing one.
+_EMPTY = "\x00"
 
 _CSV_OPTIONS = {
     "header": "true",
@@ -58,7 +61,8 @@ def write_delimited(
 
     ``order_by`` may use columns that are not written (such as a position);
     they are dropped after sorting. ``header`` renames the written columns.
-    Returns the folder of the published run.
+    Returns the folder of the published run. Raises ``FileExistsError`` when
+    ``path`` itself holds plain report files, which a run could not replace.
     """
     out = df
     if single_file:
@@ -70,6 +74,9 @@ def write_delimited(
     out = out.select(*columns)
     if header is not None:
         out = out.toDF(*header)
+    plain = [name for name in list_names(df.sparkSession, path) if name.startswith("part-") or name.lower().endswith(".csv")]
+    if plain:
+        raise FileExistsError(f"{path} holds a report that was not published here ({plain[0]}); readers would go on seeing it")
     run = f"run-{datetime.now(timezone.utc).strftime('%Y%m%dT%H%M%S%f')}-{uuid.uuid4().hex[:8]}"
     target = f"{path.rstrip('/')}/{run}"
     writer = out.write.mode("errorifexists")
@@ -97,7 +104,7 @@ def read_delimited(
     """
     names = list(header) if header is not None else schema.fieldNames()
     reader = spark.read
-    for key, value in _CSV_OPTIONS.items():
+    for key, value in (_CSV_OPTIONS | {"emptyValue": _EMPTY}).items():
         reader = reader.option(key, value)
     text_schema = T.StructType([T.StructField(n, T.StringType(), True) for n in names])
     raw = reader.option("enforceSchema", "false").option("multiLine", "true").schema(text_schema).csv(
@@ -106,7 +113,7 @@ def read_delimited(
     typed = raw.toDF(*schema.fieldNames())
     return typed.select(
         *[
-            typed[f.name] if isinstance(f.dataType, T.StringType) else typed[f.name].try_cast(f.dataType).alias(f.name)
+            F.when(typed[f.name] == _EMPTY, "").otherwise(typed[f.name]).alias(f.name) if isinstance(f.dataType, T.StringType) else typed[f.name].try_cast(f.dataType).alias(f.name)
             for f in schema.fields
         ]
     )

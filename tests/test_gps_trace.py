@@ -28,10 +28,7 @@ from routepulse.operators.gps import (
 CHUNKINGS = {
     "default": TraceChunking(),
     "minute_chunks": TraceChunking(width_seconds=60, untimed_seq_span=2),
-    "forced_hot": TraceChunking(hot_route_rows=5, target_chunk_rows=3, untimed_seq_span=3, single_task_input_bytes=0),
-    "forced_hot_joined": TraceChunking(
-        hot_route_rows=5, target_chunk_rows=3, untimed_seq_span=3, single_task_input_bytes=0, max_literal_routes=0
-    ),
+    "forced_hot": TraceChunking(target_chunk_rows=3, untimed_seq_span=3),
 }
 
 
@@ -143,3 +140,14 @@ def test_trace_positions_are_dense_and_ordered(spark, rows, chunking):
         keys = [(p.ts is None, p.ts or far_future, p.seq) for p in pings]
         assert keys == sorted(keys), rid
     assert len(got) == sum(1 for r in rows if r[0] is not None)
+
+
+def test_no_chunk_outgrows_its_target(spark):
+    """One reset clock, or one timestamp for all pings, must not gather a route in one chunk (made-up pings)."""
+    start = "timestamp_ntz'2024-03-04 08:00:00'"
+    pings = spark.range(20_000).selectExpr("'R-1' route_id", f"{start} + make_dt_interval(0, 0, 0, id / 10) ts", "id seq")
+    reset = pings.withColumn("ts", F.expr("if(seq = 7, timestamp_ntz'1970-01-01 00:00:00', ts)"))
+    stuck = pings.withColumn("ts", F.expr(start))
+    for rows in (pings, reset, stuck):
+        chunks = with_trace_chunks(rows, TraceChunking(target_chunk_rows=500)).groupBy("route_id", "_chunk_hi", "_chunk_lo").count()
+        assert chunks.agg(F.max("count")).first()[0] <= 1000
