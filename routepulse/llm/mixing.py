@@ -74,8 +74,8 @@ def mixed_documents(
 
     Sources in code-point order (null last) get the weights in turn. Their targets are filled with blocks of
     `block_words` words: every source's documents form one stream in an order drawn from `seed`, and the
-    source's quota of blocks is read from it, starting over at its end. `quota` lists the blocks of each mix
-    shard; these add up to the source's share at every shard's end.
+    source's quota of blocks is read from it, starting over at its end. Every mix shard has a whole number of
+    blocks of each source, so the mix is right in each shard as well as in all.
 
     Returns the columns of `documents` in the struct `document`, with size, source_size, target, and
     `passes`: the words taken of the document in each pass over its source (at most one pass takes only its

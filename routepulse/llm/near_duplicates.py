@@ -184,7 +184,7 @@ def near_duplicates(
 
     Documents with equal shingle sets form a class, which its smallest doc_id represents; only classes are
     compared. Candidates come from the forest; links are confirmed on whole sets. First every class is
-    checked against its nearest smaller neighbour; what that does not join already is checked pair by pair,
+    checked against one candidate with a smaller id; what that does not join already is checked pair by pair,
     so a crowd of near copies costs about one check each.
 
     Returns doc_id, n_shingles, class_id, component_id (the smallest doc_id of the group) and kept (doc_id is
@@ -203,11 +203,11 @@ def near_duplicates(
     pairs = forest_neighbours(classes.select("class_id", "signature"), similarity, trees, reach).checkpoint()
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     texts = documents.select("doc_id", "text").join(ids, "doc_id", "left_semi").withColumnRenamed("doc_id", "class_id").dropDuplicates(["class_id"]).checkpoint()
-    nearest = pairs.groupBy("b").agg(F.max("a").alias("a")).select("a", "b")
-    links = confirmed(nearest, texts, shingle_words, similarity).checkpoint()
+    one_each = pairs.groupBy("b").agg(F.max("a").alias("a")).select("a", "b")
+    links = confirmed(one_each, texts, shingle_words, similarity).checkpoint()
     trunk = connected(links)
     # Of all other pairs, only those between groups can still change anything.
-    ends = pairs.join(nearest, ["a", "b"], "left_anti").select("a", "b", F.col("a").alias("from"), F.col("b").alias("to"))
+    ends = pairs.join(one_each, ["a", "b"], "left_anti").select("a", "b", F.col("a").alias("from"), F.col("b").alias("to"))
     open_pairs = _lifted(ends, trunk).where("a <> b").select(F.col("from").alias("a"), F.col("to").alias("b"))
     links = links.union(confirmed(open_pairs, texts, shingle_words, similarity)).checkpoint()
     groups = connected(links)
