@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from routepulse import config, schemas
 from routepulse.operators import alerts as alert_ops
+from routepulse.operators import audit, hotspots
 from routepulse.operators import gps as gps_ops
 from routepulse.operators import kpis as kpi_ops
 from routepulse.operators import orders as order_ops
@@ -126,9 +127,34 @@ def routes_without_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return order_ops.routes_without_orders(_routes(spark, tables_dir), _orders(spark, tables_dir))
 
 
+def current_delivery_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One current record per order; records without an order id are written beside them."""
+    out = new_work_dir(spark, "current-orders")
+    orders = _orders(spark, tables_dir)
+    order_ops.orders_without_id(orders).write.parquet(f"{out}/without_id")
+    order_ops.current_delivery_orders(orders).write.parquet(f"{out}/current")
+    return spark.read.schema(schemas.DELIVERY_ORDERS).parquet(f"{out}/current")
+
+
+def carrier_monthly_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return order_ops.carrier_monthly_kpis(_orders(spark, tables_dir), _defects(spark, tables_dir))
+
+
+def delivery_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return hotspots.delivery_hotspots(_orders(spark, tables_dir), _gps(spark, tables_dir), _defects(spark, tables_dir))
+
+
+def input_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit.input_audit(*reports.load_route_inputs(spark, _inputs(tables_dir)))
+
+
 # ---------------------------------------------------------------- GPS
 
 
+def idle_spells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return gps_ops.idle_spells(_gps(spark, tables_dir))
+
+
 def valid_gps_fixes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gps_ops.valid_gps_fixes(_gps(spark, tables_dir))
 

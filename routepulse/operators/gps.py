@@ -52,10 +52,14 @@ def trace_order() -> list:
     return [F.col("ts").asc_nulls_last(), F.col("seq").asc_nulls_last()]
 
 
+def has_position() -> Column:
+    """Whether a ping carries both coordinates (not null, not NaN)."""
+    return F.col("lat").isNotNull() & F.col("lon").isNotNull() & ~F.isnan("lat") & ~F.isnan("lon")
+
+
 def valid_gps_fixes(gps: DataFrame) -> DataFrame:
-    """Pings carrying both coordinates (not null, not NaN); nothing else is checked."""
-    ok = F.col("lat").isNotNull() & F.col("lon").isNotNull() & ~F.isnan("lat") & ~F.isnan("lon")
-    return gps.where(ok)
+    """Pings carrying both coordinates; nothing else is checked."""
+    return gps.where(has_position())
 
 
 def _routed(gps: DataFrame) -> DataFrame:
@@ -164,7 +168,7 @@ def _route_trace_summary(gps: DataFrame, chunking: TraceChunking, seconds_per_pi
     between consecutive chunks that hold valid fixes.
     """
     pings = with_trace_chunks(_routed(gps).select("route_id", "ts", "seq", "lat", "lon", "idle_flag", "engine_on"), chunking)
-    valid = F.col("lat").isNotNull() & F.col("lon").isNotNull() & ~F.isnan("lat") & ~F.isnan("lon")
+    valid = has_position()
     w = Window.partitionBy(*_CHUNK_KEYS).orderBy(*trace_order())
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     fix = F.when(valid, F.struct(F.col("lat").alias("lat"), F.col("lon").alias("lon")))
@@ -274,6 +278,48 @@ def ordered_gps_trace(gps: DataFrame, chunking: TraceChunking = DEFAULT_CHUNKING
     )
 
 
+def idle_spells(gps: DataFrame, chunking: TraceChunking = DEFAULT_CHUNKING, seconds_per_ping: int = config.SECONDS_PER_PING) -> DataFrame:
+    """Each longest unbroken run of idle pings on a route: when, where and how long.
+
+    A spell is known by how many other pings its route has before it. They are counted inside each chunk and
+    added up over the chunks, so the pieces of a spell that runs through several chunks find each other.
+    ``lat`` and ``lon`` come from the spell's first ping that has both.
+    """
+    pings = with_trace_chunks(_routed(gps).select("route_id", "ts", "seq", "lat", "lon", "idle_flag"), chunking)
+    idle = F.coalesce(F.col("idle_flag") == 1, F.lit(False))
+    w = Window.partitionBy(*_CHUNK_KEYS).orderBy(*trace_order())
+    so_far = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counted = pings.select(
+        *_CHUNK_KEYS, "ts", "seq", "lat", "lon",
+        idle.alias("_idle"), F.row_number().over(w).alias("_rn"), F.sum((~idle).cast("int")).over(so_far).alias("_breaks"),
+    )
+    # One row for every run of idle pings in a chunk, with the ping that ended the run before it.
+    runs = counted.groupBy(*_CHUNK_KEYS, "_breaks").agg(
+        F.sum(F.col("_idle").cast("bigint")).alias("_n"),
+        F.min(F.when(F.col("_idle"), F.col("ts"))).alias("_start"),
+        F.max(F.when(F.col("_idle"), F.col("ts"))).alias("_end"),
+        F.min_by("seq", F.when(F.col("_idle"), F.col("_rn"))).alias("_seq"),
+        F.min_by(F.struct("lat", "lon"), F.when(F.col("_idle") & has_position(), F.col("_rn"))).alias("_place"),
+    )
+    breaks = runs.groupBy(*_CHUNK_KEYS).agg(F.max("_breaks").alias("_all"))
+    earlier = Window.partitionBy("route_id").orderBy("_chunk_hi", "_chunk_lo").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = breaks.select(*_CHUNK_KEYS, F.coalesce(F.sum("_all").over(earlier), F.lit(0)).alias("_offset"))
+    place = F.struct("_chunk_hi", "_chunk_lo")
+    return (
+        runs.where("_n > 0")
+        .join(offsets, list(_CHUNK_KEYS))
+        .groupBy("route_id", (F.col("_offset") + F.col("_breaks")).alias("_spell"))
+        .agg(
+            F.min_by("_seq", place).alias("first_seq"),
+            F.min("_start").alias("started_at"),
+            F.max("_end").alias("ended_at"),
+            (F.sum("_n") * seconds_per_ping).cast("bigint").alias("idle_seconds"),
+            F.min_by("_place", F.when(F.col("_place").isNotNull(), place)).alias("_place"),
+        )
+        .select("route_id", "first_seq", "started_at", "ended_at", "idle_seconds", "_place.lat", "_place.lon")
+    )
+
+
 def actual_hours(gps: DataFrame) -> DataFrame:
     """Hours from first to last timed ping per route; null when no ping has a time."""
     times = route_time_summary(gps)
@@ -293,7 +339,9 @@ __all__ = [
     "TraceChunking",
     "actual_hours",
     "gps_segments",
+    "has_position",
     "idle_ratio",
+    "idle_spells",
     "ordered_gps_trace",
     "route_actuals",
     "route_path_km",

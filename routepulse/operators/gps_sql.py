@@ -122,3 +122,17 @@ SELECT r.route_id, r.planned_km, a.actual_km - r.planned_km AS dist_var_km
 FROM routes r LEFT JOIN route_actuals a ON r.route_id = a.route_id
 """
 )
+
+IDLE_SPELLS_SQL = """
+WITH trace AS (
+    SELECT *, row_number() OVER w AS place,
+           sum(CASE WHEN idle_flag = 1 THEN 0 ELSE 1 END) OVER (w ROWS UNBOUNDED PRECEDING) AS breaks
+    FROM gps_logs WHERE route_id IS NOT NULL
+    WINDOW w AS (PARTITION BY route_id ORDER BY ts ASC NULLS LAST, seq)
+)
+SELECT route_id, arg_min(seq, place) AS first_seq, min(ts) AS started_at, max(ts) AS ended_at,
+       60 * count(*) AS idle_seconds,
+       arg_min(lat, place) FILTER (lat IS NOT NULL AND lon IS NOT NULL AND NOT isnan(lat) AND NOT isnan(lon)) AS lat,
+       arg_min(lon, place) FILTER (lat IS NOT NULL AND lon IS NOT NULL AND NOT isnan(lat) AND NOT isnan(lon)) AS lon
+FROM trace WHERE idle_flag = 1 GROUP BY route_id, breaks
+"""

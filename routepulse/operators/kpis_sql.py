@@ -254,3 +254,66 @@ SELECT route_date, station_id, CAST(count(*) AS BIGINT) AS routes,
 FROM measures GROUP BY route_date, station_id
 """
 )
+
+CURRENT_DELIVERY_ORDERS_SQL = """
+SELECT DISTINCT * FROM delivery_orders o
+WHERE order_id IS NOT NULL
+  AND updated_at = (SELECT max(updated_at) FROM delivery_orders v WHERE v.order_id = o.order_id)
+"""
+
+CARRIER_MONTHLY_KPIS_SQL = """
+SELECT carrier_id AS supplier, CAST(date_trunc('month', promised_at) AS DATE) AS month,
+       count(*) FILTER (delivered_at <= promised_at) / greatest(1, count(delivered_at))::DOUBLE AS on_time_rate,
+       count(*) FILTER (EXISTS (SELECT 1 FROM defects d WHERE d.order_id IS NOT DISTINCT FROM o.order_id))
+           / count(*)::DOUBLE AS defect_rate
+FROM delivery_orders o
+WHERE carrier_id IS NOT NULL AND promised_at IS NOT NULL
+GROUP BY ALL
+"""
+
+DELIVERY_HOTSPOTS_SQL = """
+WITH fixes AS (
+    SELECT route_id, ts, arg_max(lat, seq) AS lat, arg_max(lon, seq) AS lon FROM gps_logs
+    WHERE lat IS NOT NULL AND lon IS NOT NULL AND NOT isnan(lat) AND NOT isnan(lon) AND ts IS NOT NULL
+    GROUP BY route_id, ts
+),
+flagged AS (
+    SELECT route_id, promised_at, delivered_at,
+           EXISTS (SELECT 1 FROM defects d WHERE d.order_id IS NOT DISTINCT FROM o.order_id) AS defective
+    FROM delivery_orders o WHERE delivered_at IS NOT NULL
+),
+placed AS (
+    SELECT o.*, f.ts >= o.delivered_at - INTERVAL 10 MINUTE AS near, f.lat, f.lon
+    FROM flagged o ASOF LEFT JOIN fixes f ON o.route_id = f.route_id AND o.delivered_at >= f.ts
+)
+SELECT CASE WHEN near THEN CAST(floor(100.0::DOUBLE * lat) AS BIGINT) END AS lat_cell,
+       CASE WHEN near THEN CAST(floor(100.0::DOUBLE * lon) AS BIGINT) END AS lon_cell,
+       count(*) AS deliveries, count(*) FILTER (delivered_at <= promised_at) AS on_time,
+       count(*) FILTER (defective) AS defective
+FROM placed GROUP BY 1, 2
+"""
+
+INPUT_AUDIT_SQL = (
+    """
+SELECT 'orders_repeated' AS check_name, count(order_id) - count(DISTINCT order_id) AS failed_rows, count(*) AS total_rows
+FROM delivery_orders
+UNION ALL SELECT 'orders_without_route', count(*) FILTER (NOT EXISTS (SELECT 1 FROM routes r WHERE """
+    + _ROUTE_MATCH
+    + """)), count(*) FROM delivery_orders o
+UNION ALL SELECT 'orders_without_promise', count(*) FILTER (delivered_at IS NOT NULL AND promised_at IS NULL), count(*)
+FROM delivery_orders
+UNION ALL SELECT 'routes_repeated',
+    count(*) - (SELECT count(*) FROM (SELECT DISTINCT route_id, station_id, region, carrier_id FROM routes)), count(*)
+FROM routes
+UNION ALL SELECT 'routes_unknown_type',
+    count(*) FILTER (route_type IS NULL OR route_type NOT IN ('Same-Day', 'Prime', 'Standard')), count(*) FROM routes
+UNION ALL SELECT 'defects_without_order',
+    count(*) FILTER (NOT EXISTS (SELECT 1 FROM delivery_orders o WHERE o.order_id = d.order_id)), count(*) FROM defects d
+UNION ALL SELECT 'pings_repeated', count(*) - count(DISTINCT seq), count(*) FROM gps_logs
+UNION ALL SELECT 'pings_without_route',
+    count(*) FILTER (NOT EXISTS (SELECT 1 FROM routes r WHERE r.route_id = g.route_id)), count(*) FROM gps_logs g
+UNION ALL SELECT 'pings_without_position', count(*) FILTER (lat IS NULL OR lon IS NULL OR isnan(lat) OR isnan(lon)), count(*)
+FROM gps_logs
+UNION ALL SELECT 'pings_without_time', count(*) FILTER (ts IS NULL), count(*) FROM gps_logs
+"""
+)

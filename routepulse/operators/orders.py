@@ -118,3 +118,37 @@ def routes_without_orders(routes: DataFrame, orders: DataFrame) -> DataFrame:
         cond = term if cond is None else cond & term
     cols = ("route_id", "route_date", "station_id", "region", "carrier_id", "route_type", "planned_km")
     return routes.join(o, cond, "left_anti").select(*cols).distinct()
+
+
+def current_delivery_orders(orders: DataFrame) -> DataFrame:
+    """The latest version of every order with an id, taken whole: a null in it withdraws the older value.
+
+    Rows equal in order id and update time are copies. The result does not depend on the order of rows, on
+    copies or on older versions, and is its own result. Copies are reduced on the map side.
+    """
+    rest = [c for c in schemas.DELIVERY_ORDERS.fieldNames() if c not in ORDER_ID_COLUMNS]
+    latest = F.max(F.struct("updated_at", *rest)).alias("version")
+    versions = orders.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(latest)
+    return versions.select("order_id", "version.*").select(*schemas.DELIVERY_ORDERS.fieldNames())
+
+
+def orders_without_id(orders: DataFrame) -> DataFrame:
+    """Order records that cannot be told apart as orders, unchanged and with repeats."""
+    return orders.where(F.col("order_id").isNull())
+
+
+def carrier_monthly_kpis(orders: DataFrame, defects: DataFrame) -> DataFrame:
+    """On-time and defect rates per carrier and month of promise, as fractions, in the form of the supplier KPIs.
+
+    Every order record counts, repeats included; those without a carrier or a promise belong to no month.
+    """
+    promised = orders.where("carrier_id is not null and promised_at is not null")
+    month = F.trunc(F.col("promised_at").cast("date"), "month")
+    return (
+        with_defect_flag(promised, defects)
+        .groupBy(F.col("carrier_id").alias("supplier"), month.alias("month"))
+        .agg(
+            (F.sum(on_time_flag()) / F.greatest(F.lit(1), F.sum(delivered_flag()))).alias("on_time_rate"),
+            (F.sum("defect_flag") / F.count("*")).alias("defect_rate"),
+        )
+    )

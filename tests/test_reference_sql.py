@@ -69,6 +69,11 @@ CASES = {
     "write_supplier_alerts": kpis_sql.SUPPLIER_ALERTS_SQL,
     "refresh_route_reports": kpis_sql.DAILY_ROUTE_KPIS_SQL,
     "supplier_alert_report": kpis_sql.SUPPLIER_ALERTS_SQL,
+    "current_delivery_orders": kpis_sql.CURRENT_DELIVERY_ORDERS_SQL,
+    "carrier_monthly_kpis": kpis_sql.CARRIER_MONTHLY_KPIS_SQL,
+    "delivery_hotspots": kpis_sql.DELIVERY_HOTSPOTS_SQL,
+    "input_audit": kpis_sql.INPUT_AUDIT_SQL,
+    "idle_spells": gps_sql.IDLE_SPELLS_SQL,
 }
 
 # The odd tables carry nulls, repeats and repeated keys; run the jobs whose
@@ -76,7 +81,7 @@ CASES = {
 ODD = {
     "scan_gps_logs_job", "defect_flag", "orders_with_routes", "unmatched_orders", "routes_without_orders",
     "gps_segments", "ordered_gps_trace", "route_actuals", "daily_route_kpis", "station_day_rollup", "route_alerts", "ordered_alerts",
-    "threshold_alerts",
+    "threshold_alerts", "current_delivery_orders", "carrier_monthly_kpis", "delivery_hotspots", "input_audit", "idle_spells",
 }
 
 
