@@ -9,18 +9,18 @@ session's checkpoint folder and return what was written, read back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routepulse import config, schemas
 from routepulse.operators import alerts as alert_ops
-from routepulse.operators import audit, hotspots
+from routepulse.operators import audit, history, hotspots
 from routepulse.operators import gps as gps_ops
 from routepulse.operators import kpis as kpi_ops
 from routepulse.operators import orders as order_ops
 from routepulse.operators import routes as route_ops
 from routepulse import streaming
-from routepulse.plans import incremental, reports
+from routepulse.plans import change_feed, incremental, reports
 from routepulse.runtime import new_work_dir
 from routepulse.sources import writers
 from routepulse.sources import (
@@ -425,3 +425,29 @@ def incremental_kpi_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     o, r, g, d = reports.load_route_inputs(spark, _inputs(tables_dir))
     store = incremental.replay_in_arrival_batches(spark, o, r, g, d, f"{work}/store")
     return store.scoreboard()
+
+
+# ---------------------------------------------------------------- history
+
+
+def _scoreboard_by_day(spark: SparkSession, tables_dir: str, route_arrival: Column) -> DataFrame:
+    orders, routes, gps, defects = reports.load_route_inputs(spark, _inputs(tables_dir))
+    return history.scoreboard_by_day(
+        orders.withColumn("arrived", F.to_date("updated_at")),
+        routes.withColumn("arrived", route_arrival.cast("date")),
+        gps.withColumn("arrived", F.to_date("received_at")),
+        defects.withColumn("arrived", F.to_date("created_at")),
+    )
+
+
+def scoreboard_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every change of the scoreboard by day; a planned route arrives on the day after its route date."""
+    feed = new_work_dir(spark, "scoreboard-changes")
+    states = _scoreboard_by_day(spark, tables_dir, F.date_add("route_date", 1))
+    change_feed.publish_changes(spark, history.scoreboard_changes(states), feed)
+    return change_feed.read_changes(spark, feed)
+
+
+def route_alert_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each breach of the daily refreshes first appeared and when it cleared; all planned routes are known from the start."""
+    return history.route_alert_history(_scoreboard_by_day(spark, tables_dir, F.lit(None)))

@@ -24,6 +24,7 @@ exact for any cuts: chunking only decides where work is split.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -156,20 +157,15 @@ def _chunk_links(fixes: DataFrame) -> DataFrame:
     )
 
 
-def _route_trace_summary(gps: DataFrame, chunking: TraceChunking, seconds_per_ping: int) -> DataFrame:
-    """Route actuals in one pass over the routed pings.
-
-    Every routed ping goes through the chunk window, valid or not: times and
-    flag sums need them all, distance only the valid fixes. Inside a chunk
-    the previous valid fix comes from a growing frame that skips invalid
-    pings; each chunk then reduces to counts, times, flag sums, inner length
-    and its first and last valid fix (picked by row number, numeric buffers
-    only), and a per-route window over these few rows adds the bridges
-    between consecutive chunks that hold valid fixes.
+def _chunk_summaries(pings: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Times, flag sums, inner length and first and last valid fix of each chunk, known by ``keys``.
+
+    Every ping goes through the chunk window, valid or not: times and flag sums need them all, distance only
+    the valid fixes. The previous valid fix comes from a growing frame that skips invalid pings; the first
+    and last fix are picked by row number, so the aggregate keeps numeric buffers only.
     """
-    pings = with_trace_chunks(_routed(gps).select("route_id", "ts", "seq", "lat", "lon", "idle_flag", "engine_on"), chunking)
     valid = has_position()
-    w = Window.partitionBy(*_CHUNK_KEYS).orderBy(*trace_order())
+    w = Window.partitionBy(*keys).orderBy(*trace_order())
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     fix = F.when(valid, F.struct(F.col("lat").alias("lat"), F.col("lon").alias("lon")))
     scanned = pings.withColumn("_valid", valid).select(
@@ -179,7 +175,7 @@ def _route_trace_summary(gps: DataFrame, chunking: TraceChunking, seconds_per_pi
     )
     inner = F.when(F.col("_valid"), haversine_km(F.col("_prev.lat"), F.col("_prev.lon"), F.col("lat"), F.col("lon")))
     valid_rank = F.when(F.col("_valid"), F.col("_rn"))
-    chunks = scanned.groupBy(*_CHUNK_KEYS).agg(
+    return scanned.groupBy(*keys).agg(
         F.min("ts").alias("_start"),
         F.max("ts").alias("_end"),
         F.sum("idle_flag").cast("bigint").alias("_idle"),
@@ -190,12 +186,16 @@ def _route_trace_summary(gps: DataFrame, chunking: TraceChunking, seconds_per_pi
         F.max_by("lat", valid_rank).alias("_last_lat"),
         F.max_by("lon", valid_rank).alias("_last_lon"),
     )
-    w2 = Window.partitionBy("route_id").orderBy("_chunk_hi", "_chunk_lo").rowsBetween(Window.unboundedPreceding, -1)
-    linked = chunks.withColumn("_entry_lat", F.last("_last_lat", ignorenulls=True).over(w2)).withColumn(
-        "_entry_lon", F.last("_last_lon", ignorenulls=True).over(w2)
+
+
+def _linked_chunks(chunks: DataFrame, keys: Sequence[str], seconds_per_ping: int) -> DataFrame:
+    """Actuals per ``keys`` from its chunks, with the bridges between consecutive chunks that hold valid fixes."""
+    before = Window.partitionBy(*keys).orderBy("_chunk_hi", "_chunk_lo").rowsBetween(Window.unboundedPreceding, -1)
+    linked = chunks.withColumn("_entry_lat", F.last("_last_lat", ignorenulls=True).over(before)).withColumn(
+        "_entry_lon", F.last("_last_lon", ignorenulls=True).over(before)
     )
     bridge = haversine_km(F.col("_entry_lat"), F.col("_entry_lon"), F.col("_first_lat"), F.col("_first_lon"))
-    return linked.groupBy("route_id").agg(
+    return linked.groupBy(*keys).agg(
         F.min("_start").alias("actual_start"),
         F.max("_end").alias("actual_end"),
         (F.coalesce(F.sum("_idle"), F.lit(0)) * seconds_per_ping).cast("bigint").alias("idle_seconds"),
@@ -204,6 +204,33 @@ def _route_trace_summary(gps: DataFrame, chunking: TraceChunking, seconds_per_pi
     )
 
 
+_TRACE_COLUMNS = ("route_id", "ts", "seq", "lat", "lon", "idle_flag", "engine_on")
+
+
+def _route_trace_summary(gps: DataFrame, chunking: TraceChunking, seconds_per_ping: int) -> DataFrame:
+    """Route actuals in one pass over the routed pings."""
+    pings = with_trace_chunks(_routed(gps).select(*_TRACE_COLUMNS), chunking)
+    return _linked_chunks(_chunk_summaries(pings, _CHUNK_KEYS), ["route_id"], seconds_per_ping)
+
+
+def route_actuals_by_day(
+    gps: DataFrame, chunking: TraceChunking = DEFAULT_CHUNKING, seconds_per_ping: int = config.SECONDS_PER_PING
+) -> DataFrame:
+    """Route actuals as they stood after each day (column ``arrived``) on which pings of the route arrived.
+
+    A late ping changes the path only inside its own chunk, so a chunk is summed up again only for the days
+    on which it received pings; a route's day then takes each chunk as it last stood.
+    """
+    pings = with_trace_chunks(_routed(gps).select(*_TRACE_COLUMNS, "arrived"), chunking)
+    days = pings.select(*_CHUNK_KEYS, F.col("arrived").alias("day")).distinct()
+    upto = pings.join(days, list(_CHUNK_KEYS)).where("arrived <= day").drop("arrived")
+    following = Window.partitionBy(*_CHUNK_KEYS).orderBy("day")
+    chunks = _chunk_summaries(upto, [*_CHUNK_KEYS, "day"]).withColumn("next_day", F.lead("day").over(following))
+    route_days = _routed(gps).select("route_id", "arrived").distinct()
+    standing = route_days.join(chunks, "route_id").where("day <= arrived and (next_day is null or arrived < next_day)")
+    return _linked_chunks(standing, ["route_id", "arrived"], seconds_per_ping)
+
+
 def gps_segments(gps: DataFrame, chunking: TraceChunking = DEFAULT_CHUNKING) -> DataFrame:
     """Each valid fix with the great-circle distance from the previous valid fix of its route.
 
@@ -344,6 +371,7 @@ __all__ = [
     "idle_spells",
     "ordered_gps_trace",
     "route_actuals",
+    "route_actuals_by_day",
     "route_path_km",
     "route_time_summary",
     "valid_gps_fixes",

@@ -11,7 +11,7 @@ Repeated route rows still multiply the counts, as a row-level join would.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -84,7 +84,14 @@ def route_day_measures(
     else:
         a = actuals.select(*[F.col(c).alias(f"_a_{c}") for c in actuals.columns])
         rows = with_routes.join(a, with_routes["route_id"] == a["_a_route_id"], "left")
+    return measures_of_matches(rows, settings)
 
+
+def measures_of_matches(rows: DataFrame, settings: KpiSettings = DEFAULT_KPI_SETTINGS, versions: Sequence[str] = ()) -> DataFrame:
+    """Measures per scoreboard key from order summaries matched with route variants (``_r_``) and actuals (``_a_``).
+
+    ``versions`` names columns that tell apart several states of the scoreboard; each is computed on its own.
+    """
     copies = F.coalesce(F.col("_copies"), F.lit(1))
     weight = F.col("_orders") * copies
     target = sla_target_hours(F.col("_r_route_type"), settings.sla_hours, settings.default_sla_hours)
@@ -93,6 +100,7 @@ def route_day_measures(
     distance = F.col("_a_actual_km") - F.col("_r_planned_km")
     idle = F.try_divide(F.col("_a_idle_seconds").cast("double"), F.col("_a_active_seconds"))
     prepared = rows.select(
+        *versions,
         F.col("_r_route_date").alias("route_date"),
         "station_id",
         "region",
@@ -109,7 +117,7 @@ def route_day_measures(
         distance.alias("_distance"),
         idle.alias("_idle"),
     )
-    grouped = prepared.groupBy(*KEY).agg(
+    grouped = prepared.groupBy(*versions, *KEY).agg(
         F.sum("_w").cast("bigint").alias("orders"),
         F.sum("_d").cast("bigint").alias("delivered"),
         F.sum("_ot").alias("_ot"),
@@ -123,6 +131,7 @@ def route_day_measures(
     base_orders = F.greatest(F.lit(settings.min_order_base), F.col("orders")).cast("double")
     base_delivered = F.greatest(F.lit(settings.min_order_base), F.col("delivered")).cast("double")
     return grouped.select(
+        *versions,
         *KEY,
         "orders",
         "delivered",
@@ -142,10 +151,11 @@ def route_day_measures(
     )
 
 
-def scoreboard_from_measures(measures: DataFrame) -> DataFrame:
+def scoreboard_from_measures(measures: DataFrame, versions: Sequence[str] = ()) -> DataFrame:
     """Scale ratios to percentages and round half to even: one decimal for
     on-time, first-attempt and idle; two for the rest."""
     return measures.select(
+        *versions,
         *KEY,
         "orders",
         "delivered",
