@@ -171,6 +171,16 @@ class ScoreboardStore:
             touched = touched.unionByName(p)
         return touched.distinct()
 
+    def _replanned(self, routes: DataFrame, batch_id: int, attempt: str, previous: tuple[int, str] | None) -> tuple[DataFrame, DataFrame]:
+        """A fixed copy of the routes table, and the route ids whose rows differ from the batch before."""
+        folder = f"{self.root}/static_routes"
+        routes.select(*schemas.ROUTES.fieldNames()).write.mode("errorifexists").parquet(f"{folder}/v={batch_id}.{attempt}")
+        now = self.spark.read.schema(schemas.ROUTES).parquet(f"{folder}/v={batch_id}.{attempt}")
+        before = self.spark.createDataFrame([], schemas.ROUTES)
+        if previous is not None and f"v={previous[0]}.{previous[1]}" in list_names(self.spark, folder):
+            before = self.spark.read.schema(schemas.ROUTES).parquet(f"{folder}/v={previous[0]}.{previous[1]}")
+        return now, now.exceptAll(before).union(before.exceptAll(now)).select("route_id")
+
     @staticmethod
     def _only(rows: DataFrame, touched: DataFrame | None) -> DataFrame:
         """Rows of the touched routes (all rows when everything is recomputed)."""
@@ -200,7 +210,8 @@ class ScoreboardStore:
         """Receive one batch of new rows and bring the stored tables up to date.
 
         ``static_routes`` replaces the stored routes when routes are read as a
-        table rather than received in batches. Returns the recomputed
+        table rather than received in batches; routes that changed there since
+        the last batch are recomputed too. Returns the recomputed
         scoreboard rows (the changed keys), or None when the batch was
         already committed. Batches must come in ascending order of their
         numbers; an earlier number than the last committed one is refused.
@@ -229,12 +240,18 @@ class ScoreboardStore:
         new = {name: self._batch_inputs(name, batch_id, attempt) for name in new}
 
         previous = self._version_before(batch_id)
+        replanned = None
+        if static_routes is not None:
+            static_routes, replanned = self._replanned(static_routes, batch_id, attempt, previous)
         if previous is None:
             # Nothing committed yet: every stored row is new, so recompute everything stored.
             touched, buckets = None, None
         else:
             # Checkpointed so the recomputation and the bucket list read one fixed copy.
-            touched = self._touched_routes(batch_id, attempt, new).checkpoint(eager=True)
+            touched = self._touched_routes(batch_id, attempt, new)
+            if replanned is not None:
+                touched = touched.union(replanned).distinct()
+            touched = touched.checkpoint(eager=True)
             bucket_rows = touched.select(route_bucket(F.col("route_id"), self.buckets).alias("b")).distinct().collect()
             buckets = sorted(r["b"] for r in bucket_rows)
 

@@ -156,3 +156,13 @@ def test_gps_ingest_is_exactly_once_across_restarts(spark, scratch):
     got = read_ingested_pings(spark, table)
     assert got.schema == schemas.GPS_LOGS
     assert _bag(got) == _bag(gps_df(spark, first + second))
+
+
+def test_changes_of_a_routes_table_reach_stored_rows(spark, scratch):
+    store = ScoreboardStore(spark, os.path.join(scratch, "store"), buckets=4, maintain=("daily_route_kpis",))
+    orders, pings = [order("O-1"), order("O-2", route_id="R-2")], [ping(seq=1), ping("R-2", seq=2)]
+    plans = [[route()], [route(), route("R-2")], [route(planned_km=70.0), route("R-2")], [route("R-2")]]
+    for batch_id, planned in enumerate(plans):
+        new = {"delivery_orders": orders_df(spark, orders), "gps_logs": gps_df(spark, pings)} if batch_id == 0 else {}
+        store.apply_batch(batch_id, static_routes=routes_df(spark, planned), defects=defects_df(spark, []), **new)
+        assert _bag(store.scoreboard()) == _bag(_full(spark, orders, planned, pings, []))
