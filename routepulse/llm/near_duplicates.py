@@ -6,15 +6,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routepulse.llm.ragged import mixed, slices, words_of
-from routepulse.runtime import checkpoint_root
+from routepulse.runtime import checkpoint_root, new_work_dir
 
 _SEEDS = np.random.default_rng(11).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
 #: Values of a signature that two documents must share before a tree looks at them.
 ROOT_DEPTH = 3
+#: Crowds are compared in blocks of about so many documents, and of so many shingles.
+BLOCK_ROWS, BLOCK_SHINGLES = 1024, 1_000_000
 
 
 def _sets(hashes: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
@@ -56,14 +58,15 @@ def signatures(documents: DataFrame, shingle_words: int, trees: int) -> DataFram
     return documents.select("doc_id", "text").mapInArrow(sign, "doc_id long, n_shingles long, fingerprint binary, signature binary")
 
 
-def forest_neighbours(classes: DataFrame, similarity: float, trees: int, reach: int) -> DataFrame:
-    """Candidate pairs (a, b), a < b, from sorted orders of the signatures.
+def forest_neighbours(classes: DataFrame, similarity: float, trees: int, reach: int) -> tuple[DataFrame, DataFrame]:
+    """Candidate pairs (a, b), a < b, from sorted orders of the signatures, and the crowds they do not cover.
 
     Tree t starts from values 3t to 3t + 2 of the signature and goes on with the values after them, one byte
     each. Its rows are sorted, so that rows with the longest common prefix stand together: where few
     documents agree, neighbours share the first three values only; in a crowded region they share many more.
     Every row is paired with the next `reach` rows of its tree that share at least the first three, unless
     the whole signatures already tell that the similarity is far too low (over 4.5 standard deviations).
+    More than `reach` rows that share the first three are a crowd: (crowd, class_id) has a row for each.
     """
     k = trees * ROOT_DEPTH
     least = similarity - 4.5 * (similarity * (1 - similarity) / k) ** 0.5
@@ -81,6 +84,12 @@ def forest_neighbours(classes: DataFrame, similarity: float, trees: int, reach:
                 flat = pa.FixedSizeBinaryArray.from_buffers(pa.binary(keys.shape[1]), len(batch), [None, pa.py_buffer(keys.tobytes())])
                 yield pa.RecordBatch.from_arrays([flat.cast(pa.binary()), batch["class_id"]], names=["order", "class_id"])
 
+    def crowds(keys: np.ndarray, new: int) -> list[bytes]:
+        """The beginnings that the last `new` rows share with the row `reach` before."""
+        at = np.arange(max(reach, len(keys) - new), len(keys))
+        at = at[(keys[at, :head] == keys[at - reach, :head]).all(axis=1)]
+        return sorted({keys[k, :head].tobytes() for k in at})
+
     def pairs(keys: np.ndarray, ids: np.ndarray, new: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Pairs of rows at most `reach` apart, the later one among the last `new`."""
         for step in range(1, reach + 1):
@@ -90,11 +99,14 @@ def forest_neighbours(classes: DataFrame, similarity: float, trees: int, reach:
             yield ids[at - step], ids[at]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Pairs inside a sorted partition; then its first and last rows, which may have neighbours outside."""
+        """Pairs and crowds inside a sorted partition; then its first and last rows, which may have neighbours outside."""
 
         def batch_of(a: np.ndarray, b: np.ndarray, order: list[bytes | None]) -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64()), pa.array(order, pa.binary())], names=["a", "b", "order"])
 
+        def crowd_batch(found: list[bytes]) -> pa.RecordBatch:
+            return batch_of(*np.full((2, len(found)), -1), found)
+
         keys, ids, first, last = None, np.zeros(0, dtype=np.int64), None, None
         for batch in batches:
             if not len(batch):
@@ -109,6 +121,7 @@ def forest_neighbours(classes: DataFrame, similarity: float, trees: int, reach:
             a, b = np.minimum(*found), np.maximum(*found)
             both = np.unique(np.stack([a, b], axis=1), axis=0)
             yield batch_of(both[:, 0], both[:, 1], [None] * len(both))
+            yield crowd_batch(crowds(keys, len(raw)))
             keys, ids = keys[-reach:], ids[-reach:]
             last = keys, ids
         if last is not None:
@@ -118,16 +131,29 @@ def forest_neighbours(classes: DataFrame, similarity: float, trees: int, reach:
     found = classes.mapInArrow(orders, "order binary, class_id long").repartitionByRange("order", "class_id")
     found = found.sortWithinPartitions("order", "class_id").mapInArrow(scan, "a long, b long, order binary").checkpoint()
     # At most 2 * reach rows per partition, so one task can look across all partition ends.
-    ends = found.where("order is not null").select("order", F.col("a").alias("class_id")).distinct().repartition(1)
+    ends = found.where(F.length("order") > head).select("order", F.col("a").alias("class_id")).distinct().repartition(1)
     across = ends.sortWithinPartitions("order", "class_id").mapInArrow(scan, "a long, b long, order binary")
-    return found.unionByName(across).where("order is null and a < b").select("a", "b").distinct()
+    found = found.unionByName(across).checkpoint()
+    crowded = found.where(F.length("order") == head).select(F.col("order").alias("crowd")).distinct()
+    width = 4 * ROOT_DEPTH
+    roots = [F.concat(F.lit(bytes([t])), F.substring("signature", t * width + 1, width)) for t in range(trees)]
+    members = classes.select("class_id", F.explode(F.array(*roots)).alias("crowd")).join(crowded, "crowd", "left_semi")
+    return found.where("order is null and a < b").select("a", "b").distinct(), members
 
 
 def _compressed(parents: DataFrame) -> DataFrame:
-    """Follow (node, parent), where parents are smaller, up to the root of every node."""
+    """Follow (node, parent), where parents are smaller, up to the root of every node.
+
+    Each step is written to a table: a checkpoint would keep the size that Spark expects of the join, which is
+    the square of the last one, and numbers of that kind soon take longer to multiply than the rows to join.
+    """
+    spark = parents.sparkSession
     while True:
         up = parents.alias("x").join(parents.alias("y"), F.col("x.parent") == F.col("y.node"), "left")
-        up = up.select("x.node", F.coalesce("y.parent", "x.parent").alias("parent"), F.col("y.parent").isNotNull().alias("moved")).checkpoint()
+        up = up.select("x.node", F.coalesce("y.parent", "x.parent").alias("parent"), F.col("y.parent").isNotNull().alias("moved"))
+        step = new_work_dir(spark, "groups")
+        up.write.parquet(step)
+        up = spark.read.schema(up.schema).parquet(step)
         parents = up.select("node", "parent")
         if up.where("moved").isEmpty():
             return parents
@@ -177,15 +203,127 @@ def confirmed(pairs: DataFrame, texts: DataFrame, shingle_words: int, similarity
     return pairs.select("a", "b").join(sides[0], "a").join(sides[1], "b").select("a", "b", "text_a", "text_b").mapInArrow(check, "a long, b long")
 
 
+def _spanning(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of a symmetric matrix of links, just enough to join the same rows; rows with many links come first."""
+    ways, left = [(np.zeros(0, dtype=np.int64),) * 2], linked.any(axis=1)
+    for start in np.argsort(-linked.sum(axis=1), kind="stable"):
+        edge = np.array([start]) if left[start] else np.zeros(0, dtype=np.int64)
+        left[edge] = False
+        while len(edge):
+            near = linked[edge] & left
+            new = np.flatnonzero(near.any(axis=0))
+            ways.append((edge[near[:, new].argmax(axis=0)], new))
+            left[new] = False
+            edge = new
+    return tuple(np.concatenate(x) for x in zip(*ways, strict=True))
+
+
+def _common(sets: list[np.ndarray], width: int = 4096) -> np.ndarray:
+    """How many values each two different sets share."""
+    flat, rows = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, column, times = np.unique(flat, return_inverse=True, return_counts=True)
+    # What only one set has is shared with none.
+    column, rows = (np.cumsum(times > 1) - 1)[column][times[column] > 1], rows[times[column] > 1]
+    order = np.argsort(column, kind="stable")
+    column, rows = column[order], rows[order]
+    same = np.zeros((len(sets), len(sets)), dtype=np.float32)
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, width):
+        a, b = np.searchsorted(column, [start, start + width])
+        has = np.zeros((len(sets), min(width, int(column[-1]) + 1 - start)), dtype=np.float32)
+        has[rows[a:b], column[a:b] - start] = 1
+        same += has @ has.T
+    return same
+
+
+def _compared(cells: DataFrame, texts: DataFrame, shingle_words: int, similarity: float) -> DataFrame:
+    """Links (crowd, a, b) that join what is similar inside each cell (crowd, i, j) but not yet in one group."""
+    percent = round(similarity * 100)
+
+    def compare(cell: pa.Table) -> pa.Table:
+        cell = cell.combine_chunks()
+        ids, groups = np.asarray(cell["class_id"]), np.asarray(cell["group"])
+        a = b = np.zeros(0, dtype=np.int64)
+        if (groups != groups[0]).any():
+            sets = [s for piece in slices(cell.to_batches()[0], "text", 500_000) for s in _sets(*words_of(piece["text"], fold_case=True).shingles(shingle_words))]
+            n, same = np.array([len(s) for s in sets], dtype=np.float64), _common(sets)
+            linked = 100.0 * same >= percent * (n[:, None] + n[None, :] - same)
+            a, b = _spanning(linked & (groups[:, None] != groups[None, :]))
+        return pa.table({"crowd": pa.array([cell["crowd"][0].as_py()] * len(a), pa.binary()), "a": ids[a], "b": ids[b]})
+
+    rows = cells.join(texts, "class_id").select("crowd", "i", "j", "class_id", "group", "text")
+    return rows.groupBy("crowd", "i", "j").applyInArrow(compare, "crowd binary, a long, b long")
+
+
+def joined_crowds(members: DataFrame, links: DataFrame, texts: DataFrame, shingle_words: int, similarity: float, block_rows: int) -> DataFrame:
+    """The groups (see `connected`) over `links` and all similar pairs inside crowds (crowd, class_id, n_shingles).
+
+    A crowd is cut into blocks, and each block is compared within itself. The documents with most links, such
+    as an original among its edited copies, are then compared with all blocks. What is still outside the
+    largest group of its crowd is at last compared with the whole crowd, so no similar pair is left out. Only
+    that last step grows with the square of a crowd, and only where many of its documents stay apart.
+    """
+
+    def apart(rows: DataFrame, groups: DataFrame) -> DataFrame:
+        """The rows of crowds that are not one group yet, with their group."""
+        named = rows.join(groups.select(F.col("node").alias("class_id"), F.col("parent").alias("group")), "class_id", "left")
+        named = named.withColumn("group", F.coalesce("group", "class_id")).checkpoint()
+        still = named.groupBy("crowd").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least < most")
+        return named.join(still.select("crowd"), "crowd", "left_semi")
+
+    def blocks(rows: str, shingles: str) -> Column:
+        return F.ceil(F.greatest(F.expr(rows) / block_rows, F.expr(shingles) / BLOCK_SHINGLES)).cast("int")
+
+    def block_of(n: str) -> Column:
+        return F.pmod(F.xxhash64("class_id"), F.col(n)).cast("int")
+
+    groups = connected(links)
+    rows = apart(members, groups)
+    cells = rows.join(rows.groupBy("crowd").agg(blocks("count(*)", "sum(n_shingles)").alias("blocks")), "crowd")
+    cells = cells.withColumn("i", block_of("blocks")).withColumn("j", F.col("i")).checkpoint()
+    if cells.isEmpty():
+        return groups
+    found = _compared(cells, texts, shingle_words, similarity).checkpoint()
+    links = links.select("a", "b").union(found.select("a", "b"))
+    groups = connected(links)
+    rows = apart(cells.where("blocks > 1").drop("group", "j"), groups).checkpoint()
+    if rows.isEmpty():
+        return groups
+
+    central = found.groupBy("crowd", "a").count().groupBy("crowd", F.pmod("a", F.lit(16))).agg(F.max_by("a", "count").alias("class_id"))
+    spread = rows.join(central.select("crowd", "class_id"), ["crowd", "class_id"], "left_semi")
+    spread = spread.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).where("other <> i")
+    cells = rows.select("crowd", "class_id", "group", "i").union(spread.select("crowd", "class_id", "group", "other"))
+    links = links.union(_compared(cells.withColumn("j", F.col("i")), texts, shingle_words, similarity).checkpoint().select("a", "b"))
+    groups = connected(links)
+    rows = apart(rows.select("crowd", "class_id", "n_shingles"), groups).checkpoint()
+    if rows.isEmpty():
+        return groups
+
+    sizes = rows.groupBy("crowd", "group").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("shingles"))
+    in_main = "max_by(shingles, struct(n, group))"
+    plan = sizes.groupBy("crowd").agg(
+        F.expr("max_by(group, struct(n, group))").alias("main"),
+        blocks("max(n)", in_main).alias("inner"),
+        blocks("sum(n) - max(n)", f"sum(shingles) - {in_main}").alias("outer"),
+    )
+    # Cell (i, j) holds the blocks i and j <= i; blocks from number `inner` on are outside the largest group.
+    block = F.when(F.col("group") == F.col("main"), block_of("inner")).otherwise(F.col("inner") + block_of("outer"))
+    partners = F.sequence(F.when(F.col("block") < F.col("inner"), F.col("inner")).otherwise(0), F.col("inner") + F.col("outer") - 1)
+    cells = rows.join(plan, "crowd").withColumn("block", block).withColumn("partner", F.explode(partners))
+    cells = cells.select("crowd", "class_id", "group", F.greatest("block", "partner").alias("i"), F.least("block", "partner").alias("j"))
+    return connected(links.union(_compared(cells, texts, shingle_words, similarity).checkpoint().select("a", "b")))
+
+
 def near_duplicates(
-    documents: DataFrame, shingle_words: int = 5, similarity: float = 0.8, trees: int = 12, reach: int = 8
+    documents: DataFrame, shingle_words: int = 5, similarity: float = 0.8, trees: int = 12, reach: int = 8, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
     """Group documents whose sets of word shingles are similar, directly or over others.
 
     Documents with equal shingle sets form a class, which its smallest doc_id represents; only classes are
     compared. Candidates come from the forest; links are confirmed on whole sets. First every class is
     checked against one candidate with a smaller id; what that does not join already is checked pair by pair,
-    so a crowd of near copies costs about one check each.
+    so a crowd of near copies costs about one check each. Crowds that are not one group by then are compared
+    as a whole (see `joined_crowds`).
 
     Returns doc_id, n_shingles, class_id, component_id (the smallest doc_id of the group) and kept (doc_id is
     component_id) for each row of `documents`. Words are compared with A-Z in lower case. A text with fewer
@@ -200,8 +338,9 @@ def near_duplicates(
         .agg(F.min("doc_id").alias("class_id"), F.min("signature").alias("signature"))
         .checkpoint()
     )
-    pairs = forest_neighbours(classes.select("class_id", "signature"), similarity, trees, reach).checkpoint()
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    pairs, members = forest_neighbours(classes.select("class_id", "signature"), similarity, trees, reach)
+    pairs, members = pairs.checkpoint(), members.join(classes.select("class_id", "n_shingles"), "class_id").checkpoint()
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).union(members.select("class_id")).distinct()
     texts = documents.select("doc_id", "text").join(ids, "doc_id", "left_semi").withColumnRenamed("doc_id", "class_id").dropDuplicates(["class_id"]).checkpoint()
     one_each = pairs.groupBy("b").agg(F.max("a").alias("a")).select("a", "b")
     links = confirmed(one_each, texts, shingle_words, similarity).checkpoint()
@@ -210,7 +349,7 @@ def near_duplicates(
     ends = pairs.join(one_each, ["a", "b"], "left_anti").select("a", "b", F.col("a").alias("from"), F.col("b").alias("to"))
     open_pairs = _lifted(ends, trunk).where("a <> b").select(F.col("from").alias("a"), F.col("to").alias("b"))
     links = links.union(confirmed(open_pairs, texts, shingle_words, similarity)).checkpoint()
-    groups = connected(links)
+    groups = joined_crowds(members, links, texts, shingle_words, similarity, block_rows)
     named = classes.join(groups, F.col("class_id") == F.col("node"), "left").select(
         "fingerprint", "n_shingles", "class_id", F.coalesce("parent", "class_id").alias("component_id")
     ).checkpoint()

@@ -198,11 +198,38 @@ def test_likelihoods(documents, nothing, model):
     assert text_likelihoods(nothing, held_out, model).count() == 0
 
 
-def test_near_duplicates_are_grouped(documents, nothing):
+def _shingle_sets(texts: dict[int, str | None], size: int) -> dict[int, set]:
     sets = {}
-    for k, text in TEXTS.items():
+    for k, text in texts.items():
         w = _words(text, lower=True)
-        sets[k] = {tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))} if w else set()
+        sets[k] = {tuple(w[i : i + size]) for i in range(max(1, len(w) - size + 1))} if w else set()
+    return sets
+
+
+@pytest.mark.parametrize("block_rows", [1024, 60])
+def test_copies_edited_independently_join_over_their_original(spark, block_rows):
+    rng = np.random.default_rng(8)
+
+    def edited(words: list[str], changes: int) -> list[str]:
+        out = list(words)
+        for at in rng.choice(len(out), changes, replace=False):
+            out[at] = f"edit{rng.integers(10**9)}"
+        return out
+
+    original = _prose(rng, 200)
+    variant = edited(original, 12)
+    texts = {500: original, 501: variant} | {k: edited(original, 4) for k in range(400)} | {k: edited(variant, 4) for k in range(600, 700)}
+    sets = _shingle_sets({k: " ".join(t) for k, t in texts.items()}, 3)
+    for k in texts:
+        centre = 500 if k <= 500 else 501
+        assert 100 * len(sets[k] & sets[centre]) >= 85 * len(sets[k] | sets[centre])
+    docs = spark.createDataFrame([(k, " ".join(t)) for k, t in texts.items()], "doc_id long, text string")
+    found = near_duplicates(docs, shingle_words=3, similarity=0.85, block_rows=block_rows).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == {k: 0 if k <= 500 else 501 for k in texts}
+
+
+def test_near_duplicates_are_grouped(documents, nothing):
+    sets = _shingle_sets(TEXTS, 5)
     group = {k: k for k in sets}
     for a in sets:
         for b in sets:
