@@ -122,9 +122,8 @@ def mixed_documents(
 def mixed_texts(documents: DataFrame, **how) -> DataFrame:
     """The mix itself: one row of `documents` for each pass that takes it (see `mixed_documents`).
 
-    A document that a quota's last block cuts keeps its first words as they stand.
+    Texts stay whole. The document in which a source's quota ends is taken if at least half of its words are
+    within the quota, and left otherwise, so a source misses its quota by half a document at most.
     """
     taken = mixed_documents(documents, **how).select("document", "size", F.explode("passes").alias("words"))
-    cut = F.array_join(F.slice(F.regexp_extract_all("document.text", F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), F.lit(0)), 1, F.col("words").cast("int")), "")
-    text = F.when(F.col("words") < F.col("size"), cut).otherwise(F.col("document.text"))
-    return taken.select(F.col("document").withField("text", text).alias("document")).select("document.*")
+    return taken.where(2 * F.col("words") >= F.col("size")).select("document.*")

@@ -102,8 +102,13 @@ def test_mix_meets_its_targets(documents, nothing):
         own = [r for r in rows if r["source"] == source]
         assert abs(sum(sum(r["passes"]) for r in own) - own[0]["target"]) <= 64
     texts = mixed_texts(documents).collect()
-    assert sum(len(_words(r["text"])) for r in texts) == sum(sum(r["passes"]) for r in rows)
-    assert all((TEXTS[r["doc_id"]] or "").startswith(r["text"]) for r in texts)
+    assert all(r["text"] == TEXTS[r["doc_id"]] for r in texts)
+    assert any(n < r["size"] for r in rows for n in r["passes"])
+    for source in {r["source"] for r in rows}:
+        own = [r for r in rows if r["source"] == source]
+        cut = [r["size"] for r in own if r["passes"] and r["passes"][-1] < r["size"]]
+        mixed = sum(len(_words(r["text"])) for r in texts if r["source"] == source)
+        assert len(cut) <= 1 and abs(mixed - sum(sum(r["passes"]) for r in own)) <= sum(cut) / 2
     assert mixed_texts(nothing).count() == 0
 
 
