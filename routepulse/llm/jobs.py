@@ -1,7 +1,7 @@
 """Ready-to-run corpus jobs over a folder of tables.
 
-Each takes a Spark session and a folder with `documents.parquet` (and `labels.parquet` or
-`benchmark.parquet` where the job needs them) and returns its result. Vocabulary files are read from the
+Each takes a Spark session and a folder with `documents.parquet` (and `labels.parquet`, `benchmark.parquet` or
+`embeddings.parquet` where the job needs them) and returns its result. Vocabulary files are read from the
 folder that TOKENIZER_DIR names.
 """
 
@@ -17,12 +17,14 @@ from routepulse.llm.contamination import contaminated
 from routepulse.llm.likelihood import text_likelihoods
 from routepulse.llm.mixing import mixed_documents
 from routepulse.llm.near_duplicates import near_duplicates
+from routepulse.llm.overlap_search import overlap_groups
 from routepulse.llm.passages import without_repeated_passages
 from routepulse.llm.quality import quality_report
 from routepulse.llm.secrets import findings, scan_new_content, spelled
 from routepulse.llm.sharding import balanced_shards, stored_bytes, text_checksum
 from routepulse.llm.token_counts import token_counts
 from routepulse.llm.toxicity import toxicity_scores
+from routepulse.llm.vector_codes import code_text, codebooks_checksum, vector_codes
 from routepulse.runtime import new_work_dir
 
 TOXIC_FROM = 0.3
@@ -108,3 +110,18 @@ def document_likelihood(spark: SparkSession, tables: str) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     """Groups of documents that share 85 percent of their three-word sequences."""
     return near_duplicates(_table(spark, tables, "documents"), shingle_words=3, similarity=0.85)
+
+
+def document_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """Every usable embedding as a code of four parts, with its error and the error of all embeddings with its label."""
+    vectors = _table(spark, tables, "embeddings").select("vec_id", F.col("embedding").alias("vector"), "label")
+    coded, books = vector_codes(vectors)
+    coded = coded.select("vec_id", "label", code_text(F.col("entry")).alias("code"), "error").checkpoint()
+    by_label = coded.groupBy(F.col("label").alias("same")).agg(F.sum("error").alias("label_error"))
+    joined = coded.join(by_label, F.col("label").eqNullSafe(F.col("same")), "left")
+    return joined.select("vec_id", "code", "error", "label_error", F.lit(codebooks_checksum(books)).alias("codebooks_sha256"))
+
+
+def document_overlaps(spark: SparkSession, tables: str) -> DataFrame:
+    """Groups of documents that share 80 percent of their five-word sequences, with no pair missed."""
+    return overlap_groups(_table(spark, tables, "documents")).select("doc_id", "n_shingles", "component_id", "class_id")
