@@ -9,7 +9,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from routepulse.llm.near_duplicates import connected
@@ -85,76 +85,105 @@ def overlapping(sets: list[np.ndarray], groups: np.ndarray, percent: int) -> lis
     return links
 
 
-def frequent_shingles(documents: DataFrame, shingle_words: int, sample_rows: int, least: int = 8) -> np.ndarray:
-    """Sorted hashes of shingles that `least` or more of about `sample_rows` documents have."""
-    parts = max(1, documents.count() // sample_rows)
+def _signed(documents: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Per document: size and fingerprint of its shingle set, and the set's beginning in the order of hashes.
 
-    def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for piece in slices(batch, "text"):
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(_shingle_sets(piece["text"], shingle_words)).view(np.int64))], names=["shingle"])
-
-    sample = documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(parts)) == 0).select("text").mapInArrow(hashes, "shingle long")
-    found = sample.groupBy("shingle").count().where(F.col("count") >= least).select("shingle").collect()
-    return np.sort(np.array([r["shingle"] for r in found], dtype=np.int64).view(np.uint64))
-
-
-def _signed(documents: DataFrame, shingle_words: int, percent: int, frequent: np.ndarray) -> DataFrame:
-    """Per document: size and fingerprint of its shingle set, and the beginning of the set in a fixed order.
-
-    The order is by hash, frequent shingles last. Two similar sets have a shingle in common that is among the
-    first n - T + 1 of both.
+    With `_margin` more shingles than a partner may lack, two similar sets share `_margin` of these beginnings.
     """
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in slices(batch, "text"):
                 sets = _shingle_sets(piece["text"], shingle_words)
-                heads = [np.concatenate([s[~often], s[often]])[: len(s) + percent * len(s) // -100 + 1] for s in sets for often in [find(s, frequent)[1]]]
+                heads = [s[: len(s) - -(-percent * len(s) // 100) + _margin(len(s))].tobytes() if len(s) else None for s in sets]
                 prints = [np.array([s.sum(dtype=np.uint64), mixed(s.copy()).sum(dtype=np.uint64)]).tobytes() if len(s) else None for s in sets]
                 yield pa.RecordBatch.from_arrays(
-                    [piece["doc_id"], pa.array([len(s) for s in sets], pa.int64()), pa.array(prints, pa.binary()), pa.array([h.tobytes() if len(h) else None for h in heads], pa.binary())],
+                    [piece["doc_id"], pa.array([len(s) for s in sets], pa.int64()), pa.array(prints, pa.binary()), pa.array(heads, pa.binary())],
                     names=["doc_id", "n_shingles", "fingerprint", "head"],
                 )
 
     return documents.select("doc_id", "text").mapInArrow(sign, "doc_id long, n_shingles long, fingerprint binary, head binary")
 
 
-def _regions(classes: DataFrame) -> DataFrame:
-    """(node, parent) for classes that have a shingle of their heads in common, directly or over others.
+def _margin(n: int) -> int:
+    return -(-n // 10)
+
 
-    The lists of all such shingles are sorted as one table, so a long list may run over many partitions; each
-    class is linked with the one before it in the list.
+def _in_lists(postings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """From rows (shingle, class_id), how many shingles each class shares (class_id, shared), and links (a, b).
+
+    The inverted lists are sorted as one table, so a long list may run over many partitions. Each class is
+    linked with the one before it in the list.
     """
 
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            heads = batch["head"].to_pylist()
-            shingles = np.frombuffer(b"".join(heads), dtype=np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(shingles), pa.array(np.repeat(np.asarray(batch["class_id"]), [len(h) // 8 for h in heads]))], names=["shingle", "class_id"])
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Links (a, b) and counts (a, n) inside a partition, then its first and last row, whose lists may go on outside."""
 
-    def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Links inside a partition, then its first and last row, whose lists may go on outside."""
-        before, first = (np.zeros(0, dtype=np.int64),) * 2, None
+        def rows(a: np.ndarray, b: np.ndarray | None = None, n: np.ndarray | None = None, shingle: np.ndarray | None = None) -> pa.RecordBatch:
+            columns = [pa.nulls(len(a), pa.int64()) if c is None else pa.array(c, pa.int64()) for c in (a, b, n, shingle)]
+            return pa.RecordBatch.from_arrays(columns, names=["a", "b", "n", "shingle"])
+
+        kept, first, alone = (np.zeros(0, dtype=np.int64),) * 2, None, True
         for batch in batches:
             if not len(batch):
                 continue
-            shingles, ids = (np.concatenate([x, np.asarray(batch[c])]) for x, c in zip(before, ("shingle", "class_id"), strict=True))
+            old = len(kept[0])
+            shingles, ids = (np.concatenate([x, np.asarray(batch[c])]) for x, c in zip(kept, ("shingle", "class_id"), strict=True))
             same = shingles[1:] == shingles[:-1]
             pairs = np.unique(np.stack([ids[:-1][same], ids[1:][same]], axis=1), axis=0)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1]), pa.nulls(len(pairs), pa.int64())], names=["a", "b", "shingle"])
-            first = first or (shingles[0], ids[0])
-            before = shingles[-1:], ids[-1:]
+            yield rows(pairs[:, 0], pairs[:, 1])
+            shared = np.append(same, False) | np.append(False, same)
+            # The row kept from before counts now only if it was alone until now.
+            shared[:old] &= alone
+            found, n = np.unique(ids[shared], return_counts=True)
+            yield rows(found, n=n)
+            first = first or (ids[0], shingles[0], not (len(same) and same[0]))
+            kept, alone = (shingles[-1:], ids[-1:]), not (same[-1] if len(same) else False)
         if first:
-            shingles, ids = np.array([first, np.ravel(before)]).T
-            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(ids), pa.array(shingles)], names=["a", "b", "shingle"])
+            ends = np.array([first, (kept[1][0], kept[0][0], alone)][: 2 if kept[0][0] != first[1] or kept[1][0] != first[0] else 1])
+            yield rows(ends[:, 0], n=ends[:, 2], shingle=ends[:, 1])
+
+    sorted_lists = postings.repartitionByRange("shingle", "class_id").sortWithinPartitions("shingle", "class_id")
+    found = sorted_lists.mapInArrow(scan, "a long, b long, n long, shingle long").checkpoint()
+    # Two rows per partition at most; n is 1 for a class that is alone with its shingle there.
+    ends = found.where("shingle is not null").select("a", "shingle", F.col("n").alias("alone"))
+    across = ends.join(ends.groupBy("shingle").agg(F.max("a").alias("b"), F.count("*").alias("times")).where("times > 1"), "shingle")
+    counts = found.where("n is not null and shingle is null").select("a", "n").union(across.select("a", "alone"))
+    links = found.where("b is not null").select("a", "b").union(across.where("a < b").select("a", "b"))
+    return counts.groupBy(F.col("a").alias("class_id")).agg(F.sum("n").alias("shared")), links.distinct()
+
+
+def _unpacked(classes: DataFrame) -> DataFrame:
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            heads = batch["head"].to_pylist()
+            ids = np.repeat(np.asarray(batch["class_id"]), [len(h) // 8 for h in heads])
+            yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(b"".join(heads), dtype=np.int64)), pa.array(ids)], names=["shingle", "class_id"])
+
+    return classes.select("class_id", "head").mapInArrow(unpack, "shingle long, class_id long")
+
+
+def _regions(texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """(node, parent) for texts that share one of their rarest shingles, directly or over others.
+
+    In the order of frequency, two similar sets share a shingle among the first n - T + 1 of both. Shingles
+    that only one text has come first and link nothing, so a text with many of its own is in no region.
+    """
+
+    def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece in slices(batch, "text"):
+                sets = _shingle_sets(piece["text"], shingle_words)
+                n = [len(s) for s in sets]
+                least = np.repeat([-(-percent * k // 100) for k in n], n)
+                columns = [np.concatenate(sets).view(np.int64), np.repeat(np.asarray(piece["class_id"]), n), least.astype(np.int32)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["shingle", "class_id", "least"])
 
-    lists = classes.select("class_id", "head").mapInArrow(unpack, "shingle long, class_id long").repartitionByRange("shingle", "class_id")
-    links = lists.sortWithinPartitions("shingle", "class_id").mapInArrow(neighbours, "a long, b long, shingle long").distinct().checkpoint()
-    # Two rows per partition at most.
-    ends = links.where("shingle is not null")
-    across = ends.select("a", "shingle").join(ends.groupBy("shingle").agg(F.max("b").alias("b")), "shingle").where("a < b")
-    return connected(links.where("shingle is null").select("a", "b").union(across.select("a", "b")).checkpoint())
+    lists = texts.select("class_id", "text").mapInArrow(hashes, "shingle long, class_id long, least int")
+    several = lists.groupBy("shingle").agg(F.count("*").alias("times")).where("times > 1")
+    own = Window.partitionBy("class_id")
+    held = lists.join(several, "shingle").select("*", F.count("*").over(own).alias("held"), F.row_number().over(own.orderBy("times", "shingle")).alias("place"))
+    return connected(_in_lists(held.where("place <= held - least + 1").select("shingle", "class_id"))[1].checkpoint())
 
 
 def _searched(cells: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
@@ -225,13 +254,12 @@ def _joined(members: DataFrame, texts: DataFrame, shingle_words: int, percent: i
     return connected(found.union(_searched(placed.withColumn("cell", pair), texts, shingle_words, percent)).select("a", "b"))
 
 
-def overlap_groups(documents: DataFrame, shingle_words: int = 5, similarity: float = 0.8, sample_rows: int = 10_000, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def overlap_groups(documents: DataFrame, shingle_words: int = 5, similarity: float = 0.8, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Group documents that share shingles by a Jaccard similarity of at least `similarity`; no pair is missed.
 
-    Documents with equal shingle sets form a class, which its smallest doc_id represents. Classes that share one
-    of their rarest shingles form regions, which hold all similar pairs; these are found by T-occurrence search
-    (see `overlapping`). Which shingles are frequent is told from about `sample_rows` documents; the result
-    does not depend on it.
+    Documents with equal shingle sets form a class, which its smallest doc_id represents. Classes that share too
+    few shingles with all others together are set aside. The rest is parted into regions by rare shingles, and
+    a region holds all similar pairs of its classes; they are found by T-occurrence search (see `overlapping`).
 
     Returns doc_id, n_shingles, class_id and component_id (the smallest doc_id reachable over similar pairs) for
     each row of `documents`. Words are compared with A-Z in lower case. A text with fewer words than a shingle
@@ -240,14 +268,16 @@ def overlap_groups(documents: DataFrame, shingle_words: int = 5, similarity: flo
     """
     checkpoint_root(documents.sparkSession)
     percent = round(similarity * 100)
-    frequent = frequent_shingles(documents, shingle_words, sample_rows)
-    signed = _signed(documents, shingle_words, percent, frequent).checkpoint()
-    classes = signed.where("n_shingles > 0").groupBy("fingerprint", "n_shingles").agg(F.min("doc_id").alias("class_id"), F.min("head").alias("head")).checkpoint()
-    members = classes.join(_regions(classes).toDF("class_id", "region"), "class_id", "left")
-    members = members.select("class_id", "n_shingles", F.coalesce("region", "class_id").alias("region"))
-    several = members.groupBy("region").count().where("count > 1").select("region")
-    members = members.join(several, "region", "left_semi").checkpoint()
-    texts = documents.select(F.col("doc_id").alias("class_id"), "text").join(members.select("class_id"), "class_id", "left_semi").dropDuplicates(["class_id"]).checkpoint()
+    signed = _signed(documents, shingle_words, percent).checkpoint()
+    classes = signed.where("n_shingles > 0").groupBy("fingerprint", "n_shingles").agg(F.min("doc_id").alias("class_id")).checkpoint()
+    heads = signed.select(F.col("doc_id").alias("class_id"), "head").join(classes.select("class_id"), "class_id", "left_semi")
+    # A partner has `percent` of the shingles at least, so its margin may be smaller by as much.
+    margin = F.ceil(F.ceil(F.col("n_shingles") * percent / 100) / 10)
+    able = _in_lists(_unpacked(heads.where("head is not null")))[0].join(classes, "class_id").where(F.col("shared") >= margin).select("class_id")
+    texts = documents.select(F.col("doc_id").alias("class_id"), "text").join(able, "class_id", "left_semi").dropDuplicates(["class_id"]).checkpoint()
+    regions = _regions(texts, shingle_words, percent).toDF("class_id", "region").checkpoint()
+    regions = regions.union(regions.select("region", "region").distinct())
+    members = classes.select("class_id", "n_shingles").join(regions, "class_id").checkpoint()
     groups = _joined(members, texts, shingle_words, percent, block_rows)
     named = classes.join(groups.toDF("class_id", "component_id"), "class_id", "left").select("fingerprint", "n_shingles", "class_id", F.coalesce("component_id", "class_id").alias("component_id"))
     return (

@@ -64,7 +64,7 @@ def test_groups_equal_a_comparison_of_all_pairs(spark, block_rows):
         w = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
         sets[k] = {tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))} if w else set()
     documents = spark.createDataFrame([(k, t, "extra", 1) for k, t in texts.items()], SCHEMA).repartition(6)
-    found = overlap_groups(documents, block_rows=block_rows, sample_rows=100).collect()
+    found = overlap_groups(documents, block_rows=block_rows).collect()
     assert len(found) == len(texts) and all(r["n_shingles"] == len(sets[r["doc_id"]]) for r in found)
     assert {r["doc_id"]: r["component_id"] for r in found} == _groups(sets, 80)
 
