@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from routepulse.llm.near_duplicates import connected
 from routepulse.llm.ragged import find, mixed, slices, words_of
-from routepulse.runtime import checkpoint_root
+from routepulse.runtime import checkpoint_root, new_work_dir
 
 #: An index holds about so many documents, and about so many shingles.
 BLOCK_ROWS, BLOCK_SHINGLES = 2000, 1_500_000
@@ -85,6 +85,13 @@ def overlapping(sets: list[np.ndarray], groups: np.ndarray, percent: int) -> lis
     return links
 
 
+def _written(rows: DataFrame) -> DataFrame:
+    """The rows, from a table of their own, whose size Spark knows when it chooses how to join them."""
+    out = new_work_dir(rows.sparkSession, "overlaps")
+    rows.write.parquet(out)
+    return rows.sparkSession.read.schema(rows.schema).parquet(out)
+
+
 def _signed(documents: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """Per document: size and fingerprint of its shingle set, and the set's beginning in the order of hashes.
 
@@ -269,12 +276,12 @@ def overlap_groups(documents: DataFrame, shingle_words: int = 5, similarity: flo
     checkpoint_root(documents.sparkSession)
     percent = round(similarity * 100)
     signed = _signed(documents, shingle_words, percent).checkpoint()
-    classes = signed.where("n_shingles > 0").groupBy("fingerprint", "n_shingles").agg(F.min("doc_id").alias("class_id")).checkpoint()
+    classes = _written(signed.where("n_shingles > 0").groupBy("fingerprint", "n_shingles").agg(F.min("doc_id").alias("class_id")))
     heads = signed.select(F.col("doc_id").alias("class_id"), "head").join(classes.select("class_id"), "class_id", "left_semi")
     # A partner has `percent` of the shingles at least, so its margin may be smaller by as much.
     margin = F.ceil(F.ceil(F.col("n_shingles") * percent / 100) / 10)
     able = _in_lists(_unpacked(heads.where("head is not null")))[0].join(classes, "class_id").where(F.col("shared") >= margin).select("class_id")
-    texts = documents.select(F.col("doc_id").alias("class_id"), "text").join(able, "class_id", "left_semi").dropDuplicates(["class_id"]).checkpoint()
+    texts = documents.select(F.col("doc_id").alias("class_id"), "text").join(_written(able), "class_id", "left_semi").dropDuplicates(["class_id"]).checkpoint()
     regions = _regions(texts, shingle_words, percent).toDF("class_id", "region").checkpoint()
     regions = regions.union(regions.select("region", "region").distinct())
     members = classes.select("class_id", "n_shingles").join(regions, "class_id").checkpoint()
