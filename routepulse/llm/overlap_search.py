@@ -17,7 +17,7 @@ from routepulse.llm.ragged import find, mixed, slices, words_of
 from routepulse.runtime import checkpoint_root, new_work_dir
 
 #: An index holds about so many documents, and about so many shingles.
-BLOCK_ROWS, BLOCK_SHINGLES = 2000, 1_500_000
+BLOCK_ROWS, BLOCK_SHINGLES = 1000, 1_500_000
 #: How much more a list of twice the length costs when it is merged instead of probed.
 _MERGE_COST = 0.01
 #: Documents of a region, those with most links, that are searched for in all of its blocks.
@@ -136,6 +136,9 @@ def _in_lists(postings: DataFrame) -> tuple[DataFrame, DataFrame]:
                 continue
             old = len(kept[0])
             shingles, ids = (np.concatenate([x, np.asarray(batch[c])]) for x, c in zip(kept, ("shingle", "class_id"), strict=True))
+            # Copies of a document give the same row.
+            new = np.append(True, (shingles[1:] != shingles[:-1]) | (ids[1:] != ids[:-1]))
+            shingles, ids = shingles[new], ids[new]
             same = shingles[1:] == shingles[:-1]
             pairs = np.unique(np.stack([ids[:-1][same], ids[1:][same]], axis=1), axis=0)
             yield rows(pairs[:, 0], pairs[:, 1])
@@ -160,14 +163,16 @@ def _in_lists(postings: DataFrame) -> tuple[DataFrame, DataFrame]:
     return counts.groupBy(F.col("a").alias("class_id")).agg(F.sum("n").alias("shared")), links.distinct()
 
 
-def _unpacked(classes: DataFrame) -> DataFrame:
+def _unpacked(signed: DataFrame) -> DataFrame:
+    """The shingles of the heads; classes are told by a hash of their fingerprint here."""
+
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            heads = batch["head"].to_pylist()
-            ids = np.repeat(np.asarray(batch["class_id"]), [len(h) // 8 for h in heads])
-            yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(b"".join(heads), dtype=np.int64)), pa.array(ids)], names=["shingle", "class_id"])
+            heads = dict(zip(batch["class_id"].to_pylist(), batch["head"].to_pylist(), strict=True))
+            ids = np.repeat(np.array(list(heads), dtype=np.int64), [len(h) // 8 for h in heads.values()])
+            yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(b"".join(heads.values()), dtype=np.int64)), pa.array(ids)], names=["shingle", "class_id"])
 
-    return classes.select("class_id", "head").mapInArrow(unpack, "shingle long, class_id long")
+    return signed.select(F.xxhash64("fingerprint").alias("class_id"), "head").mapInArrow(unpack, "shingle long, class_id long")
 
 
 def _regions(texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
@@ -277,10 +282,10 @@ def overlap_groups(documents: DataFrame, shingle_words: int = 5, similarity: flo
     percent = round(similarity * 100)
     signed = _signed(documents, shingle_words, percent).checkpoint()
     classes = _written(signed.where("n_shingles > 0").groupBy("fingerprint", "n_shingles").agg(F.min("doc_id").alias("class_id")))
-    heads = signed.select(F.col("doc_id").alias("class_id"), "head").join(classes.select("class_id"), "class_id", "left_semi")
     # A partner has `percent` of the shingles at least, so its margin may be smaller by as much.
     margin = F.ceil(F.ceil(F.col("n_shingles") * percent / 100) / 10)
-    able = _in_lists(_unpacked(heads.where("head is not null")))[0].join(classes, "class_id").where(F.col("shared") >= margin).select("class_id")
+    shared = _in_lists(_unpacked(signed.where("head is not null")))[0].withColumnRenamed("class_id", "key")
+    able = classes.join(shared, F.xxhash64("fingerprint") == F.col("key")).where(F.col("shared") >= margin).select("class_id")
     texts = documents.select(F.col("doc_id").alias("class_id"), "text").join(_written(able), "class_id", "left_semi").dropDuplicates(["class_id"]).checkpoint()
     regions = _regions(texts, shingle_words, percent).toDF("class_id", "region").checkpoint()
     regions = regions.union(regions.select("region", "region").distinct())

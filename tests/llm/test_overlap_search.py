@@ -57,7 +57,7 @@ def _texts() -> dict[int, str | None]:
     return texts | {600: texts[3], 601: texts[3], 602: " ".join(prose(30_000))} | {603: f"{' '.join(prose(900))} more"}
 
 
-@pytest.mark.parametrize("block_rows", [2000, 40])
+@pytest.mark.parametrize("block_rows", [1000, 40])
 def test_groups_equal_a_comparison_of_all_pairs(spark, block_rows):
     texts, sets = _texts(), {}
     for k, text in texts.items():
