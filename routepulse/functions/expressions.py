@@ -29,15 +29,12 @@ def haversine_km(
 ) -> Column:
     """Great-circle distance in kilometres between two points given in degrees.
 
-    The share of the half great circle is at most 1; rounding can lift it above near antipodes, so it is
-    cut there. The cut is a ``when`` because ``least`` would turn a missing distance into a full one.
+    ``a`` is cut at 1 with a ``when``, because ``least`` would turn a missing distance into a full one.
     """
-
-    def half_chord_squared(degrees: Column) -> Column:
-        return F.pow(F.sin(F.radians(degrees / 2)), 2)
-
-    share = half_chord_squared(lat2 - lat1) + half_chord_squared(lon2 - lon1) * F.cos(F.radians(lat1)) * F.cos(F.radians(lat2))
-    return 2.0 * radius_km * F.asin(F.sqrt(F.when(share > 1.0, 1.0).otherwise(share)))
+    phi1, phi2 = F.radians(lat1), F.radians(lat2)
+    a = F.pow(F.sin((phi2 - phi1) / 2), 2) + F.cos(phi1) * F.cos(phi2) * F.pow(F.sin(F.radians(lon2 - lon1) / 2), 2)
+    a = F.when(a > 1.0, 1.0).otherwise(a)
+    return 2 * radius_km * F.atan2(F.sqrt(a), F.sqrt(1 - a))
 
 
 def round_half_even(c: Column | str, decimals: int) -> Column:

@@ -15,11 +15,11 @@ done in two levels:
 2. A window over the chunk summaries of each route (a few rows per route)
    supplies the bridge from one chunk's last fix to the next chunk's first.
 
-Chunk width is one hour. Pings are counted per route and hour, and an hour with
-more than ``target_chunk_rows`` of them is cut at quantiles of ``ts``; pings that
-crowd on one timestamp are cut at quantiles of ``seq``. One wrong clock or one
-stuck timestamp therefore never gathers a whole route in one chunk. The result is
-exact for any cuts: chunking only decides where work is split.
+Chunk width is one hour. An hour of a route that holds more than about
+``target_chunk_rows`` pings is cut at evenly spaced pings of a sample, in trace
+order. One wrong clock or one stuck timestamp therefore never gathers a whole
+route in one chunk. The result is exact for any cuts: chunking only decides
+where work is split.
 """
 
 from __future__ import annotations
@@ -32,7 +32,6 @@ from pyspark.sql import functions as F
 
 from routepulse import config
 from routepulse.functions import haversine_km, hours_between
-from routepulse.runtime import checkpoint_root
 
 _CHUNK_KEYS = ("route_id", "_chunk_hi", "_chunk_lo")
 
@@ -67,34 +66,21 @@ def _routed(gps: DataFrame) -> DataFrame:
     return gps.where(F.col("route_id").isNotNull())
 
 
-_QUANTILES = 1000
+#: Sampled pings for each chunk's worth of pings in a crowded hour.
+_SAMPLED_PER_CHUNK = 200
 
 
-def _crowded_hours(pings: DataFrame, target: int) -> DataFrame | None:
-    """Where to cut each (route, hour) with more than ``target`` timed pings; None if there is none.
+def _crowded_hours(timed: DataFrame, target: int) -> DataFrame | None:
+    """Where to cut each (route, hour) with more than about ``target`` timed pings; None if there is none.
 
-    Checkpointed, so that every use of the cuts sees the same ones.
+    Pings are drawn by a hash, so every use of the cuts sees the same ones.
     """
-    checkpoint_root(pings.sparkSession)
-    hour = ["route_id", "_hour"]
-    timed = pings.where("_chunk_hi = 0")
-    counts = timed.groupBy(*hour).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > target)
-    shares = [k / _QUANTILES for k in range(1, _QUANTILES)]
-    cuts = (
-        timed.join(counts, hour)
-        .groupBy(*hour)
-        .agg(
-            F.first("_n").alias("_n"),
-            F.percentile_approx("_us", shares).alias("_ts"),
-            F.percentile_approx("seq", shares).alias("_seq"),
-        )
-        .withColumn("_step", F.greatest(F.lit(1), F.floor(F.lit(_QUANTILES * target) / F.col("_n"))))
-    )
-
-    def every_step(name: str) -> Column:
-        return F.filter(name, lambda cut, k: (k + 1) % F.col("_step") == 0)
-
-    cuts = cuts.select(*hour, every_step("_ts").alias("_ts_cuts"), every_step("_seq").alias("_seq_cuts")).checkpoint()
+    one_in = max(1, target // _SAMPLED_PER_CHUNK)
+    sample = timed.where(F.pmod(F.xxhash64("_us", "_seq"), F.lit(one_in)) == 0)
+    per_chunk = target // one_in
+    hours = sample.groupBy("route_id", "_hour").agg(F.sort_array(F.collect_list(F.struct("_us", "_seq"))).alias("_drawn"))
+    crowded = hours.where(F.size("_drawn") > per_chunk)
+    cuts = crowded.select("route_id", "_hour", F.filter("_drawn", lambda ping, k: (k > 0) & (k % per_chunk == 0)).alias("_cuts"))
     return None if cuts.isEmpty() else cuts
 
 
@@ -104,19 +90,15 @@ def with_trace_chunks(pings: DataFrame, chunking: TraceChunking = DEFAULT_CHUNKI
     timed = F.col("ts").isNotNull()
     us = F.timestamp_diff("MICROSECOND", epoch, F.col("ts"))
     hour = F.when(timed, F.floor(us / (chunking.width_seconds * 1_000_000))).otherwise(F.floor(F.col("seq") / chunking.untimed_seq_span))
-    keyed = pings.select(*pings.columns, F.when(timed, 0).otherwise(1).alias("_chunk_hi"), hour.cast("bigint").alias("_hour"), us.alias("_us"))
-    cuts = _crowded_hours(keyed, chunking.target_chunk_rows)
-    part, place = F.lit(0), F.lit(0)
+    # A ping without a number comes last among those of its time.
+    number = F.coalesce(F.col("seq"), F.lit(2**63 - 1))
+    keyed = pings.select(*pings.columns, F.when(timed, 0).otherwise(1).alias("_chunk_hi"), hour.cast("bigint").alias("_hour"), us.alias("_us"), number.alias("_seq"))
+    cuts = _crowded_hours(keyed.where(timed), chunking.target_chunk_rows)
+    part = F.lit(0)
     if cuts is not None:
         keyed = keyed.join(cuts.withColumn("_chunk_hi", F.lit(0)), ["route_id", "_chunk_hi", "_hour"], "left")
-        below = F.size(F.filter("_ts_cuts", lambda cut: cut < F.col("_us")))
-        upto = F.size(F.filter("_ts_cuts", lambda cut: cut <= F.col("_us")))
-        # Two cuts at one timestamp: it alone holds more than a chunk.
-        crowded = upto - below >= 2
-        part = F.when(F.col("_ts_cuts").isNull(), 0).when(crowded, 2 * below + 1).otherwise(2 * upto)
-        place = F.when(crowded, F.size(F.filter("_seq_cuts", lambda cut: cut <= F.col("seq")))).otherwise(0)
-    chunk = F.struct(F.col("_hour").alias("hour"), part.alias("part"), F.coalesce(place, F.lit(0)).alias("place"))
-    return keyed.select(*pings.columns, "_chunk_hi", chunk.alias("_chunk_lo"))
+        part = F.coalesce(F.size(F.filter("_cuts", lambda cut: cut <= F.struct("_us", "_seq"))), F.lit(0))
+    return keyed.select(*pings.columns, "_chunk_hi", F.struct(F.col("_hour").alias("hour"), part.alias("part")).alias("_chunk_lo"))
 
 
 def _chunked_fixes(gps: DataFrame, chunking: TraceChunking) -> DataFrame:
