@@ -9,6 +9,8 @@ session's checkpoint folder and return what was written, read back.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -444,7 +446,8 @@ def scoreboard_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every change of the scoreboard by day; a planned route arrives on the day after its route date."""
     feed = new_work_dir(spark, "scoreboard-changes")
     states = _scoreboard_by_day(spark, tables_dir, F.date_add("route_date", 1))
-    change_feed.publish_changes(spark, history.scoreboard_changes(states), feed)
+    # The tables hold whole days only, so the last day is complete too.
+    change_feed.publish_changes(spark, history.scoreboard_changes(states), feed, through=date.max)
     return change_feed.read_changes(spark, feed)
 
 

@@ -31,15 +31,15 @@ def read_changes(spark: SparkSession, feed: str, after: date | None = None) -> D
     return changes if after is None else changes.where(F.col("batch_date") > F.lit(after))
 
 
-def publish_changes(spark: SparkSession, changes: DataFrame, feed: str, through: date | None = None) -> None:
-    """Add to the feed what it lacks of ``changes``, up to the last complete day ``through``.
+def publish_changes(spark: SparkSession, changes: DataFrame, feed: str, through: date) -> None:
+    """Add to the feed what it lacks of ``changes``, up to the day ``through``.
 
+    All rows of that day must have arrived: a published day is never looked at again.
     Each run writes a folder of its own with all days after the last published one. After a stop the next
     run writes the same days again, so no change is lost or repeated. One run at a time may publish.
     """
     last = read_changes(spark, feed).agg(F.max("batch_date")).first()[0]
     if last is not None:
         changes = changes.where(F.col("batch_date") > F.lit(last))
-    if through is not None:
-        changes = changes.where(F.col("batch_date") <= F.lit(through))
+    changes = changes.where(F.col("batch_date") <= F.lit(through))
     changes.select(*CHANGES.fieldNames()).write.parquet(f"{feed}/{uuid.uuid4().hex}")

@@ -30,6 +30,7 @@ from routepulse.sources import (
     write_supplier_alerts,
 )
 from routepulse.sources.tables import supplier_rate_columns
+from routepulse.sources.writers import require_new
 
 
 @dataclass(frozen=True)
@@ -73,13 +74,15 @@ def refresh_route_reports(
     chunking: TraceChunking = DEFAULT_CHUNKING,
     single_file: bool = False,
 ) -> DataFrame:
-    """Recompute the whole scoreboard history and replace both reports.
+    """Recompute the whole scoreboard history and write both reports to new locations.
 
     The scoreboard is computed once and checkpointed to the shared checkpoint
     folder; both writes read that copy, so the alert report always matches
-    the scoreboard beside it and a rerun over unchanged input rewrites the
-    same rows. Returns the checkpointed scoreboard.
+    the scoreboard beside it and a rerun over unchanged input writes the
+    same rows. Nothing is computed or written if an input is missing or there is
+    something at an output location. Returns the checkpointed scoreboard.
     """
+    require_new(spark, kpi_output, alerts_output)
     orders, routes, gps, defects = load_route_inputs(spark, inputs)
     checkpoint_root(spark)
     scoreboard = compute_scoreboard(orders, routes, gps, defects, settings, chunking).checkpoint(eager=True)
@@ -110,7 +113,7 @@ def supplier_alert_report(
     fmt: str | None = None,
     single_file: bool = False,
 ) -> DataFrame:
-    """Read supplier KPIs, apply the supplier rules and replace the alert table.
+    """Read supplier KPIs, apply the supplier rules and write the alert table to a new location.
 
     Rate columns missing from the input skip their rule. A missing input
     raises FileNotFoundError before anything is written. Returns the alerts.

@@ -10,7 +10,6 @@ from routepulse.sources.tables import (
     table_path,
 )
 from routepulse.sources.writers import (
-    published_run,
     read_delimited,
     write_delimited,
     write_route_alerts,
@@ -19,7 +18,6 @@ from routepulse.sources.writers import (
 )
 
 __all__ = [
-    "published_run",
     "read_delimited",
     "read_table",
     "scan_defects_optional",

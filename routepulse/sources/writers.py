@@ -1,12 +1,9 @@
 """Header-first delimited report writers.
 
-A report location holds published runs. Each write goes to a new
-``run-<utc time>-<id>`` folder below the location and is then published by
-creating the marker ``_published/<run>``; readers (``read_delimited``) take
-the newest published run. A new write therefore replaces earlier output for
-every reader, atomically: a write that stops half way is never published and
-the previous report stays current. Nothing is ever deleted; earlier runs stay
-on disk until the owner of the location prunes them.
+A report is a folder of plain CSV files that any reader opens. It is written to
+a location that does not exist yet, so no write can delete or mix with an
+earlier report; a refresh gives each run a location of its own, such as a folder
+named by date. A write that stops half way leaves no ``_SUCCESS`` file.
 
 Nulls are written as empty fields, dates as yyyy-MM-dd, doubles with a
 round-trip exact representation, and fields holding the delimiter, a quote
@@ -21,18 +18,15 @@ reports only.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
-from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from routepulse import schemas
-from routepulse.runtime import list_names, write_marker
+from routepulse.runtime import hadoop_path_exists
 
-_PUBLISHED = "_published"
 # What the reader gives for a quoted empty field, to tell it from a missing one.
 _EMPTY = "\x00"
 
@@ -56,14 +50,14 @@ def write_delimited(
     header: Sequence[str] | None = None,
     order_by: Sequence[Column | str] = (),
     single_file: bool = False,
-) -> str:
-    """Publish ``columns`` of ``df`` as a new CSV run of the report at ``path``.
+) -> None:
+    """Write ``columns`` of ``df`` as CSV files to the new folder ``path``.
 
     ``order_by`` may use columns that are not written (such as a position);
     they are dropped after sorting. ``header`` renames the written columns.
-    Returns the folder of the published run. Raises ``FileExistsError`` when
-    ``path`` itself holds plain report files, which a run could not replace.
+    Raises ``FileExistsError`` when there is something at ``path`` already.
     """
+    require_new(df.sparkSession, path)
     out = df
     if single_file:
         out = out.coalesce(1)
@@ -74,24 +68,14 @@ def write_delimited(
     out = out.select(*columns)
     if header is not None:
         out = out.toDF(*header)
-    plain = [name for name in list_names(df.sparkSession, path) if name.startswith("part-") or name.lower().endswith(".csv")]
-    if plain:
-        raise FileExistsError(f"{path} holds a report that was not published here ({plain[0]}); readers would go on seeing it")
-    run = f"run-{datetime.now(timezone.utc).strftime('%Y%m%dT%H%M%S%f')}-{uuid.uuid4().hex[:8]}"
-    target = f"{path.rstrip('/')}/{run}"
-    writer = out.write.mode("errorifexists")
-    for key, value in _CSV_OPTIONS.items():
-        writer = writer.option(key, value)
-    writer.csv(target)
-    write_marker(df.sparkSession, f"{path.rstrip('/')}/{_PUBLISHED}/{run}")
-    return target
-
-
-def published_run(spark: SparkSession, path: str) -> str:
-    """Folder of the newest published run of the report at ``path`` (``path``
-    itself when it holds a plain folder of part files)."""
-    runs = sorted(n for n in list_names(spark, f"{path.rstrip('/')}/{_PUBLISHED}") if n.startswith("run-"))
-    return f"{path.rstrip('/')}/{runs[-1]}" if runs else path
+    out.write.mode("errorifexists").options(**_CSV_OPTIONS).csv(path)
+
+
+def require_new(spark: SparkSession, *paths: str) -> None:
+    """Raise ``FileExistsError`` if there is something at one of the paths."""
+    for path in paths:
+        if hadoop_path_exists(spark, path):
+            raise FileExistsError(f"there is something at {path}; write each report to a location of its own")
 
 
 def read_delimited(
@@ -103,13 +87,9 @@ def read_delimited(
     columns are then typed by name.
     """
     names = list(header) if header is not None else schema.fieldNames()
-    reader = spark.read
-    for key, value in (_CSV_OPTIONS | {"emptyValue": _EMPTY}).items():
-        reader = reader.option(key, value)
+    reader = spark.read.options(**_CSV_OPTIONS | {"emptyValue": _EMPTY})
     text_schema = T.StructType([T.StructField(n, T.StringType(), True) for n in names])
-    raw = reader.option("enforceSchema", "false").option("multiLine", "true").schema(text_schema).csv(
-        published_run(spark, path)
-    )
+    raw = reader.option("enforceSchema", "false").option("multiLine", "true").schema(text_schema).csv(path)
     typed = raw.toDF(*schema.fieldNames())
     return typed.select(
         *[
@@ -119,17 +99,17 @@ def read_delimited(
     )
 
 
-def write_route_kpis(scoreboard: DataFrame, path: str, single_file: bool = False) -> str:
-    """Publish the 15-column route KPI scoreboard, ascending by its six keys, nulls last."""
+def write_route_kpis(scoreboard: DataFrame, path: str, single_file: bool = False) -> None:
+    """Write the 15-column route KPI scoreboard, ascending by its six keys, nulls last."""
     order = [scoreboard[c].asc_nulls_last() for c in schemas.SCOREBOARD_KEY]
-    return write_delimited(scoreboard, path, schemas.DAILY_ROUTE_KPIS.fieldNames(), order_by=order, single_file=single_file)
+    write_delimited(scoreboard, path, schemas.DAILY_ROUTE_KPIS.fieldNames(), order_by=order, single_file=single_file)
 
 
 def write_route_alerts(
     alerts: DataFrame, path: str, order_by: Sequence[Column | str] = (), single_file: bool = False
-) -> str:
-    """Publish the route alert log under its report header; only the header when empty."""
-    return write_delimited(
+) -> None:
+    """Write the route alert log under its report header; only the header when empty."""
+    write_delimited(
         alerts,
         path,
         schemas.ROUTE_ALERTS.fieldNames(),
@@ -141,6 +121,6 @@ def write_route_alerts(
 
 def write_supplier_alerts(
     alerts: DataFrame, path: str, order_by: Sequence[Column | str] = (), single_file: bool = False
-) -> str:
-    """Publish the six-column supplier alert table; only the header when empty."""
-    return write_delimited(alerts, path, schemas.SUPPLIER_ALERTS.fieldNames(), order_by=order_by, single_file=single_file)
+) -> None:
+    """Write the six-column supplier alert table; only the header when empty."""
+    write_delimited(alerts, path, schemas.SUPPLIER_ALERTS.fieldNames(), order_by=order_by, single_file=single_file)

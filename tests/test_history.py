@@ -113,7 +113,19 @@ def test_feed_goes_on_where_it_stopped(spark, scratch):
     publish_changes(spark, changes, feed, through=date(2024, 3, 5))
     # A run that was stopped before it finished: its files lack the marker that Spark writes last.
     changes.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{feed}/stopped")
-    publish_changes(spark, changes, feed)
-    publish_changes(spark, changes, feed)
+    publish_changes(spark, changes, feed, through=date(2024, 3, 7))
+    publish_changes(spark, changes, feed, through=date(2024, 3, 7))
     assert sorted(map(repr, read_changes(spark, feed).collect())) == sorted(map(repr, changes.select(*read_changes(spark, feed).columns).collect()))
     assert {r.batch_date.day for r in read_changes(spark, feed, after=date(2024, 3, 5)).collect()} == {6, 7}
+
+
+def test_an_unfinished_day_is_published_when_it_is_complete(spark, scratch):
+    """Two runs on one day (made-up orders): the second sees an order that the first could not."""
+    feed = f"{scratch}/feed"
+    came = [order(updated_at="2024-03-04 17:00:00"), order("O-2", updated_at="2024-03-05 09:00:00"), order("O-3", updated_at="2024-03-05 15:00:00")]
+    for known, through in ((came[:2], date(2024, 3, 4)), (came, date(2024, 3, 4)), (came, date(2024, 3, 5))):
+        orders = orders_df(spark, known).withColumn("arrived", F.to_date("updated_at"))
+        rest = [rows.withColumn("arrived", F.lit(None).cast("date")) for rows in (routes_df(spark, [route()]), gps_df(spark, [ping()]), defects_df(spark, []))]
+        publish_changes(spark, history.scoreboard_changes(history.scoreboard_by_day(orders, *rest)), feed, through)
+    rows = read_changes(spark, feed).where("batch_date > date'2024-01-01'").orderBy("batch_date").collect()
+    assert [(r.batch_date.day, r.change, r.orders) for r in rows] == [(4, "insert", 1), (5, "update", 3)]

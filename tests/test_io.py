@@ -15,7 +15,6 @@ from routepulse import schemas
 from routepulse.operators.alerts import supplier_alerts
 from routepulse.plans import reports
 from routepulse.sources import (
-    published_run,
     read_delimited,
     scan_defects_optional,
     scan_delivery_orders,
@@ -121,12 +120,13 @@ def test_scoreboard_round_trips_through_csv(spark, scratch):
     )
     out = os.path.join(scratch, "kpis")
     write_route_kpis(board, out)
-    write_route_kpis(board, out)  # replaces for readers, never appends
+    with pytest.raises(FileExistsError):
+        write_route_kpis(board, out)  # never appends, never deletes
     back = read_delimited(spark, out, schemas.DAILY_ROUTE_KPIS)
     assert sorted(back.collect()) == sorted(board.collect())
-    run = published_run(spark, out)
-    text = "".join(open(os.path.join(run, f), encoding="utf-8").read() for f in sorted(os.listdir(run)) if f.endswith(".csv"))
-    assert len([d for d in os.listdir(out) if d.startswith("run-")]) == 2  # the earlier run is kept, not deleted
+    # Any CSV reader can open the report where it was written.
+    assert spark.read.csv(out, header=True, escape='"').count() == board.count()
+    text = "".join(open(os.path.join(out, f), encoding="utf-8").read() for f in sorted(os.listdir(out)) if f.endswith(".csv"))
     assert text.startswith(",".join(schemas.DAILY_ROUTE_KPIS.fieldNames()))
     assert '"C,""2"""' in text
     assert "-0.0" not in text
@@ -135,14 +135,14 @@ def test_scoreboard_round_trips_through_csv(spark, scratch):
 def test_empty_alert_reports_keep_their_header(spark, scratch):
     empty = spark.createDataFrame([], schemas.ROUTE_ALERTS)
     out = os.path.join(scratch, "alerts")
-    run = write_route_alerts(empty, out)
-    lines = [ln for f in sorted(os.listdir(run)) if f.endswith(".csv") for ln in open(os.path.join(run, f))]
+    write_route_alerts(empty, out)
+    lines = [ln for f in sorted(os.listdir(out)) if f.endswith(".csv") for ln in open(os.path.join(out, f))]
     assert lines == ["Date,Station,Route,KPI Alert,Details,Severity\n"]
     assert reports.read_route_alerts(spark, out).count() == 0
 
     supplier_out = os.path.join(scratch, "supplier")
-    run = write_supplier_alerts(spark.createDataFrame([], schemas.SUPPLIER_ALERTS), supplier_out)
-    lines = [ln for f in sorted(os.listdir(run)) if f.endswith(".csv") for ln in open(os.path.join(run, f))]
+    write_supplier_alerts(spark.createDataFrame([], schemas.SUPPLIER_ALERTS), supplier_out)
+    lines = [ln for f in sorted(os.listdir(supplier_out)) if f.endswith(".csv") for ln in open(os.path.join(supplier_out, f))]
     assert lines == ["supplier,month,kpi,value,threshold,severity\n"]
 
 
@@ -187,17 +187,14 @@ def test_supplier_report_skips_absent_columns(spark, scratch):
     assert not os.path.exists(os.path.join(scratch, "alerts2"))
 
 
-def test_unpublished_report_run_is_never_read(spark, scratch):
-    kpis = spark.createDataFrame(
-        [("S1", date(2024, 1, 1), 0.5, 0.5, 0.5, 0.5)], schemas.SUPPLIER_KPIS
-    )
-    out = os.path.join(scratch, "supplier")
-    write_supplier_alerts(supplier_alerts(kpis), out)
-    # A later write that stopped before publishing: its run folder exists without a marker.
-    stopped = os.path.join(out, "run-99991231T235959999999-stopped0")
-    spark.createDataFrame([("X", None, "kpi", 1.0, 1.0, "WARN")], schemas.SUPPLIER_ALERTS).write.option(
-        "header", True
-    ).csv(stopped)
-    back = reports.read_supplier_alerts(spark, out).collect()
-    assert {r.supplier for r in back} == {"S1"}
-    assert published_run(spark, out) != stopped
+def test_refresh_touches_nothing_when_an_output_exists(spark, scratch):
+    for name, rows in {"orders": orders_df(spark, [order()]), "routes": routes_df(spark, [route()]), "gps": gps_df(spark, [ping()])}.items():
+        rows.write.parquet(os.path.join(scratch, f"{name}.parquet"))
+    inputs = reports.RouteReportInputs(*(os.path.join(scratch, f"{name}.parquet") for name in ("orders", "routes", "gps")))
+    kpis, alerts = os.path.join(scratch, "kpis"), os.path.join(scratch, "alerts")
+    _write_text(alerts, "Date,Station\nsomebody's own\n")
+    with pytest.raises(FileExistsError):
+        reports.refresh_route_reports(spark, inputs, kpis, alerts)
+    assert not os.path.exists(kpis) and "own" in open(alerts).read()
+    reports.refresh_route_reports(spark, inputs, kpis, os.path.join(scratch, "alerts-2"))
+    assert reports.read_route_kpis(spark, kpis).count() == 1

@@ -6,7 +6,6 @@ import os
 from collections import Counter
 
 import pytest
-from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from routepulse import jobs
@@ -15,7 +14,6 @@ from routepulse.operators.gps import route_actuals
 from routepulse.operators.kpis import daily_route_kpis
 from routepulse.plans import reports
 from routepulse.sources import (
-    published_run,
     scan_defects_optional,
     scan_delivery_orders,
     scan_gps_logs,
@@ -99,6 +97,7 @@ def test_refresh_rerun_gives_the_same_reports(spark, data_root, scratch):
     kpis, alerts = os.path.join(scratch, "kpis"), os.path.join(scratch, "alerts")
     reports.refresh_route_reports(spark, inputs, kpis, alerts, single_file=True)
     first = (_read_text(kpis), _read_text(alerts))
+    kpis, alerts = os.path.join(scratch, "kpis-2"), os.path.join(scratch, "alerts-2")
     reports.refresh_route_reports(spark, inputs, kpis, alerts, single_file=True)
     assert (_read_text(kpis), _read_text(alerts)) == first
     lines = first[0].splitlines()
@@ -107,6 +106,5 @@ def test_refresh_rerun_gives_the_same_reports(spark, data_root, scratch):
     assert len(keys) == len({tuple(k) for k in keys})
 
 
-def _read_text(location: str) -> str:
-    folder = published_run(SparkSession.getActiveSession(), location)
+def _read_text(folder: str) -> str:
     return "".join(open(os.path.join(folder, f), encoding="utf-8").read() for f in sorted(os.listdir(folder)) if f.endswith(".csv"))
