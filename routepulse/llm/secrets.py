@@ -26,9 +26,10 @@ RULES = (
     SecretRule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     SecretRule("access", r"AKIA[A-Z0-9]+", 0, 20),
     SecretRule("hex", r"[0-9a-f]{24,}"),
-    SecretRule("private_key", r"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----"),
+    # Repeats of a group, and tries at every letter of a long run, would overrun the stack or take forever.
+    SecretRule("private_key", r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----", version=2),
     SecretRule("forge_token", r"gh[oprsu]_[A-Za-z0-9]{36,}"),
-    SecretRule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+"),
+    SecretRule("web_token", r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]{8,}+\.eyJ[A-Za-z0-9_-]{8,}+\.[A-Za-z0-9_-]++", version=2),
 )
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 import re
+import time
 from collections import Counter
 from pathlib import Path
 
@@ -142,6 +143,17 @@ def test_secrets_are_located_and_content_is_scanned_once(spark, scratch):
     assert {s["kind"] for r in again.collect() for s in r["scans"]} == {"assign"}
 
 
+def test_long_texts_of_near_matches_are_scanned_in_seconds(spark):
+    # Made up for this test: beginnings of keys and tokens that never come to an end.
+    token = "eyJ" + "a" * 9 + ".eyJ" + "b" * 9 + ".c"
+    texts = ["-----BEGIN " + "A " * 500_000, "eyJ" * 350_000, "secret " * 150_000, "AKIA" * 250_000, "-----BEGIN RSA PRIVATE KEY----- " + token]
+    start = time.monotonic()
+    versions = spark.createDataFrame(list(enumerate(texts)), "path long, text string")
+    found = {r["path"]: r["s"] for r in findings(versions, scan_new_content(versions)).select("path", spelled(F.col("found")).alias("s")).collect()}
+    assert found == {0: "", 1: "", 2: "", 3: "access:0:1000000", 4: f"private_key:0:31,web_token:32:{32 + len(token)}"}
+    assert time.monotonic() - start < 60
+
+
 def test_benchmark_items_are_found_in_long_documents(spark, nothing):
     rng = np.random.default_rng(9)
     item, other = _prose(rng, 40), _prose(rng, 30)
