@@ -84,15 +84,22 @@ def _crowded_hours(timed: DataFrame, target: int) -> DataFrame | None:
     return None if cuts.isEmpty() else cuts
 
 
+def _micros() -> Column:
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("ts"))
+
+
+def _hour(chunking: TraceChunking) -> Column:
+    """The hour of a timed ping, the range of numbers of an untimed one."""
+    timed = F.floor(_micros() / (chunking.width_seconds * 1_000_000))
+    return F.when(F.col("ts").isNotNull(), timed).otherwise(F.floor(F.col("seq") / chunking.untimed_seq_span)).cast("bigint")
+
+
 def with_trace_chunks(pings: DataFrame, chunking: TraceChunking = DEFAULT_CHUNKING) -> DataFrame:
     """Add ``_chunk_hi``/``_chunk_lo``: a per-route chunk key that never decreases along the trace."""
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     timed = F.col("ts").isNotNull()
-    us = F.timestamp_diff("MICROSECOND", epoch, F.col("ts"))
-    hour = F.when(timed, F.floor(us / (chunking.width_seconds * 1_000_000))).otherwise(F.floor(F.col("seq") / chunking.untimed_seq_span))
     # A ping without a number comes last among those of its time.
     number = F.coalesce(F.col("seq"), F.lit(2**63 - 1))
-    keyed = pings.select(*pings.columns, F.when(timed, 0).otherwise(1).alias("_chunk_hi"), hour.cast("bigint").alias("_hour"), us.alias("_us"), number.alias("_seq"))
+    keyed = pings.select(*pings.columns, F.when(timed, 0).otherwise(1).alias("_chunk_hi"), _hour(chunking).alias("_hour"), _micros().alias("_us"), number.alias("_seq"))
     cuts = _crowded_hours(keyed.where(timed), chunking.target_chunk_rows)
     part = F.lit(0)
     if cuts is not None:
@@ -195,6 +202,51 @@ def _route_trace_summary(gps: DataFrame, chunking: TraceChunking, seconds_per_pi
     return _linked_chunks(_chunk_summaries(pings, _CHUNK_KEYS), ["route_id"], seconds_per_ping)
 
 
+def with_trace_hour(pings: DataFrame, chunking: TraceChunking = DEFAULT_CHUNKING) -> DataFrame:
+    """Add ``untimed`` and ``hour``, the part of the trace that :func:`trace_hours` sums a ping up in."""
+    hour = F.coalesce(_hour(chunking), F.lit(0))
+    return pings.select("*", F.col("ts").isNull().cast("int").alias("untimed"), hour.alias("hour"))
+
+
+def trace_hours(gps: DataFrame, chunking: TraceChunking = DEFAULT_CHUNKING) -> DataFrame:
+    """Each route's trace, hour by hour: times, flag sums, length, and first and last valid fix.
+
+    An hour depends on its own pings only, and :func:`actuals_from_hours` merges hours into route actuals. A
+    late ping therefore changes one row here. Pings without a time are summed up by ranges of ``seq``.
+    """
+    pings = with_trace_chunks(_routed(gps).select(*_TRACE_COLUMNS), chunking)
+    chunks = _chunk_summaries(pings, _CHUNK_KEYS)
+    chunks = chunks.withColumns({"untimed": F.col("_chunk_hi"), "hour": F.coalesce("_chunk_lo.hour", F.lit(0))})
+    hour = Window.partitionBy("route_id", "untimed", "hour").orderBy("_chunk_lo")
+    before = hour.rowsBetween(Window.unboundedPreceding, -1)
+    placed = chunks.select(
+        "*",
+        F.row_number().over(hour).alias("_place"),
+        F.last("_last_lat", ignorenulls=True).over(before).alias("_entry_lat"),
+        F.last("_last_lon", ignorenulls=True).over(before).alias("_entry_lon"),
+    )
+    bridge = haversine_km(F.col("_entry_lat"), F.col("_entry_lon"), F.col("_first_lat"), F.col("_first_lon"))
+    valid_place = F.when(F.col("_first_lat").isNotNull(), F.col("_place"))
+    return placed.groupBy("route_id", "untimed", "hour").agg(
+        F.min("_start").alias("started_at"),
+        F.max("_end").alias("ended_at"),
+        F.sum("_idle").alias("idle_pings"),
+        F.sum("_engine").alias("engine_pings"),
+        (F.coalesce(F.sum("_inner_km"), F.lit(0.0)) + F.coalesce(F.sum(bridge), F.lit(0.0))).alias("km"),
+        F.min_by("_first_lat", valid_place).alias("first_lat"),
+        F.min_by("_first_lon", valid_place).alias("first_lon"),
+        F.max_by("_last_lat", valid_place).alias("last_lat"),
+        F.max_by("_last_lon", valid_place).alias("last_lon"),
+    )
+
+
+def actuals_from_hours(hours: DataFrame, seconds_per_ping: int = config.SECONDS_PER_PING) -> DataFrame:
+    """Route actuals from the hours of the routes' traces."""
+    names = {"untimed": "_chunk_hi", "hour": "_chunk_lo", "started_at": "_start", "ended_at": "_end", "idle_pings": "_idle", "engine_pings": "_engine",
+             "km": "_inner_km", "first_lat": "_first_lat", "first_lon": "_first_lon", "last_lat": "_last_lat", "last_lon": "_last_lon"}
+    return _linked_chunks(hours.withColumnsRenamed(names), ["route_id"], seconds_per_ping)
+
+
 def route_actuals_by_day(
     gps: DataFrame, chunking: TraceChunking = DEFAULT_CHUNKING, seconds_per_ping: int = config.SECONDS_PER_PING
 ) -> DataFrame:
@@ -346,6 +398,7 @@ def idle_ratio(gps: DataFrame) -> DataFrame:
 __all__ = [
     "DEFAULT_CHUNKING",
     "TraceChunking",
+    "actuals_from_hours",
     "actual_hours",
     "gps_segments",
     "has_position",
@@ -356,7 +409,9 @@ __all__ = [
     "route_actuals_by_day",
     "route_path_km",
     "route_time_summary",
+    "trace_hours",
     "valid_gps_fixes",
     "with_trace_chunks",
+    "with_trace_hour",
 ]
 

@@ -3,29 +3,21 @@
 Input rows arrive in numbered batches (late pings, corrected orders, defects
 on old orders, new or re-planned routes). After each batch the stored
 scoreboard equals the full recomputation over every row received so far, but
-only the routes the batch touches are recomputed:
-
-* **Touched routes.** A route_id (null included) is touched by a new order,
-  route row or ping carrying it, and by a new defect on any stored order of
-  that route. Every scoreboard row, and every GPS actual, belongs to exactly
-  one route_id, so replacing all rows of the touched route_ids is exact:
-  keys whose rows disappeared vanish and untouched keys keep their values.
-  Before the first commit every stored row is new, so that batch simply
-  recomputes everything it stored.
-* **Input store.** Received rows are written to
-  ``inputs/<table>/batch=<n>/attempt=<id>``,
-  sorted by ``bucket`` (a hash of the route id, or of the order id for
-  defects) so that parquet row-group statistics let a read of a few buckets
-  skip the rest. Recomputation reads only the touched buckets, then narrows
-  to the touched routes with a null-safe semi-join.
-* **Snapshots.** Each attempt at a batch writes complete new versions of the
-  stored tables under ``<table>/v=<batch>.<attempt>`` and then commits by
-  creating the marker ``_commits/<batch>.<attempt>``. Readers use the newest
-  committed version and only committed attempts' input rows, so a run stopped
-  at any point leaves the last committed state readable and its partial
-  writes are ignored; rerunning an uncommitted batch starts a new attempt, and
-  rerunning a committed batch is a no-op. Nothing is overwritten or deleted. Alerts are a pure function of the scoreboard and are
-  derived from the committed version when read.
+the work follows the batch:
+
+* **Traces.** Each route's trace is stored as one summary per hour. A batch sums
+  up again only the hours that its pings fall in, and route actuals are merged
+  from the hours.
+* **Scoreboard.** Every scoreboard row belongs to one route_id. A batch recomputes
+  the rows of the route_ids it touches: those of its orders, pings and routes,
+  and of stored orders that its defects name.
+* **Storage.** Every batch adds rows to each table, with its number; nothing is
+  rewritten. The newest batch of an hour, or of a route_id, is what holds. A
+  batch is one ordinary Spark write per table, and the scoreboard comes last:
+  once Spark has marked that write as finished, the batch is done. A batch that
+  was stopped runs again and keeps what was finished.
+
+Alerts are a pure function of the scoreboard and are derived when read.
 """
 
 from __future__ import annotations
@@ -33,16 +25,17 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from routepulse import schemas
 from routepulse.operators.alerts import route_alerts
-from routepulse.operators.gps import DEFAULT_CHUNKING, TraceChunking, route_actuals
+from routepulse.operators.gps import DEFAULT_CHUNKING, TraceChunking, actuals_from_hours, trace_hours, with_trace_hour
 from routepulse.operators.kpis import DEFAULT_KPI_SETTINGS, KpiSettings, daily_route_kpis
-from routepulse.runtime import list_names, write_marker
+from routepulse.runtime import checkpoint_root, finished_writes
 
 INPUT_SCHEMAS = {
     "delivery_orders": schemas.DELIVERY_ORDERS,
@@ -50,15 +43,47 @@ INPUT_SCHEMAS = {
     "gps_logs": schemas.GPS_LOGS,
     "defects": schemas.DEFECTS,
 }
-_BUCKET_COLUMN = {"delivery_orders": "route_id", "routes": "route_id", "gps_logs": "route_id", "defects": "order_id"}
 MAINTAINED = ("route_actuals", "daily_route_kpis")
-
-
-def route_bucket(c: Column, buckets: int) -> Column:
+_HOUR = ("route_id", "untimed", "hour")
+_TRACE_HOURS = T.StructType(
+    [
+        T.StructField("route_id", T.StringType()),
+        T.StructField("untimed", T.IntegerType()),
+        T.StructField("hour", T.LongType()),
+        T.StructField("started_at", T.TimestampNTZType()),
+        T.StructField("ended_at", T.TimestampNTZType()),
+        T.StructField("idle_pings", T.LongType()),
+        T.StructField("engine_pings", T.LongType()),
+        *(T.StructField(c, T.DoubleType()) for c in ("km", "first_lat", "first_lon", "last_lat", "last_lon")),
+    ]
+)
+#: The scoreboard with a checksum of the route's plan, to notice plans that change in a routes table.
+_BOARD = T.StructType([*schemas.DAILY_ROUTE_KPIS.fields, T.StructField("plan", T.LongType())])
+
+
+def _bucket(c: Column, buckets: int) -> Column:
     """Stable bucket of a key; a null key has its own fixed bucket."""
     return F.pmod(F.xxhash64(c), F.lit(buckets)).cast("int")
 
 
+def _among(rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
+    """Rows whose values in the columns of ``keys`` are among it (null equals null), or with another ``how`` not."""
+    wanted = keys.toDF(*(f"_k_{c}" for c in keys.columns))
+    return rows.join(wanted, reduce(Column.__and__, (rows[c].eqNullSafe(wanted[f"_k_{c}"]) for c in keys.columns)), how)
+
+
+def _newest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """What the newest batch of each key says."""
+    latest = F.max("batch").over(Window.partitionBy(*keys))
+    return rows.withColumn("_latest", latest).where("batch = _latest").drop("batch", "_latest")
+
+
+def _plans(routes: DataFrame) -> DataFrame:
+    """A checksum of each route_id's rows in any order."""
+    row = F.shiftrightunsigned(F.xxhash64(*schemas.ROUTE_JOIN_KEYS, "route_date", "route_type", "planned_km"), 24)
+    return routes.groupBy("route_id").agg(F.sum(row).alias("plan"))
+
+
 @dataclass
 class ScoreboardStore:
     """A stored scoreboard (plus route actuals and alerts) kept current batch by batch."""
@@ -72,131 +97,53 @@ class ScoreboardStore:
 
     # ------------------------------------------------------------ reading
 
-    def commits(self) -> dict[int, str]:
-        """Committed batches and the attempt that committed each."""
-        out: dict[int, str] = {}
-        for name in sorted(list_names(self.spark, f"{self.root}/_commits")):
-            batch, _, attempt = name.partition(".")
-            if batch.isdigit() and attempt and int(batch) not in out:
-                out[int(batch)] = attempt
-        return out
+    def _writes(self, table: str) -> dict[int, str]:
+        """The finished write of each batch."""
+        return {int(path.split("/")[-2]): path for path in finished_writes(self.spark, f"{self.root}/{table}/*/*")}
 
     def committed_batches(self) -> list[int]:
-        return sorted(self.commits())
-
-    def _version_before(self, batch_id: int) -> tuple[int, str] | None:
-        done = [(b, a) for b, a in self.commits().items() if b < batch_id]
-        return max(done) if done else None
-
-    def read(self, table: str, version: tuple[int, str] | None = None) -> DataFrame:
-        """A committed version of a maintained table (the newest by default)."""
-        schema = {"route_actuals": schemas.ROUTE_ACTUALS, "daily_route_kpis": schemas.DAILY_ROUTE_KPIS}[table]
-        if version is None:
-            commits = self.commits()
-            version = (max(commits), commits[max(commits)]) if commits else None
-        if version is None:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(f"{self.root}/{table}/v={version[0]}.{version[1]}")
+        return sorted(self._writes("scoreboard" if "daily_route_kpis" in self.maintain else "trace_hours"))
+
+    def _rows(self, table: str, schema: T.StructType, batches: Sequence[int]) -> DataFrame:
+        """All rows that these batches added to a table, with their ``batch``."""
+        schema = T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
+        paths = [path for batch, path in self._writes(table).items() if batch in batches]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
+    def _board(self) -> DataFrame:
+        return _newest(self._rows("scoreboard", _BOARD, self.committed_batches()), ["route_id"])
 
     def scoreboard(self) -> DataFrame:
-        return self.read("daily_route_kpis")
+        return self._board().select(*schemas.DAILY_ROUTE_KPIS.fieldNames())
 
     def alerts(self) -> DataFrame:
-        """Route alerts of the committed scoreboard: breaches that no longer
+        """Route alerts of the stored scoreboard: breaches that no longer
         hold are gone as soon as the scoreboard row changes."""
         return route_alerts(self.scoreboard())
 
     def actuals(self) -> DataFrame:
-        """Route actuals, when the store maintains them."""
-        if "route_actuals" not in self.maintain:
-            raise ValueError("this store does not maintain route actuals")
-        return self.read("route_actuals")
-
-    def stored_inputs(
-        self, table: str, batch_id: int, attempt: str | None = None, buckets: list[int] | None = None
-    ) -> DataFrame:
-        """Received rows of an input table: every committed batch before
-        ``batch_id``, plus batch ``batch_id`` as written by ``attempt``.
-        Rows of attempts that never committed are not read."""
-        schema = INPUT_SCHEMAS[table]
-        path = f"{self.root}/inputs/{table}"
-        valid = [f"{b}.{a}" for b, a in self.commits().items() if b < batch_id]
-        if attempt is not None:
-            valid.append(f"{batch_id}.{attempt}")
-        if not valid or not list_names(self.spark, path):
-            return self.spark.createDataFrame([], schema)
-        full = T.StructType(
-            [
-                *schema.fields,
-                T.StructField("bucket", T.IntegerType()),
-                T.StructField("batch", T.LongType()),
-                T.StructField("attempt", T.StringType()),
-            ]
-        )
-        rows = self.spark.read.schema(full).parquet(path)
-        rows = rows.where(F.concat_ws(".", F.col("batch").cast("string"), F.col("attempt")).isin(valid))
-        if buckets is not None:
-            rows = rows.where(F.col("bucket").isin(buckets))
-        return rows.select(*schema.fieldNames())
+        """Route actuals after the last batch."""
+        return actuals_from_hours(_newest(self._rows("trace_hours", _TRACE_HOURS, self.committed_batches()), _HOUR))
 
     # ------------------------------------------------------------ writing
 
-    def _inputs_path(self, table: str, batch_id: int, attempt: str) -> str:
-        return f"{self.root}/inputs/{table}/batch={batch_id}/attempt={attempt}"
-
-    def _append_inputs(self, table: str, rows: DataFrame, batch_id: int, attempt: str) -> None:
-        schema = INPUT_SCHEMAS[table]
-        tagged = rows.select(
-            *schema.fieldNames(), route_bucket(F.col(_BUCKET_COLUMN[table]), self.buckets).alias("bucket")
-        ).sortWithinPartitions("bucket")
-        tagged.write.mode("errorifexists").parquet(self._inputs_path(table, batch_id, attempt))
-
-    def _batch_inputs(self, table: str, batch_id: int, attempt: str) -> DataFrame:
-        return self.spark.read.schema(INPUT_SCHEMAS[table]).parquet(self._inputs_path(table, batch_id, attempt))
-
-    def _touched_routes(self, batch_id: int, attempt: str, new: dict[str, DataFrame]) -> DataFrame:
-        parts = [new[t].select("route_id") for t in ("delivery_orders", "routes", "gps_logs") if t in new]
-        if "defects" in new:
-            defect_ids = new["defects"].select(F.col("order_id").alias("_d_order_id")).distinct()
-            orders = self.stored_inputs("delivery_orders", batch_id, attempt).select("order_id", "route_id")
-            parts.append(
-                orders.join(defect_ids, orders["order_id"].eqNullSafe(defect_ids["_d_order_id"]), "left_semi").select(
-                    "route_id"
-                )
-            )
-        if not parts:
-            return self.spark.createDataFrame([], "route_id string")
-        touched = parts[0]
-        for p in parts[1:]:
-            touched = touched.unionByName(p)
-        return touched.distinct()
-
-    def _replanned(self, routes: DataFrame, batch_id: int, attempt: str, previous: tuple[int, str] | None) -> tuple[DataFrame, DataFrame]:
-        """A fixed copy of the routes table, and the route ids whose rows differ from the batch before."""
-        folder = f"{self.root}/static_routes"
-        routes.select(*schemas.ROUTES.fieldNames()).write.mode("errorifexists").parquet(f"{folder}/v={batch_id}.{attempt}")
-        now = self.spark.read.schema(schemas.ROUTES).parquet(f"{folder}/v={batch_id}.{attempt}")
-        before = self.spark.createDataFrame([], schemas.ROUTES)
-        if previous is not None and f"v={previous[0]}.{previous[1]}" in list_names(self.spark, folder):
-            before = self.spark.read.schema(schemas.ROUTES).parquet(f"{folder}/v={previous[0]}.{previous[1]}")
-        return now, now.exceptAll(before).union(before.exceptAll(now)).select("route_id")
-
-    @staticmethod
-    def _only(rows: DataFrame, touched: DataFrame | None) -> DataFrame:
-        """Rows of the touched routes (all rows when everything is recomputed)."""
-        if touched is None:
-            return rows
-        t = touched.select(F.col("route_id").alias("_t_route_id"))
-        return rows.join(t, rows["route_id"].eqNullSafe(t["_t_route_id"]), "left_semi")
-
-    @staticmethod
-    def _merge(stored: DataFrame, touched: DataFrame | None, recomputed: DataFrame) -> DataFrame:
-        """Stored rows of untouched routes plus the recomputed rows (null-safe on route_id)."""
-        if touched is None:
-            return recomputed
-        t = touched.select(F.col("route_id").alias("_t_route_id"))
-        kept = stored.join(t, stored["route_id"].eqNullSafe(t["_t_route_id"]), "left_anti")
-        return kept.unionByName(recomputed)
+    def _add(self, table: str, batch_id: int, rows: DataFrame) -> None:
+        """Add a batch's rows to a table, unless a run that was stopped later has done so."""
+        if batch_id not in self._writes(table):
+            rows.withColumn("batch", F.lit(batch_id).cast("long")).write.parquet(f"{self.root}/{table}/{batch_id}/{uuid.uuid4().hex}")
+
+    def _receive(self, table: str, batch_id: int, rows: DataFrame) -> None:
+        """Add input rows, sorted by a hash of their route (defects: order), so that a read of a few routes skips the rest."""
+        key = "order_id" if table == "defects" else "route_id"
+        known = rows.select(*INPUT_SCHEMAS[table].fieldNames(), _bucket(F.col(key), self.buckets).alias("bucket"))
+        if table == "gps_logs":
+            known = with_trace_hour(known, self.chunking)
+        self._add(table, batch_id, known.sortWithinPartitions("bucket"))
+
+    def _received(self, table: str, batches: Sequence[int], buckets: Sequence[int] | None = None) -> DataFrame:
+        extra = [("bucket", T.IntegerType()), *([("untimed", T.IntegerType()), ("hour", T.LongType())] if table == "gps_logs" else [])]
+        rows = self._rows(table, T.StructType([*INPUT_SCHEMAS[table].fields, *(T.StructField(*f) for f in extra)]), batches)
+        return rows if buckets is None else rows.where(F.col("bucket").isin(list(buckets)))
 
     def apply_batch(
         self,
@@ -211,84 +158,64 @@ class ScoreboardStore:
 
         ``static_routes`` replaces the stored routes when routes are read as a
         table rather than received in batches; routes that changed there since
-        the last batch are recomputed too. Returns the recomputed
-        scoreboard rows (the changed keys), or None when the batch was
-        already committed. Batches must come in ascending order of their
-        numbers; an earlier number than the last committed one is refused.
+        they were last computed are recomputed too. Returns the recomputed
+        scoreboard rows, or None when the batch was done already or no scoreboard
+        is maintained. Batches must come in ascending order of their numbers; an
+        earlier number than the last one is refused. A batch that was stopped must
+        come again with the same rows.
         """
-        committed = self.commits()
+        committed = self.committed_batches()
         if batch_id in committed:
             return None
-        if committed and batch_id < max(committed):
-            raise ValueError(f"batch {batch_id} comes after batch {max(committed)}; give a late batch a new, higher number")
-        # Every write of this attempt goes to its own folders; only the commit
-        # marker, written last, makes them part of the store.
-        attempt = uuid.uuid4().hex[:12]
-        new = {
-            name: df
-            for name, df in (
-                ("delivery_orders", delivery_orders),
-                ("routes", routes),
-                ("gps_logs", gps_logs),
-                ("defects", defects),
-            )
-            if df is not None
-        }
-        for name, rows in new.items():
-            self._append_inputs(name, rows, batch_id, attempt)
-        # From here on the batch's rows are read back from the input store.
-        new = {name: self._batch_inputs(name, batch_id, attempt) for name in new}
-
-        previous = self._version_before(batch_id)
-        replanned = None
+        if committed and batch_id < committed[-1]:
+            raise ValueError(f"batch {batch_id} comes after batch {committed[-1]}; give a late batch a new, higher number")
+        given = {"delivery_orders": delivery_orders, "routes": routes, "gps_logs": gps_logs, "defects": defects}
+        given = {table: rows for table, rows in given.items() if rows is not None}
+        for table, rows in given.items():
+            self._receive(table, batch_id, rows)
+        batches = [*committed, batch_id]
+
+        if "gps_logs" in given:
+            pings = self._received("gps_logs", [batch_id])
+            if committed:
+                late = pings.where("route_id is not null").select(*_HOUR).distinct()
+                pings = _among(self._received("gps_logs", batches), late)
+            self._add("trace_hours", batch_id, trace_hours(pings, self.chunking))
+        elif "daily_route_kpis" not in self.maintain:
+            self._add("trace_hours", batch_id, self.spark.createDataFrame([], _TRACE_HOURS))
+        if "daily_route_kpis" not in self.maintain:
+            return None
+
+        touched = self._touched(batch_id, committed, list(given), static_routes) if committed else None
+        buckets = None
+        if touched is not None:
+            buckets = [r[0] for r in touched.select(_bucket(F.col("route_id"), self.buckets)).distinct().collect()]
+
+        def only(rows: DataFrame) -> DataFrame:
+            return rows if touched is None else _among(rows, touched)
+
+        orders = only(self._received("delivery_orders", batches, buckets))
+        planned = only(self._received("routes", batches, buckets) if static_routes is None else static_routes)
+        actuals = actuals_from_hours(_newest(only(self._rows("trace_hours", _TRACE_HOURS, batches)), _HOUR))
+        board = daily_route_kpis(orders, planned, actuals, self._received("defects", batches), self.settings)
+        plans = _plans(planned).withColumnRenamed("route_id", "_p_route_id")
+        board = board.join(plans, board["route_id"].eqNullSafe(plans["_p_route_id"]), "left").drop("_p_route_id")
+        self._add("scoreboard", batch_id, board.select(*_BOARD.fieldNames()))
+        return self._rows("scoreboard", schemas.DAILY_ROUTE_KPIS, [batch_id]).drop("batch")
+
+    def _touched(self, batch_id: int, committed: Sequence[int], given: Sequence[str], static_routes: DataFrame | None) -> DataFrame:
+        """The route_ids whose scoreboard rows the batch can change."""
+        parts = [self._received(table, [batch_id]).select("route_id") for table in given if table != "defects"]
+        if "defects" in given:
+            reported = self._received("defects", [batch_id]).select("order_id").distinct()
+            parts.append(_among(self._received("delivery_orders", committed), reported).select("route_id"))
         if static_routes is not None:
-            static_routes, replanned = self._replanned(static_routes, batch_id, attempt, previous)
-        if previous is None:
-            # Nothing committed yet: every stored row is new, so recompute everything stored.
-            touched, buckets = None, None
-        else:
-            # Checkpointed so the recomputation and the bucket list read one fixed copy.
-            touched = self._touched_routes(batch_id, attempt, new)
-            if replanned is not None:
-                touched = touched.union(replanned).distinct()
-            touched = touched.checkpoint(eager=True)
-            bucket_rows = touched.select(route_bucket(F.col("route_id"), self.buckets).alias("b")).distinct().collect()
-            buckets = sorted(r["b"] for r in bucket_rows)
-
-        gps_t = self._only(self.stored_inputs("gps_logs", batch_id, attempt, buckets), touched)
-        actuals_t = route_actuals(gps_t, self.chunking)
-        if "route_actuals" in self.maintain:
-            actuals_path = f"{self.root}/route_actuals/v={batch_id}.{attempt}"
-            merged_actuals = self._merge(self.read("route_actuals", previous), touched, actuals_t)
-            merged_actuals.write.mode("errorifexists").parquet(actuals_path)
-            # The scoreboard reuses the written actuals instead of recomputing them.
-            actuals_t = self._only(self.spark.read.schema(schemas.ROUTE_ACTUALS).parquet(actuals_path), touched)
-
-        changed = None
-        if "daily_route_kpis" in self.maintain:
-            orders_t = self._only(self.stored_inputs("delivery_orders", batch_id, attempt, buckets), touched)
-            if static_routes is not None:
-                routes_t = self._only(static_routes, touched)
-            else:
-                routes_t = self._only(self.stored_inputs("routes", batch_id, attempt, buckets), touched)
-            all_defects = self.stored_inputs("defects", batch_id, attempt)
-            if touched is None:
-                defects_t = all_defects
-            else:
-                order_ids = orders_t.select(F.col("order_id").alias("_o_order_id")).distinct()
-                defects_t = all_defects.join(
-                    order_ids, all_defects["order_id"].eqNullSafe(order_ids["_o_order_id"]), "left_semi"
-                )
-            updates_path = f"{self.root}/updates/{batch_id}.{attempt}"
-            daily_route_kpis(orders_t, routes_t, actuals_t, defects_t, self.settings).write.mode(
-                "errorifexists"
-            ).parquet(updates_path)
-            changed = self.spark.read.schema(schemas.DAILY_ROUTE_KPIS).parquet(updates_path)
-            board = self._merge(self.read("daily_route_kpis", previous), touched, changed)
-            board.write.mode("errorifexists").parquet(f"{self.root}/daily_route_kpis/v={batch_id}.{attempt}")
-
-        write_marker(self.spark, f"{self.root}/_commits/{batch_id}.{attempt}")
-        return changed
+            plans = _plans(static_routes).toDF("_p_route_id", "_p_plan")
+            known = self._board().select("route_id", "plan").distinct()
+            compared = known.join(plans, known["route_id"].eqNullSafe(plans["_p_route_id"]), "left")
+            parts.append(compared.where(~F.col("plan").eqNullSafe(F.col("_p_plan"))).select("route_id"))
+        checkpoint_root(self.spark)
+        return reduce(DataFrame.union, parts, self.spark.createDataFrame([], "route_id string")).distinct().checkpoint()
 
 
 def _arrival_batches(df: DataFrame, arrival: Column, n_batches: int) -> Column:

@@ -84,10 +84,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(hpath)]
 
 
-def write_marker(spark: SparkSession, path: str) -> None:
-    """Create a new empty marker file (used to commit a finished step); never replaces one."""
-    fs, hpath = _hadoop_fs(spark, path)
-    fs.create(hpath, False).close()
+def finished_writes(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders matching ``pattern`` that a Spark write finished: it leaves a ``_SUCCESS`` file last."""
+    fs, hpath = _hadoop_fs(spark, f"{pattern}/_SUCCESS")
+    return sorted(status.getPath().getParent().toString() for status in fs.globStatus(hpath) or [])
 
 
 def is_directory(spark: SparkSession, path: str) -> bool:

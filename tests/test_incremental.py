@@ -90,8 +90,10 @@ def test_batch_interrupted_before_commit_is_redone_cleanly(spark, scratch):
     root = os.path.join(scratch, "store")
     store = ScoreboardStore(spark, root, buckets=4)
     batch = BATCHES[0]
-    # A run that stopped after receiving the rows but before committing.
-    store._append_inputs("delivery_orders", orders_df(spark, batch["orders"]), 0, "stopped")
+    # A run that stopped after it had received the orders and while it was receiving pings.
+    store._receive("delivery_orders", 0, orders_df(spark, batch["orders"]))
+    stopped = gps_df(spark, batch["pings"]).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    stopped.parquet(os.path.join(root, "gps_logs", "0", "stopped"))
     assert store.committed_batches() == []
     store.apply_batch(
         0,
