@@ -175,22 +175,23 @@ class ScoreboardStore:
             self._receive(table, batch_id, rows)
         batches = [*committed, batch_id]
 
+        touched, buckets = None, None
+        if committed:
+            touched = self._touched(batch_id, committed, list(given), static_routes)
+            buckets = [r[0] for r in touched.select(_bucket(F.col("route_id"), self.buckets)).distinct().collect()]
+
         if "gps_logs" in given:
             pings = self._received("gps_logs", [batch_id])
             if committed:
                 late = pings.where("route_id is not null").select(*_HOUR).distinct()
-                pings = _among(self._received("gps_logs", batches), late)
+                # Read twice: for crowded hours, and for the sums.
+                pings = _among(self._received("gps_logs", batches, buckets), late).checkpoint()
             self._add("trace_hours", batch_id, trace_hours(pings, self.chunking))
         elif "daily_route_kpis" not in self.maintain:
             self._add("trace_hours", batch_id, self.spark.createDataFrame([], _TRACE_HOURS))
         if "daily_route_kpis" not in self.maintain:
             return None
 
-        touched = self._touched(batch_id, committed, list(given), static_routes) if committed else None
-        buckets = None
-        if touched is not None:
-            buckets = [r[0] for r in touched.select(_bucket(F.col("route_id"), self.buckets)).distinct().collect()]
-
         def only(rows: DataFrame) -> DataFrame:
             return rows if touched is None else _among(rows, touched)
 
