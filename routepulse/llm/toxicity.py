@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Sequence
+from functools import reduce
 
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import IsotonicRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Insults in English, German, French and Spanish, in lower case.
@@ -100,44 +101,51 @@ def toxicity_features(text: Column, beginnings: Sequence[str] = ()) -> Column:
 def toxicity_scores(documents: DataFrame, labels: DataFrame, most_rows: int = 20_000, trees: int = 20, depth: int = 4, seed: int = 5) -> DataFrame:
     """Learn from `labels` (doc_id, toxic 0 or 1) and score every whole text from 0 to 1.
 
-    At most `most_rows` labelled documents, drawn by a hash of their id, are used. Half of them tell which
-    word beginnings mark toxic texts, a quarter grows the trees, and the last quarter fits an isotonic curve
-    from the trees' output to the share of toxic documents. Labels that are null or without a document are
-    ignored. If a part lacks one of the two labels, every score is the share of toxic documents (0 without any).
+    At most `most_rows` labelled documents, drawn by a hash of their id, are used. They are parted into two
+    halves with equal shares of toxic ones. Each half tells which word beginnings mark toxic texts for the
+    other half, and trees grown on each half are tried on the other, so every label helps to fit the isotonic
+    curve from the trees' output to the share of toxic documents. The trees that score grow on both halves.
+    Labels that are null or without a document are ignored. Without labels of both kinds there is nothing to
+    learn, and the score is the share of known insults among the words, 1 from a twentieth on.
 
-    Returns doc_id and score for each row of `documents`; null and empty texts are scored like any other.
+    Returns doc_id and score for each row of `documents`; null and empty texts are scored like any other, and
+    texts of any length are read whole.
     """
     drawn = (
         labels.where("toxic in (0, 1)")
         .groupBy("doc_id")
         .agg(F.max("toxic").cast("double").alias("label"))
-        .withColumn("draw", F.xxhash64("doc_id", F.lit(seed)))
-        .orderBy("draw", "doc_id")
+        .orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id")
         .limit(most_rows)
     )
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
 
-    # The number of drawn rows is bounded, so they fit a broadcast and a few partitions.
-    texts = documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("text", "label", F.pmod("draw", F.lit(4)).alias("part"))
-    beginnings = learned_beginnings(texts.where("part < 2"))
+    # The number of drawn rows is bounded, so they fit a broadcast and a few partitions. Equal texts share a half.
+    half = F.dense_rank().over(Window.partitionBy("label").orderBy(F.xxhash64("text"))) % 2
+    texts = documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("text", "label", half.alias("half")).persist()
+    to_score = documents.select("doc_id", "text")
+    toxic, known = texts.agg(F.coalesce(F.sum("label"), F.lit(0.0)), F.count("*")).first()
+    if not 0 < toxic < known:
+        texts.unpersist()
+        return to_score.select("doc_id", F.least(F.lit(1.0), 20 * toxicity_features(F.col("text"))["insults"]).alias("score"))
 
-    def with_features(rows: DataFrame, *others: str) -> DataFrame:
+    def with_features(rows: DataFrame, beginnings: Sequence[str], *others: str) -> DataFrame:
         measured = rows.select(*others, toxicity_features(F.col("text"), beginnings).alias("f"))
         return vectors.transform(measured.select(*others, "f.*")).select(*others, "features")
 
-    learned = with_features(texts.where("part >= 2"), "label", "part").coalesce(6).persist()
-    kinds = {(r["part"], r["label"]): r["count"] for r in learned.groupBy("part", "label").count().collect()}
-    to_score = documents.select("doc_id", "text")
-    if len(kinds) < 4:
-        share = sum(n for (_, label), n in kinds.items() if label) / max(1, sum(kinds.values()))
-        return to_score.select("doc_id", F.lit(float(share)).alias("score"))
-    grow, fit = learned.where("part = 2"), learned.where("part = 3")
-    model = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.2, minInstancesPerNode=5, seed=seed).fit(grow)
+    halves = [with_features(texts.where(F.col("half") == k), learned_beginnings(texts.where(F.col("half") != k)), "label").coalesce(6).persist() for k in (0, 1)]
+    trees_of = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.2, minInstancesPerNode=max(1, min(5, int(toxic) // 8)), seed=seed)
 
-    def raw(rows: DataFrame, *others: str) -> DataFrame:
+    def raw(model: GBTClassificationModel, rows: DataFrame, *others: str) -> DataFrame:
         return model.transform(rows).select(*others, vector_to_array("probability")[1].alias("raw"))
 
-    curve = IsotonicRegression(featuresCol="raw", predictionCol="score").fit(raw(fit, "label"))
-    learned.unpersist()
-    scored = curve.transform(raw(with_features(to_score, "doc_id"), "doc_id"))
+    tried = [raw(trees_of.fit(own), other, "label") for own, other in (halves, halves[::-1]) if own.select("label").distinct().count() == 2]
+    model = trees_of.fit(halves[0].union(halves[1]))
+    if not tried:
+        tried = [raw(model, own, "label") for own in halves]
+    curve = IsotonicRegression(featuresCol="raw", predictionCol="score").fit(reduce(DataFrame.union, tried))
+    beginnings = learned_beginnings(texts)
+    for rows in (texts, *halves):
+        rows.unpersist()
+    scored = curve.transform(raw(model, with_features(to_score, beginnings, "doc_id"), "doc_id"))
     return scored.select("doc_id", F.greatest(F.lit(0.0), F.least(F.lit(1.0), "score")).alias("score"))

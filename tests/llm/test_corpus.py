@@ -193,13 +193,29 @@ def test_repeated_passages_are_removed(documents, nothing):
 def test_toxicity_learns_from_labels(spark, nothing):
     rng = np.random.default_rng(1)
     # "zorb..." stands for an insult of an unknown language; the texts are made up for this test.
-    rows = [(k, " ".join(_prose(rng, 60) + ["zorbel", "zorbix", "Idiot"] * (k % 4 == 0))) for k in range(1200)]
+    rows = [(k, " ".join(_prose(rng, 60) + ["zorbel", "zorbix", "Idiot", "idiot"] * (k % 4 == 0))) for k in range(1200)]
     docs = spark.createDataFrame([*rows, (5000, None), (5001, "")], "doc_id long, text string")
     labels = spark.createDataFrame([(k, int(k % 4 == 0)) for k in range(800)] + [(9999, 1), (3, None)], "doc_id long, toxic int")
     scores = {r["doc_id"]: r["score"] for r in toxicity_scores(docs, labels, trees=3).collect()}
     assert len(scores) == 1202 and all(0 <= s <= 1 for s in scores.values())
     assert all((scores[k] >= 0.3) == (k % 4 == 0) for k in range(800, 1200))
-    assert toxicity_scores(docs, labels.limit(0)).agg(F.max("score")).first()[0] == 0
+    # Without both kinds of labels, known insults alone tell.
+    for useless in (labels.limit(0), labels.where("toxic = 1")):
+        scores = {r["doc_id"]: r["score"] for r in toxicity_scores(docs, useless).collect()}
+        assert len(scores) == 1202 and all((scores[k] > 0.3) == (k % 4 == 0) for k in range(1200)) and scores[5000] == scores[5001] == 0
+    assert toxicity_scores(nothing, labels).count() == 0
+
+
+def test_toxicity_learns_from_ten_toxic_labels(spark):
+    rng = np.random.default_rng(2)
+    # Made up for this test: some texts hold a few insults, all have the odd shouted word.
+    insults = ["stupid", "loser", "moron", "trash", "idiot"]
+    rows = [(k, " ".join(rng.permutation(_prose(rng, 80) + ["WAIT!"] * int(rng.integers(0, 3)) + list(rng.choice(insults, 3)) * (k % 8 == 0)))) for k in range(240)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(k, int(k % 8 == 0)) for k in range(80)], "doc_id long, toxic int")
+    scores = {r["doc_id"]: r["score"] for r in toxicity_scores(docs, labels).collect()}
+    toxic, clean = ([scores[k] for k in range(80, 240) if (k % 8 == 0) == kind] for kind in (True, False))
+    assert min(toxic) > max(clean) and max(clean) < 0.3 <= min(toxic)
 
 
 def test_likelihoods(documents, nothing, model):
