@@ -20,6 +20,11 @@ SECONDS_PER_PING = 60
 # Mean Earth radius used by the great-circle distance, in kilometres.
 EARTH_RADIUS_KM = 6371.0
 
+# A van is not faster than this; GPS positions may be off by the slack. A longer
+# way between two fixes is a fault of the GPS unit.
+TOP_VAN_KMH = 150.0
+GPS_SLACK_KM = 1.0
+
 # Guards on the denominators of the scoreboard ratios.
 MIN_ORDER_BASE = 1
 MIN_ACTIVE_HOURS = 0.1

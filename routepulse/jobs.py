@@ -20,6 +20,7 @@ from routepulse.operators import audit, history, hotspots
 from routepulse.operators import gps as gps_ops
 from routepulse.operators import kpis as kpi_ops
 from routepulse.operators import orders as order_ops
+from routepulse.operators import reviews
 from routepulse.operators import routes as route_ops
 from routepulse import streaming
 from routepulse.plans import change_feed, incremental, reports
@@ -150,9 +151,32 @@ def input_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.input_audit(*reports.load_route_inputs(spark, _inputs(tables_dir)))
 
 
+# ---------------------------------------------------------------- reviews
+
+
+def promise_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reviews.promise_shifts(_orders(spark, tables_dir))
+
+
+def late_delivery_factors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reviews.late_delivery_factors(_orders(spark, tables_dir), _routes(spark, tables_dir))
+
+
+def defect_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reviews.defect_backlog(_defects(spark, tables_dir))
+
+
+def supplier_breach_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reviews.supplier_breach_streaks(_supplier_kpis(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- GPS
 
 
+def gps_distance_faults(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return gps_ops.gps_distance_faults(_gps(spark, tables_dir))
+
+
 def idle_spells(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gps_ops.idle_spells(_gps(spark, tables_dir))
 

@@ -116,6 +116,7 @@ def _chunked_fixes(gps: DataFrame, chunking: TraceChunking) -> DataFrame:
     return (
         fixes.withColumn("_prev_lat", F.lag("lat").over(w))
         .withColumn("_prev_lon", F.lag("lon").over(w))
+        .withColumn("_prev_ts", F.lag("ts").over(w))
         .withColumn("_is_first", F.row_number().over(w) == 1)
         .withColumn("_is_last", F.lead(F.lit(1)).over(w).isNull())
         .withColumn("_inner_km", haversine_km(F.col("_prev_lat"), F.col("_prev_lon"), F.col("lat"), F.col("lon")))
@@ -134,11 +135,13 @@ def _chunk_links(fixes: DataFrame) -> DataFrame:
         F.max(F.when(F.col("_is_first"), F.col("lon"))).alias("_first_lon"),
         F.max(F.when(F.col("_is_last"), F.col("lat"))).alias("_last_lat"),
         F.max(F.when(F.col("_is_last"), F.col("lon"))).alias("_last_lon"),
+        F.max(F.when(F.col("_is_last"), F.col("ts"))).alias("_last_ts"),
     )
     w = Window.partitionBy("route_id").orderBy("_chunk_hi", "_chunk_lo")
     return (
         summary.withColumn("_entry_lat", F.lag("_last_lat").over(w))
         .withColumn("_entry_lon", F.lag("_last_lon").over(w))
+        .withColumn("_entry_ts", F.lag("_last_ts").over(w))
         .withColumn(
             "_bridge_km",
             haversine_km(F.col("_entry_lat"), F.col("_entry_lon"), F.col("_first_lat"), F.col("_first_lon")),
@@ -265,14 +268,10 @@ def route_actuals_by_day(
     return _linked_chunks(standing, ["route_id", "arrived"], seconds_per_ping)
 
 
-def gps_segments(gps: DataFrame, chunking: TraceChunking = DEFAULT_CHUNKING) -> DataFrame:
-    """Each valid fix with the great-circle distance from the previous valid fix of its route.
-
-    ``segment_km`` is null for a route's first fix; pings lacking a coordinate
-    are bridged; an exact repeat of a fix gets 0.0.
-    """
+def _timed_segments(gps: DataFrame, chunking: TraceChunking) -> DataFrame:
+    """The valid fixes with the time of, and the distance from, the previous valid fix of their route."""
     fixes = _chunked_fixes(gps, chunking)
-    entries = _chunk_links(fixes).select(*_CHUNK_KEYS, "_entry_lat", "_entry_lon")
+    entries = _chunk_links(fixes).select(*_CHUNK_KEYS, "_entry_lat", "_entry_lon", "_entry_ts")
     joined = fixes.join(entries, list(_CHUNK_KEYS), "left")
     first_in_chunk = F.col("_is_first")
     prev_lat = F.when(first_in_chunk, F.col("_entry_lat")).otherwise(F.col("_prev_lat"))
@@ -284,7 +283,46 @@ def gps_segments(gps: DataFrame, chunking: TraceChunking = DEFAULT_CHUNKING) ->
         "lat",
         "lon",
         haversine_km(prev_lat, prev_lon, F.col("lat"), F.col("lon")).alias("segment_km"),
+        F.when(first_in_chunk, F.col("_entry_ts")).otherwise(F.col("_prev_ts")).alias("previous_ts"),
+    )
+
+
+def gps_segments(gps: DataFrame, chunking: TraceChunking = DEFAULT_CHUNKING) -> DataFrame:
+    """Each valid fix with the great-circle distance from the previous valid fix of its route.
+
+    ``segment_km`` is null for a route's first fix; pings lacking a coordinate
+    are bridged; an exact repeat of a fix gets 0.0.
+    """
+    return _timed_segments(gps, chunking).drop("previous_ts")
+
+
+def gps_distance_faults(
+    gps: DataFrame,
+    chunking: TraceChunking = DEFAULT_CHUNKING,
+    top_kmh: float = config.TOP_VAN_KMH,
+    slack_km: float = config.GPS_SLACK_KM,
+) -> DataFrame:
+    """Each route's measured distance, parted into what the van drove and what GPS faults added.
+
+    A segment is a jump when it is longer than ``slack_km`` plus the distance covered at ``top_kmh`` in the
+    time between its fixes, and untimed when a fix has no time. Every route with a ping has a row; a part
+    without segments is 0.0.
+    """
+    km, hours = F.col("segment_km"), hours_between("previous_ts", "ts")
+    part = F.when(hours.isNull(), "untimed").when(km > slack_km + top_kmh * hours, "jump").otherwise("driven")
+    parted = _timed_segments(gps, chunking).where("segment_km is not null").select("route_id", "segment_km", part.alias("part"))
+
+    def length(of: Column) -> Column:
+        return F.sum(F.when(of, km).otherwise(0.0))
+
+    lengths = parted.groupBy("route_id").agg(
+        F.sum("segment_km").alias("actual_km"),
+        length(F.col("part") == "driven").alias("driven_km"),
+        length(F.col("part") == "jump").alias("jump_km"),
+        length(F.col("part") == "untimed").alias("untimed_km"),
+        F.count(F.when(F.col("part") == "jump", 1)).alias("jumps"),
     )
+    return _routed(gps).select("route_id").distinct().join(lengths, "route_id", "left").fillna(0)
 
 
 def route_path_km(gps: DataFrame, chunking: TraceChunking = DEFAULT_CHUNKING) -> DataFrame:
@@ -400,6 +438,7 @@ __all__ = [
     "TraceChunking",
     "actuals_from_hours",
     "actual_hours",
+    "gps_distance_faults",
     "gps_segments",
     "has_position",
     "idle_ratio",

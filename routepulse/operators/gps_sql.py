@@ -136,3 +136,26 @@ SELECT route_id, arg_min(seq, place) AS first_seq, min(ts) AS started_at, max(ts
        arg_min(lon, place) FILTER (lat IS NOT NULL AND lon IS NOT NULL AND NOT isnan(lat) AND NOT isnan(lon)) AS lon
 FROM trace WHERE idle_flag = 1 GROUP BY route_id, breaks
 """
+
+GPS_DISTANCE_FAULTS_SQL = (
+    "WITH "
+    + ROUTE_ACTUALS_CTES
+    + """,
+timed AS (
+    SELECT *, lag(ts) OVER (PARTITION BY route_id ORDER BY ts ASC NULLS LAST, seq ASC) AS previous_ts FROM segments
+),
+parted AS (
+    SELECT route_id, segment_km,
+           CASE WHEN ts IS NULL OR previous_ts IS NULL THEN 'untimed'
+                WHEN segment_km > 1 + 150 * date_diff('microsecond', previous_ts, ts) / 3600e6::DOUBLE THEN 'jump'
+                ELSE 'driven' END AS part
+    FROM timed WHERE segment_km IS NOT NULL
+)
+SELECT t.route_id, coalesce(sum(segment_km), 0) AS actual_km,
+       coalesce(sum(segment_km) FILTER (part = 'driven'), 0) AS driven_km,
+       coalesce(sum(segment_km) FILTER (part = 'jump'), 0) AS jump_km,
+       coalesce(sum(segment_km) FILTER (part = 'untimed'), 0) AS untimed_km,
+       count(*) FILTER (part = 'jump') AS jumps
+FROM times t LEFT JOIN parted p ON t.route_id = p.route_id GROUP BY t.route_id
+"""
+)

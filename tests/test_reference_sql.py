@@ -8,7 +8,7 @@ import pytest
 from oracle import assert_same_rows, duckdb_rows
 
 from routepulse import jobs
-from routepulse.operators import gps_sql, kpis_sql
+from routepulse.operators import gps_sql, kpis_sql, reviews_sql
 from routepulse.sources import tables_sql
 
 CASES = {
@@ -74,6 +74,11 @@ CASES = {
     "delivery_hotspots": kpis_sql.DELIVERY_HOTSPOTS_SQL,
     "input_audit": kpis_sql.INPUT_AUDIT_SQL,
     "idle_spells": gps_sql.IDLE_SPELLS_SQL,
+    "gps_distance_faults": gps_sql.GPS_DISTANCE_FAULTS_SQL,
+    "promise_shifts": reviews_sql.PROMISE_SHIFTS_SQL,
+    "late_delivery_factors": reviews_sql.LATE_DELIVERY_FACTORS_SQL,
+    "defect_backlog": reviews_sql.DEFECT_BACKLOG_SQL,
+    "supplier_breach_streaks": reviews_sql.SUPPLIER_BREACH_STREAKS_SQL,
 }
 
 # The odd tables carry nulls, repeats and repeated keys; run the jobs whose
@@ -82,6 +87,7 @@ ODD = {
     "scan_gps_logs_job", "defect_flag", "orders_with_routes", "unmatched_orders", "routes_without_orders",
     "gps_segments", "ordered_gps_trace", "route_actuals", "daily_route_kpis", "station_day_rollup", "route_alerts", "ordered_alerts",
     "threshold_alerts", "current_delivery_orders", "carrier_monthly_kpis", "delivery_hotspots", "input_audit", "idle_spells",
+    "gps_distance_faults", "promise_shifts", "late_delivery_factors", "defect_backlog", "supplier_breach_streaks",
 }
 
 
