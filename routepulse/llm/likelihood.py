@@ -149,8 +149,8 @@ def text_likelihoods(documents: DataFrame, held_out: Column, model: bytes, bucke
     marked = documents.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
     counts = {r["piece"]: r["n"] for r in piece_counts(marked.where("not held_out"), model).collect()}
     pieces, end_log = piece_logs(model, counts)
-    dealt, buckets = in_buckets(marked, bucket_bytes)
-    by_bucket = dealt.repartition(buckets, "bucket").groupBy("bucket")
+    dealt, tasks = in_buckets(marked, bucket_bytes)
+    by_bucket = dealt.repartition(tasks, "bucket").groupBy("bucket")
 
     def count(key: tuple, texts: pa.Table) -> pa.Table:
         hashes, n = np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
@@ -195,7 +195,7 @@ def text_likelihoods(documents: DataFrame, held_out: Column, model: bytes, bucke
 
     totals = summed_over_buckets(by_bucket.applyInArrow(count, "bucket int, hash long, n long"))
     answers = totals.select("bucket", "hash", "total", (F.col("bucket") == F.min("bucket").over(Window.partitionBy("hash"))).alias("first"))
-    scored = by_bucket.cogroup(answers.repartition(buckets, "bucket").groupBy("bucket")).applyInArrow(
+    scored = by_bucket.cogroup(answers.repartition(tasks, "bucket").groupBy("bucket")).applyInArrow(
         score, "doc_id long, held_out boolean, n_tokens long, n_known long, log_counts double, score double, new_words long"
     ).checkpoint()
     sizes = scored.agg(F.sum(F.when(~F.col("held_out"), F.col("n_tokens"))).alias("n"), F.sum("new_words").alias("v")).first()

@@ -67,6 +67,16 @@ def _spaced(words: Words) -> tuple[bytes, np.ndarray]:
     return out.tobytes(), at
 
 
+def _spelled(words: Words, at: np.ndarray, size: int) -> pa.Array:
+    """The texts of the sequences of `size` words that start at the word numbers `at`, with a space around each word."""
+    text, starts = _spaced(words)
+    edges = np.append(starts, len(text) - 1)
+    lengths = edges[at + size] + 1 - edges[at]
+    data = np.frombuffer(text, dtype=np.uint8)[ranges(edges[at], lengths)]
+    offsets = np.append(0, np.cumsum(lengths)).astype(np.int32)
+    return pa.BinaryArray.from_buffers(pa.binary(), len(at), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
+
 def _counted(bucket: int, hashes: np.ndarray) -> pa.Table:
     found, n = np.unique(hashes, return_counts=True)
     return pa.table({"bucket": pa.array(np.full(len(found), bucket, dtype=np.int32)), "hash": found.view(np.int64), "n": n.astype(np.int64)})
@@ -84,17 +94,18 @@ def _pieces(documents: pa.Table) -> Iterator[pa.RecordBatch]:
 def without_repeated_passages(documents: DataFrame, window: int = 35, phrase: int = 8, bucket_bytes: int = 8_000_000) -> DataFrame:
     """Remove every word that lies in a `window`-word sequence which also starts anywhere else.
 
-    1. Each window is stood for by one short phrase in it; phrases that occur more than once are counted out
-       over all documents, since a repeated window has a recurring phrase.
-    2. Per bucket of documents, an Aho-Corasick automaton of the recurring phrases that lie in it reads all
-       the bucket's texts and locates every occurrence. The windows around them are candidates.
+    1. Each window is stood for by one short phrase in it. Phrases are counted over all documents, and those that
+       occur more than once are confirmed: a repeated window has a recurring phrase.
+    2. The recurring phrases are split over Aho-Corasick automata, one for each bucket of documents. All texts of
+       the bucket stream through its automaton, which finds every occurrence. The windows around them are candidates.
     3. Candidate windows are counted over all documents; those found twice or more are removed, at once.
 
     Returns doc_id, n_words, n_removed and `kept_text` (the words left, joined by single spaces) for each row
     of `documents`. Null and empty texts have no words. Rows that repeat a text lose all windows of it, the
-    first one too. Words and sequences are compared by 64-bit hashes. The largest unit of work is a bucket.
+    first one too. Words and sequences are compared by 64-bit hashes. The largest unit of work is a bucket, or a
+    single text that is longer.
     """
-    dealt, buckets = in_buckets(documents.select("doc_id", "text"), bucket_bytes)
+    dealt, tasks = in_buckets(documents.select("doc_id", "text"), bucket_bytes)
 
     def phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -102,29 +113,22 @@ def without_repeated_passages(documents: DataFrame, window: int = 35, phrase: in
                 words = words_of(piece["text"])
                 known = _Phrases(words, window, phrase)
                 at = known.chosen()
-                owner = np.asarray(piece["bucket"])[np.searchsorted(words.first, at, side="right") - 1]
-                # Summed here, so that a phrase found everywhere sends few rows.
-                rows = pa.table({"bucket": owner, "hash": known.phrase_hashes[at].view(np.int64), "n": np.ones(len(at), dtype=np.int64)})
-                yield from rows.group_by(["bucket", "hash"]).aggregate([("n", "sum")]).rename_columns(["bucket", "hash", "n"]).to_batches()
+                if len(at):
+                    owner = np.asarray(piece["bucket"])[np.searchsorted(words.first, at, side="right") - 1]
+                    hashes = known.phrase_hashes[at]
+                    # Summed here, so that a phrase found everywhere sends few rows.
+                    order = np.lexsort((hashes, owner))
+                    at, owner, hashes = at[order], owner[order], hashes[order]
+                    first = np.flatnonzero(np.append(True, (owner[1:] != owner[:-1]) | (hashes[1:] != hashes[:-1])))
+                    n = np.diff(np.append(first, len(at)))
+                    columns = [pa.array(owner[first]), pa.array(hashes[first].view(np.int64)), pa.array(n), _spelled(words, at[first], phrase)]
+                    yield pa.RecordBatch.from_arrays(columns, names=["bucket", "hash", "n", "phrase"])
 
     def locate(key: tuple, documents: pa.Table, recurring: pa.Table) -> pa.Table:
-        bucket, wanted = key[0].as_py(), _hashes_of(recurring)
         found = [np.zeros(0, dtype=np.uint64)]
         automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        if len(wanted):
-            missing = np.ones(len(wanted), dtype=bool)
-            for piece in _pieces(documents):
-                words = words_of(piece["text"])
-                hashes = _Phrases(words, window, phrase).phrase_hashes
-                at = np.flatnonzero(find(hashes, wanted)[1])
-                row = np.searchsorted(wanted, hashes[at])
-                row, first = np.unique(row, return_index=True)
-                first = at[first][missing[row]]
-                missing[row] = False
-                text, starts = _spaced(words)
-                ends = np.append(starts, len(text) - 1)[first + phrase] + 1
-                for a, b in zip(starts[first].tolist(), ends.tolist(), strict=True):
-                    automaton.add_word(text[a:b].decode("latin-1"), 1)
+        for text in recurring["phrase"]:
+            automaton.add_word(text.as_py().decode("latin-1"), 1)
         if len(automaton):
             automaton.make_automaton()
             for piece in _pieces(documents):
@@ -135,7 +139,7 @@ def without_repeated_passages(documents: DataFrame, window: int = 35, phrase: in
                 # The match ends on the space before the word that follows the phrase.
                 at = np.searchsorted(np.append(starts, len(text) - 1), last) - phrase
                 found.append(known.window_hashes[known.windows_with(at)])
-        return _counted(bucket, np.concatenate(found))
+        return _counted(key[0].as_py(), np.concatenate(found))
 
     def remove(key: tuple, documents: pa.Table, repeated: pa.Table) -> pa.Table:
         gone, out = _hashes_of(repeated), []
@@ -158,11 +162,11 @@ def without_repeated_passages(documents: DataFrame, window: int = 35, phrase: in
         schema = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept_text", pa.string())])
         return pa.concat_tables(out).cast(schema) if out else schema.empty_table()
 
-    def repeated(counts: DataFrame) -> DataFrame:
-        return summed_over_buckets(counts).where("total > 1").select("bucket", "hash").repartition(buckets, "bucket").groupBy("bucket")
+    def repeated(counts: DataFrame, *carried: str) -> DataFrame:
+        found = summed_over_buckets(counts, *carried).where("total > 1").select("bucket", "hash", *carried)
+        return found.repartition(tasks, "bucket").groupBy("bucket")
 
-    by_bucket = dealt.repartition(buckets, "bucket").groupBy("bucket")
-    candidates = by_bucket.cogroup(repeated(dealt.mapInArrow(phrases, _COUNTS))).applyInArrow(locate, _COUNTS)
+    by_bucket = dealt.repartition(tasks, "bucket").groupBy("bucket")
+    recurring = repeated(dealt.mapInArrow(phrases, f"{_COUNTS}, phrase binary"), "phrase")
+    candidates = by_bucket.cogroup(recurring).applyInArrow(locate, _COUNTS)
     return by_bucket.cogroup(repeated(candidates)).applyInArrow(remove, "doc_id long, n_words long, n_removed long, kept_text string")
-
-
