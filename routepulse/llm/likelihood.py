@@ -17,6 +17,7 @@ from routepulse.runtime import checkpoint_root
 
 #: Stands for the end of a text among the hashes of words.
 _END = np.uint64(0x5851F42D4C957F2D)
+_LONG_WORD = 200
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 _BYTES = np.random.default_rng(23).integers(1, 2**63, 256, dtype=np.uint64)
@@ -41,11 +42,13 @@ class Lattice:
         """Log of the summed probability of all segmentations of each word data[start:end], A-Z in lower case.
 
         A forward recursion over end positions, for many words together: longest words first, so that those
-        which reach a position are always the first ones.
+        which reach a position are always the first ones. Very long words go one by one.
         """
         out = np.zeros(len(starts))
         order = np.argsort(starts - ends, kind="stable")
-        at = 0
+        at = int(np.count_nonzero(ends - starts > _LONG_WORD))
+        for row in order[:at].tolist():
+            out[row] = self._along(data[starts[row] : ends[row]])
         while at < len(order):
             longest = int(ends[order[at]] - starts[order[at]])
             rows = order[at : at + max(1, 1_000_000 // (longest + 2))]
@@ -53,6 +56,25 @@ class Lattice:
             at += len(rows)
         return out
 
+    def _along(self, word: np.ndarray) -> float:
+        """The same recursion over one word, piece by piece in the order of their ends."""
+        text = np.append(np.uint8(0x20), _LOWER[word])
+        hashes_of = SpanHasher(_BYTES[text])
+        pieces = []
+        for size in self.sizes:
+            at = np.arange(max(len(text) - size + 1, 0))
+            hashes = hashes_of(at, at + size)
+            at = at[self.maybe[hashes >> np.uint64(42)]]
+            found, there = find(hashes[at], self.hashes)
+            pieces.append((at[there], at[there] + size, self.logs[found[there]]))
+        starts, ends, logs = (np.concatenate(x) for x in zip(*pieces, strict=True))
+        order = np.argsort(ends, kind="stable")
+        forward = [0.0] + [-math.inf] * len(text)
+        for start, end, log in zip(starts[order].tolist(), ends[order].tolist(), logs[order].tolist(), strict=True):
+            less, more = sorted((forward[end], forward[start] + log))
+            forward[end] = more + math.log1p(math.exp(less - more)) if less > -math.inf else more
+        return forward[-1]
+
     def _forward(self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         sizes = lengths + 1
         begins = np.cumsum(sizes) - sizes
@@ -143,7 +165,7 @@ def text_likelihoods(documents: DataFrame, held_out: Column, model: bytes, bucke
     Returns doc_id, held_out, n_tokens (words and one end), n_known (of them, those seen in training),
     train_tokens, base_score and score for each row of `documents`. Null and empty texts consist of their end
     alone. A-Z count as lower case. Word counts are exact and cover all training texts; words are told apart
-    by 64-bit hashes.
+    by 64-bit hashes. The time for a text grows with its length, also when it is one long word.
     """
     checkpoint_root(documents.sparkSession)
     marked = documents.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))

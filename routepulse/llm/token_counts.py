@@ -10,10 +10,15 @@ import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 
-from routepulse.llm.ragged import Memory, mixed, ranges, slices, span_hashes
+from routepulse.llm.ragged import Memory, SpanHasher, find, mixed, ranges, slices, span_hashes
 
 _SPACE = 0x2581
 _NEVER = np.iinfo(np.int32).max
+_LONG_WORD = 200
+
+
+def _char_values(chars: np.ndarray) -> np.ndarray:
+    return mixed(chars.astype(np.uint64) + np.uint64(1))
 
 
 class PairMerger:
@@ -53,6 +58,11 @@ class PairMerger:
         np.minimum.at(best_use, self.keys // self.size, self.ranks)
         np.minimum.at(best_use, self.keys % self.size, self.ranks)
         self.all_at_once = best_use[self.merged] > self.ranks
+        several = [piece for piece in scores if len(piece) > 1]
+        sizes = np.fromiter(map(len, several), dtype=np.int64)
+        ends = np.cumsum(sizes)
+        flat = np.frombuffer("".join(several).encode("utf-32-le"), dtype=np.uint32)
+        self.piece_sizes, self.piece_hashes = np.unique(sizes).tolist(), np.sort(span_hashes(_char_values(flat), ends - sizes, ends))
 
     @staticmethod
     def _short(keys: np.ndarray) -> np.ndarray:
@@ -120,10 +130,11 @@ class PairMerger:
         cut = np.append(True, space[1:] & ~space[:-1])
         cut[begins] = True
         self._cut_long_spaces(space, cut)
+        self._cut_long_words(chars, cut)
         starts = np.flatnonzero(cut)
         lengths = np.diff(np.append(starts, len(chars)))
         hashes, index, word = np.unique(
-            span_hashes(mixed(chars.astype(np.uint64) + np.uint64(1)), starts, starts + lengths), return_index=True, return_inverse=True
+            span_hashes(_char_values(chars), starts, starts + lengths), return_index=True, return_inverse=True
         )
         counts = known.look_up(hashes, lambda new: self.count(chars[ranges(starts[index[new]], lengths[index[new]])], lengths[index[new]]))
         out = np.zeros(len(size), dtype=np.int64)
@@ -137,12 +148,27 @@ class PairMerger:
         for k in np.flatnonzero(space[edges] & (ends - edges > 8 * self.longest_space)):
             cut[edges[k] : ends[k] - 4 * self.longest_space : self.longest_space] = True
 
+    def _cut_long_words(self, chars: np.ndarray, cut: np.ndarray) -> None:
+        """Merging never crosses a place that no piece spans where it occurs, so long words are cut there."""
+        starts = np.flatnonzero(cut)
+        ends = np.append(starts[1:], len(cut))
+        long = ends - starts > _LONG_WORD
+        for a, b in zip(starts[long].tolist(), ends[long].tolist(), strict=True):
+            hashes_of = SpanHasher(_char_values(chars[a:b]))
+            spans = np.zeros(b - a + 1, dtype=np.int64)
+            for size in self.piece_sizes:
+                at = np.arange(max(b - a - size + 1, 0))
+                at = at[find(hashes_of(at, at + size), self.piece_hashes)[1]]
+                spans[at + 1] += 1
+                spans[at + size] -= 1
+            cut[a:b] |= np.cumsum(spans)[:-1] == 0
+
 
 def token_counts(documents: DataFrame, model: bytes, limit: int = 4096) -> DataFrame:
     """Tokens of every whole text under a sentencepiece byte-pair model, without begin and end tokens.
 
     Returns doc_id, n_bytes, n_tokens and over_limit (more than `limit` tokens) for each row of `documents`.
-    Null and empty texts have no tokens.
+    Null and empty texts have no tokens. The time for a text grows with its length, also when it is one long word.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -10,19 +10,21 @@ from collections import Counter
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
 from routepulse.llm.contamination import benchmark_signatures, contaminated
-from routepulse.llm.likelihood import text_likelihoods
+from routepulse.llm.likelihood import Lattice, text_likelihoods
 from routepulse.llm.mixing import apportion, capped_targets, mixed_documents, mixed_texts
 from routepulse.llm.near_duplicates import near_duplicates, without_near_duplicates
 from routepulse.llm.passages import without_repeated_passages
 from routepulse.llm.quality import quality_report
 from routepulse.llm.secrets import RULES, SecretRule, findings, scan_new_content, spelled
 from routepulse.llm.sharding import shard_documents, stored_bytes
-from routepulse.llm.token_counts import token_counts
+from routepulse.llm.ragged import Memory
+from routepulse.llm.token_counts import PairMerger, token_counts
 from routepulse.llm.toxicity import toxicity_scores
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -178,6 +180,48 @@ def test_token_counts_equal_the_library(spark, model, documents, nothing):
     assert token_counts(nothing, model).count() == 0
 
 
+def test_tokens_of_very_long_words(model):
+    rng = np.random.default_rng(4)
+    letters = np.array(list("abcdefghijklmnopqrstuvwxyz"))
+    english = ["the", "quick", "running", "information", "of", "delivery", "Station", "é", "漢字", "42"]
+    texts = [
+        "".join(rng.choice(letters, 1_000_000)),
+        "".join(rng.choice(english, 100_000)),
+        "".join(rng.choice([*letters, *"ABCDEF0123456789+/"], 50_000)) + " end",
+        "".join(map(chr, rng.integers(0x4E00, 0x9FFF, 50_000))),
+        "ing" * 30_000,
+        " " * 300 + "ab" * 200,
+    ]
+    processor = sentencepiece.SentencePieceProcessor(model_proto=model)
+    began = time.perf_counter()
+    found = PairMerger(model).count_texts(pa.array(texts), Memory(np.int64))
+    assert time.perf_counter() - began < 60
+    assert found.tolist() == [len(processor.encode(t)) for t in texts]
+
+
+def test_lattice_sums_over_all_segmentations():
+    pieces = {b" ": -2.0, b" a": -1.5, b"a": -1.0, b"b": -1.2, b"ab": -0.7, b"bab": -0.9, b" abba": -3.0}
+
+    def directly(word: bytes) -> float:
+        text = b" " + word
+        forward = [1.0] + [0.0] * len(text)
+        for end in range(1, len(text) + 1):
+            forward[end] = sum(forward[end - len(p)] * math.exp(log) for p, log in pieces.items() if text[:end].endswith(p) and len(p) <= end)
+        return math.log(forward[-1])
+
+    rng = np.random.default_rng(5)
+    words = [b"a", b"abba", b"ABBAbab", *(bytes(rng.choice([97, 98], n).tolist()) for n in (50, 199, 201, 400))]
+    data = np.frombuffer(b"".join(words), dtype=np.uint8)
+    ends = np.cumsum([len(w) for w in words])
+    lattice = Lattice(pieces)
+    assert lattice.log_marginals(data, np.append(0, ends[:-1]), ends) == pytest.approx([directly(w.lower()) for w in words])
+    # A megabyte without a space takes seconds.
+    long = np.tile(data, 1_000_000 // len(data))
+    began = time.perf_counter()
+    assert -math.inf < lattice.log_marginals(long, np.array([0]), np.array([len(long)]))[0] < 0
+    assert time.perf_counter() - began < 60
+
+
 def test_repeated_passages_are_removed(documents, nothing):
     words = {k: _words(t) for k, t in TEXTS.items()}
     often = Counter(tuple(w[k : k + 35]) for w in words.values() for k in range(len(w) - 34))
