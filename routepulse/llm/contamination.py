@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from routepulse.llm.columns import own_columns
+
 
 def shingles(text: Column, size: int) -> Column:
     """Hashes of a text's sequences of `size` words, repeats included.
@@ -49,7 +51,9 @@ def contaminated(documents: DataFrame, items: DataFrame, shingle_words: int = 5,
     Documents are parted by size: one that has too few words for an item is never compared with it. Every
     candidate pair is then decided on all shingles of both.
 
-    Returns doc_id, item_id and containment. Nothing is returned for null or empty texts.
+    Returns doc_id, item_id and containment. Nothing is returned for null or empty texts. An item of fewer than
+    `shingle_words` words is found only in documents that consist of just these words: inside a longer text, so
+    few words in a row tell nothing about where they come from.
     """
     known = benchmark_signatures(items, shingle_words, hashes).withColumn("size_class", F.floor(F.log2("n_shingles")).cast("int"))
     sampled = known.select("item_id", "size_class", F.explode("sample").alias("shingle")).groupBy("shingle").agg(F.min("size_class").alias("least_class"))
@@ -71,4 +75,4 @@ def contaminated(documents: DataFrame, items: DataFrame, shingle_words: int = 5,
 
 def without_benchmark_items(documents: DataFrame, items: DataFrame, **how) -> DataFrame:
     """The rows of `documents` that contain no benchmark item."""
-    return documents.join(contaminated(documents, items, **how).select("doc_id").distinct(), "doc_id", "left_anti").select(documents.columns)
+    return documents.join(contaminated(documents, items, **how).select("doc_id").distinct(), "doc_id", "left_anti").select(*own_columns(documents))

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from routepulse.llm.columns import own_columns
 from routepulse.llm.ragged import mixed, slices, words_of
 from routepulse.runtime import checkpoint_root, new_work_dir
 
@@ -364,4 +365,4 @@ def near_duplicates(
 def without_near_duplicates(documents: DataFrame, **how) -> DataFrame:
     """The rows of `documents` without those that a smaller doc_id of their group stands for."""
     gone = near_duplicates(documents, **how).where("not kept").select("doc_id").distinct()
-    return documents.join(gone, "doc_id", "left_anti").select(documents.columns)
+    return documents.join(gone, "doc_id", "left_anti").select(*own_columns(documents))

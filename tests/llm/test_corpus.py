@@ -15,7 +15,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
-from routepulse.llm.contamination import benchmark_signatures, contaminated
+from routepulse.llm.contamination import benchmark_signatures, contaminated, without_benchmark_items
 from routepulse.llm.likelihood import Lattice, text_likelihoods
 from routepulse.llm.mixing import apportion, capped_targets, mixed_documents, mixed_texts
 from routepulse.llm.near_duplicates import near_duplicates, without_near_duplicates
@@ -180,6 +180,17 @@ def test_token_counts_equal_the_library(spark, model, documents, nothing):
     assert token_counts(nothing, model).count() == 0
 
 
+def test_filters_keep_columns_with_dots_in_their_names(spark):
+    text = "one two three four five six seven"
+    rows = [(1, text, "a"), (2, text, "b"), (3, "nothing of the kind is in here", "c"), (4, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, `meta.lang` string")
+    items = spark.createDataFrame([(1, text)], "item_id long, text string")
+    clean, single = without_benchmark_items(docs, items), without_near_duplicates(docs)
+    assert clean.columns == single.columns == docs.columns
+    assert sorted(map(tuple, clean.collect()), key=str) == [rows[2], rows[3]]
+    assert sorted(map(tuple, single.collect()), key=str) == [rows[0], rows[2], rows[3]]
+
+
 def test_tokens_of_very_long_words(model):
     rng = np.random.default_rng(4)
     letters = np.array(list("abcdefghijklmnopqrstuvwxyz"))
