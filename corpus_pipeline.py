@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from routepulse.llm.columns import own_columns
 from routepulse.llm.contamination import without_benchmark_items
 from routepulse.llm.jobs import TOXIC_FROM, id_fold
 from routepulse.llm.mixing import mixed_texts
@@ -21,7 +22,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop documents whose toxicity score reaches the threshold."""
     labels = spark.read.parquet(f"{tables}/labels.parquet").where(id_fold(4) != 2)
     toxic = toxicity_scores(docs, labels).where(f"score >= {TOXIC_FROM}").select("doc_id").distinct()
-    return docs.join(toxic, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(toxic, "doc_id", "left_anti").select(*own_columns(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
