@@ -27,7 +27,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from routepulse import config
@@ -149,23 +149,29 @@ def _chunk_links(fixes: DataFrame) -> DataFrame:
     )
 
 
-def _chunk_summaries(pings: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Times, flag sums, inner length and first and last valid fix of each chunk, known by ``keys``.
+def _chunk_summaries(pings: DataFrame) -> DataFrame:
+    """Times, flag sums, inner length and first and last valid fix of each chunk.
 
     Every ping goes through the chunk window, valid or not: times and flag sums need them all, distance only
     the valid fixes. The previous valid fix comes from a growing frame that skips invalid pings; the first
     and last fix are picked by row number, so the aggregate keeps numeric buffers only.
     """
+    w = Window.partitionBy(*_CHUNK_KEYS).orderBy(*trace_order())
+    return _scanned_summaries(pings, w, _CHUNK_KEYS, F.lit(0))
+
+
+def _scanned_summaries(pings: DataFrame, w: WindowSpec, keys: Sequence[str], run: Column) -> DataFrame:
+    """Summaries by ``keys`` of pings in the order of ``w``; fixes of different ``run`` are not connected."""
     valid = has_position()
-    w = Window.partitionBy(*keys).orderBy(*trace_order())
     before = w.rowsBetween(Window.unboundedPreceding, -1)
-    fix = F.when(valid, F.struct(F.col("lat").alias("lat"), F.col("lon").alias("lon")))
+    fix = F.when(valid, F.struct(F.col("lat").alias("lat"), F.col("lon").alias("lon"), run.alias("run")))
     scanned = pings.withColumn("_valid", valid).select(
         "*",
         F.row_number().over(w).alias("_rn"),
         F.last(fix, ignorenulls=True).over(before).alias("_prev"),
     )
-    inner = F.when(F.col("_valid"), haversine_km(F.col("_prev.lat"), F.col("_prev.lon"), F.col("lat"), F.col("lon")))
+    connected = F.col("_valid") & (F.col("_prev.run") == run)
+    inner = F.when(connected, haversine_km(F.col("_prev.lat"), F.col("_prev.lon"), F.col("lat"), F.col("lon")))
     valid_rank = F.when(F.col("_valid"), F.col("_rn"))
     return scanned.groupBy(*keys).agg(
         F.min("ts").alias("_start"),
@@ -180,6 +186,31 @@ def _chunk_summaries(pings: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def _merged_summaries(parts: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """One summary for each of ``keys`` from those of its consecutive parts, which ``order`` puts in trace order."""
+    w = Window.partitionBy(*keys).orderBy(order)
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    placed = parts.select(
+        "*",
+        F.row_number().over(w).alias("_place"),
+        F.last("_last_lat", ignorenulls=True).over(before).alias("_entry_lat"),
+        F.last("_last_lon", ignorenulls=True).over(before).alias("_entry_lon"),
+    )
+    bridge = haversine_km(F.col("_entry_lat"), F.col("_entry_lon"), F.col("_first_lat"), F.col("_first_lon"))
+    valid_place = F.when(F.col("_first_lat").isNotNull(), F.col("_place"))
+    return placed.groupBy(*keys).agg(
+        F.min("_start").alias("_start"),
+        F.max("_end").alias("_end"),
+        F.sum("_idle").alias("_idle"),
+        F.sum("_engine").alias("_engine"),
+        (F.coalesce(F.sum("_inner_km"), F.lit(0.0)) + F.coalesce(F.sum(bridge), F.lit(0.0))).alias("_inner_km"),
+        F.min_by("_first_lat", valid_place).alias("_first_lat"),
+        F.min_by("_first_lon", valid_place).alias("_first_lon"),
+        F.max_by("_last_lat", valid_place).alias("_last_lat"),
+        F.max_by("_last_lon", valid_place).alias("_last_lon"),
+    )
+
+
 def _linked_chunks(chunks: DataFrame, keys: Sequence[str], seconds_per_ping: int) -> DataFrame:
     """Actuals per ``keys`` from its chunks, with the bridges between consecutive chunks that hold valid fixes."""
     before = Window.partitionBy(*keys).orderBy("_chunk_hi", "_chunk_lo").rowsBetween(Window.unboundedPreceding, -1)
@@ -202,7 +233,21 @@ _TRACE_COLUMNS = ("route_id", "ts", "seq", "lat", "lon", "idle_flag", "engine_on
 def _route_trace_summary(gps: DataFrame, chunking: TraceChunking, seconds_per_ping: int) -> DataFrame:
     """Route actuals in one pass over the routed pings."""
     pings = with_trace_chunks(_routed(gps).select(*_TRACE_COLUMNS), chunking)
-    return _linked_chunks(_chunk_summaries(pings, _CHUNK_KEYS), ["route_id"], seconds_per_ping)
+    return _linked_chunks(_chunk_summaries(pings), ["route_id"], seconds_per_ping)
+
+
+#: The columns of a summary under the names that stored hours have.
+_HOUR_COLUMNS = {
+    "_start": "started_at",
+    "_end": "ended_at",
+    "_idle": "idle_pings",
+    "_engine": "engine_pings",
+    "_inner_km": "km",
+    "_first_lat": "first_lat",
+    "_first_lon": "first_lon",
+    "_last_lat": "last_lat",
+    "_last_lon": "last_lon",
+}
 
 
 def with_trace_hour(pings: DataFrame, chunking: TraceChunking = DEFAULT_CHUNKING) -> DataFrame:
@@ -218,51 +263,40 @@ def trace_hours(gps: DataFrame, chunking: TraceChunking = DEFAULT_CHUNKING) -> D
     late ping therefore changes one row here. Pings without a time are summed up by ranges of ``seq``.
     """
     pings = with_trace_chunks(_routed(gps).select(*_TRACE_COLUMNS), chunking)
-    chunks = _chunk_summaries(pings, _CHUNK_KEYS)
-    chunks = chunks.withColumns({"untimed": F.col("_chunk_hi"), "hour": F.coalesce("_chunk_lo.hour", F.lit(0))})
-    hour = Window.partitionBy("route_id", "untimed", "hour").orderBy("_chunk_lo")
-    before = hour.rowsBetween(Window.unboundedPreceding, -1)
-    placed = chunks.select(
-        "*",
-        F.row_number().over(hour).alias("_place"),
-        F.last("_last_lat", ignorenulls=True).over(before).alias("_entry_lat"),
-        F.last("_last_lon", ignorenulls=True).over(before).alias("_entry_lon"),
-    )
-    bridge = haversine_km(F.col("_entry_lat"), F.col("_entry_lon"), F.col("_first_lat"), F.col("_first_lon"))
-    valid_place = F.when(F.col("_first_lat").isNotNull(), F.col("_place"))
-    return placed.groupBy("route_id", "untimed", "hour").agg(
-        F.min("_start").alias("started_at"),
-        F.max("_end").alias("ended_at"),
-        F.sum("_idle").alias("idle_pings"),
-        F.sum("_engine").alias("engine_pings"),
-        (F.coalesce(F.sum("_inner_km"), F.lit(0.0)) + F.coalesce(F.sum(bridge), F.lit(0.0))).alias("km"),
-        F.min_by("_first_lat", valid_place).alias("first_lat"),
-        F.min_by("_first_lon", valid_place).alias("first_lon"),
-        F.max_by("_last_lat", valid_place).alias("last_lat"),
-        F.max_by("_last_lon", valid_place).alias("last_lon"),
-    )
+    chunks = _chunk_summaries(pings).withColumns({"untimed": F.col("_chunk_hi"), "hour": F.coalesce("_chunk_lo.hour", F.lit(0))})
+    return _merged_summaries(chunks, ["route_id", "untimed", "hour"], "_chunk_lo").withColumnsRenamed(_HOUR_COLUMNS)
 
 
 def actuals_from_hours(hours: DataFrame, seconds_per_ping: int = config.SECONDS_PER_PING) -> DataFrame:
     """Route actuals from the hours of the routes' traces."""
-    names = {"untimed": "_chunk_hi", "hour": "_chunk_lo", "started_at": "_start", "ended_at": "_end", "idle_pings": "_idle", "engine_pings": "_engine",
-             "km": "_inner_km", "first_lat": "_first_lat", "first_lon": "_first_lon", "last_lat": "_last_lat", "last_lon": "_last_lon"}
+    names = {"untimed": "_chunk_hi", "hour": "_chunk_lo", **{stored: name for name, stored in _HOUR_COLUMNS.items()}}
     return _linked_chunks(hours.withColumnsRenamed(names), ["route_id"], seconds_per_ping)
 
 
+def _arrival_runs(pings: DataFrame) -> DataFrame:
+    """Summaries of each chunk's runs of neighbouring pings with the same ``arrived``, numbered by ``_run`` in trace order."""
+    w = Window.partitionBy(*_CHUNK_KEYS).orderBy(*trace_order(), "arrived")
+    begins = F.coalesce(F.lag("arrived").over(w) != F.col("arrived"), F.lit(True))
+    numbered = pings.withColumn("_begins", begins.cast("int")).withColumn("_run", F.sum("_begins").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    return _scanned_summaries(numbered, w, [*_CHUNK_KEYS, "_run", "arrived"], F.col("_run"))
+
+
 def route_actuals_by_day(
     gps: DataFrame, chunking: TraceChunking = DEFAULT_CHUNKING, seconds_per_ping: int = config.SECONDS_PER_PING
 ) -> DataFrame:
     """Route actuals as they stood after each day (column ``arrived``) on which pings of the route arrived.
 
     A late ping changes the path only inside its own chunk, so a chunk is summed up again only for the days
-    on which it received pings; a route's day then takes each chunk as it last stood.
+    on which it received pings; a route's day then takes each chunk as it last stood. Each ping is read once:
+    a chunk's neighbouring pings that arrived on one day are summed up as a run, and each of its days merges the
+    runs known by then.
     """
     pings = with_trace_chunks(_routed(gps).select(*_TRACE_COLUMNS, "arrived"), chunking)
-    days = pings.select(*_CHUNK_KEYS, F.col("arrived").alias("day")).distinct()
-    upto = pings.join(days, list(_CHUNK_KEYS)).where("arrived <= day").drop("arrived")
+    runs = _arrival_runs(pings)
+    days = F.array_sort(F.collect_set("arrived").over(Window.partitionBy(*_CHUNK_KEYS)))
+    known = runs.withColumn("_days", days).withColumn("day", F.explode(F.filter("_days", lambda day: day >= F.col("arrived"))))
     following = Window.partitionBy(*_CHUNK_KEYS).orderBy("day")
-    chunks = _chunk_summaries(upto, [*_CHUNK_KEYS, "day"]).withColumn("next_day", F.lead("day").over(following))
+    chunks = _merged_summaries(known, [*_CHUNK_KEYS, "day"], "_run").withColumn("next_day", F.lead("day").over(following))
     route_days = _routed(gps).select("route_id", "arrived").distinct()
     standing = route_days.join(chunks, "route_id").where("day <= arrived and (next_day is null or arrived < next_day)")
     return _linked_chunks(standing, ["route_id", "arrived"], seconds_per_ping)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 import random
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 import pytest
 from builders import gps_df
@@ -22,6 +22,7 @@ from routepulse.operators.gps import (
     gps_segments,
     ordered_gps_trace,
     route_actuals,
+    route_actuals_by_day,
     with_trace_chunks,
 )
 
@@ -151,3 +152,34 @@ def test_no_chunk_outgrows_its_target(spark):
     for rows in (pings, reset, stuck):
         chunks = with_trace_chunks(rows, TraceChunking(target_chunk_rows=500)).groupBy("route_id", "_chunk_hi", "_chunk_lo").count()
         assert chunks.agg(F.max("count")).first()[0] <= 1000
+
+
+@pytest.mark.parametrize("chunking", CHUNKINGS.values(), ids=CHUNKINGS.keys())
+def test_actuals_of_each_day_count_the_pings_known_by_then(spark, chunking):
+    """Every tenth ping is late, and some are sent again on a later day (made-up pings)."""
+    rng = random.Random(11)
+    came = [(row, date(2024, 3, 4 + (rng.randint(1, 3) if rng.random() < 0.1 else 0))) for row in _pings(n_routes=3, seed=5)]
+    came += [(row, date(2024, 3, 8)) for row, _ in came[:20]]
+    gps = gps_df(spark, [row[:8] + (datetime.combine(day, datetime.min.time()),) for row, day in came]).withColumn("arrived", F.to_date("received_at"))
+    by_day = {(r.route_id, r.arrived): r for r in route_actuals_by_day(gps, chunking).collect()}
+    assert by_day.keys() == {(row[0], day) for row, day in came if row[0] is not None}
+    for day in {day for _, day in came}:
+        for r in route_actuals(gps.where(F.col("arrived") <= F.lit(day)), chunking).collect():
+            if (r.route_id, day) in by_day:
+                got = by_day[r.route_id, day]
+                assert got.actual_km == pytest.approx(r.actual_km)
+                assert [got[c] for c in r.asDict() if c != "actual_km"] == [r[c] for c in r.asDict() if c != "actual_km"]
+
+
+def test_pings_are_not_repeated_for_the_days_of_their_chunk(spark):
+    """An hour of pings that came in over ten days (made up): each day adds a summary, not all earlier pings again."""
+    start = "timestamp_ntz'2024-03-04 08:00:00'"
+    gps = spark.range(3_000).selectExpr(
+        "'R-1' route_id", f"{start} + make_dt_interval(0, 0, 0, id) ts", "id seq", "42.0 + id / 10000 lat", "-71.0D lon",
+        "0 idle_flag", "1 engine_on", "date_add(date'2024-03-04', cast(id div 300 as int)) arrived",
+    )
+    by_day = route_actuals_by_day(gps)
+    assert [r.active_seconds for r in by_day.orderBy("arrived").collect()] == [60 * 300 * (k + 1) for k in range(10)]
+    plan = by_day._jdf.queryExecution().optimizedPlan()
+    joins = [line for line in plan.toString().splitlines() if "Join" in line]
+    assert len(joins) == 1, "only the summaries of chunks meet the days of their route"
