@@ -126,19 +126,17 @@ def run_scoreboard_stream(
     }
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            parts = {}
-            for kind in ("gps_logs", "delivery_orders", "defects"):
-                if kind == "delivery_orders" and orders_source is None:
-                    continue
-                if kind == "defects" and defects_source is None:
-                    continue
-                parts[kind] = batch.where(F.col(_KIND) == kind).select(*kinds[kind].fieldNames())
-            routes = scan_routes(spark, routes_path) if routes_path is not None else None
-            store.apply_batch(batch_id, static_routes=routes, **parts)
-        finally:
-            batch.unpersist()
+        # Not cached: a cached partition is a whole file split, several times as large as in the file, and each
+        # part would read all of them. The store takes each part once, so the new files are read once a part.
+        parts = {}
+        for kind in ("gps_logs", "delivery_orders", "defects"):
+            if kind == "delivery_orders" and orders_source is None:
+                continue
+            if kind == "defects" and defects_source is None:
+                continue
+            parts[kind] = batch.where(F.col(_KIND) == kind).select(*kinds[kind].fieldNames())
+        routes = scan_routes(spark, routes_path) if routes_path is not None else None
+        store.apply_batch(batch_id, static_routes=routes, **parts)
 
     writer = unioned.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_dir)
     query = writer.trigger(availableNow=True).start() if available_now else writer.start()

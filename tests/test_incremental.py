@@ -145,6 +145,23 @@ def test_scoreboard_stream_restarts_without_loss_or_double_counting(spark, scrat
     assert _bag(store.scoreboard()) == _bag(expected)
 
 
+def test_scoreboard_stream_holds_no_cached_batch(spark, scratch, monkeypatch):
+    """A cached batch would give each task a whole file split in memory."""
+    landing, cached = os.path.join(scratch, "gps"), []
+    _land(spark, gps_df(spark, BATCHES[0]["pings"]), landing, "part0")
+    before = set(spark.sparkContext._jsc.getPersistentRDDs())
+    apply_batch = ScoreboardStore.apply_batch
+
+    def watched(store, batch_id, **tables):
+        apply_batch(store, batch_id, **tables)
+        cached.append(set(spark.sparkContext._jsc.getPersistentRDDs()) - before)
+
+    monkeypatch.setattr(ScoreboardStore, "apply_batch", watched)
+    store = run_scoreboard_stream(spark, os.path.join(scratch, "store"), os.path.join(scratch, "checkpoint"), gps_source=landing, maintain=("route_actuals",))
+    assert cached == [set()]
+    assert _bag(store.actuals()) == _bag(route_actuals(gps_df(spark, BATCHES[0]["pings"])))
+
+
 def test_gps_ingest_is_exactly_once_across_restarts(spark, scratch):
     landing = os.path.join(scratch, "landing")
     table, checkpoint = os.path.join(scratch, "pings"), os.path.join(scratch, "checkpoint")
